@@ -145,6 +145,9 @@ def fit_kmeans(
         featuresCol=VECTOR_COLUMN,
         predictionCol="prediction",
         distanceMeasure="euclidean",
+        # The row solver is plain Lloyd iteration. The block solver fails outright when the
+        # data holds fewer distinct points than k, and brings nothing for three dimensions.
+        solver="row",
     )
     model = Pipeline(stages=[assembler(columns, on_invalid), kmeans]).fit(df)
     raw = [tuple(float(x) for x in c) for c in model.stages[-1].clusterCenters()]
