@@ -12,17 +12,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text accepted by the numeric rules: optional sign, then digits with an optional point and
-# digits, or a point and digits; white space around it is allowed.
-PLAIN_DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)\s*$"
-
-# Sign and whole part of an accepted number. The whole part may be empty ('.5'), so a zero is
-# put in front of it before the integer cast: '-.5' becomes '-0', '285.95' becomes '0285'.
-_WHOLE_PART = r"^\s*(?<sign>[+-]?)(?<whole>\d*)(\.\d*)?\s*$"
-_WHOLE_PART_REPLACEMENT = "${sign}0${whole}"
+# digits, or a point and digits, with white space around it.
+PLAIN_DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)\s*\z"
 
 # Leading calendar part of a date text: 'YYYY', 'YYYY-M' or 'YYYY-M-D' with one- or two-digit
-# month and day, followed by the end of the text (after white space), by 'T' or by a space.
-_DATE_PREFIX = r"^\s*(\d{4}(?:-\d{1,2}(?:-\d{1,2})?)?)(?:[T ]|\s*$)"
+# month and day, after white space and followed by the end of the text, 'T' or a space.
+CALENDAR_PREFIX = r"^\s*(\d{4}(?:-\d{1,2}(?:-\d{1,2})?)?)(?:[T ]|\s*\z)"
 
 
 def _col(c: Column | str) -> Column:
@@ -39,12 +34,18 @@ def to_int_truncated(c: Column | str) -> Column:
 
     ``'285.95'`` gives 285, ``'-3.7'`` gives -3, ``'.5'`` gives 0 and ``' 12 '`` gives 12.
     Text that is not a plain decimal (``'2A004'``, ``'1e2'``, ``'12,5'``, ``''``, ``'.'``) and
-    values outside the 32-bit range give NULL. The whole part is cut out of the text rather
-    than going through a double, so long inputs are never rounded across an integer boundary.
+    values outside the 32-bit range give NULL.
     """
     c = _col(c)
-    whole = F.regexp_replace(c, _WHOLE_PART, _WHOLE_PART_REPLACEMENT)
-    return F.when(is_plain_decimal(c), whole.try_cast("int"))
+    # The whole number is the text before the point, cast as an integer (the cast ignores
+    # surrounding white space). Cutting the text keeps long inputs exact, where going through
+    # a double would round them across an integer boundary. When no digit stands before the
+    # point ('.5', '-.5') the value is zero.
+    point = F.instr(c, ".")
+    digit_before_point = F.substring(c, point - 1, 1).between("0", "9")
+    whole = F.substring_index(c, ".", 1).try_cast("int")
+    value = F.when((point > 0) & ~digit_before_point, F.lit(0)).otherwise(whole)
+    return F.when(is_plain_decimal(c), value)
 
 
 def to_plain_double(c: Column | str) -> Column:
@@ -60,7 +61,7 @@ def to_calendar_date(c: Column | str) -> Column:
     day and the UTC offset never move the date: ``'2015-03-31T23:00:00-04:00'`` is 31 March.
     Other layouts (``'31/03/2015'``) and impossible days (``'2015-02-30'``) give NULL.
     """
-    prefix = F.regexp_extract(_col(c), _DATE_PREFIX, 1)
+    prefix = F.regexp_extract(_col(c), CALENDAR_PREFIX, 1)
     return prefix.try_cast("date")
 
 

@@ -24,7 +24,9 @@ from seasonvar.operators.stats import FEATURE_COLUMNS
 
 ON_INVALID = ("error", "skip")
 VECTOR_COLUMN = "features"
-FIT_PARTITIONS = 16
+# The feature table holds one row per town and calendar month, so it stays small however many
+# readings there are; a few partitions keep the per-iteration job overhead of k-means low.
+FIT_PARTITIONS = 4
 
 
 class NullFeatureError(ValueError):

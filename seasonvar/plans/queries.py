@@ -8,6 +8,8 @@ that write a result put it under the session's shared work folder (see
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -19,6 +21,7 @@ from seasonvar.operators.stats import FEATURE_COLUMNS
 from seasonvar.plans import clusters as cluster_plan
 from seasonvar.plans import features as feature_plan
 from seasonvar.sources import files
+from seasonvar.streaming.monthly import features_from_partials, start_monthly_partials
 from seasonvar.sources.tables import (
     READING_LINES,
     READINGS,
@@ -275,3 +278,27 @@ def kmeans_predict(spark: SparkSession, data_dir: str) -> DataFrame:
         "prediction",
         result.fitted.is_nearest(F.col("prediction")).alias("is_nearest"),
     )
+
+
+# Incremental ---------------------------------------------------------------------------------
+
+
+def variability_features_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The variability features built by the streaming job from the readings files.
+
+    The stream processes every readings file present in the folder and stops; its monthly
+    partials are then combined into the features. Rerunning it on the same folder processes only
+    files it has not seen.
+    """
+    tag = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
+    root = output_path(spark, f"variability_features_incremental/{tag}")
+    query = start_monthly_partials(
+        spark,
+        data_dir,
+        _towns(spark, data_dir),
+        f"{root}/partials",
+        f"{root}/checkpoint",
+        file_glob=f"{READINGS}.parquet",
+    )
+    query.awaitTermination()
+    return features_from_partials(spark, f"{root}/partials")

@@ -22,6 +22,9 @@ INT_CASES = [
     ("7.", 7),
     (" 12 ", 12),
     ("\t12\t", 12),
+    ("\t-.5 ", 0),
+    (" +.75\n", 0),
+    ("12.\t", 12),
     ("01001", 1001),
     ("+5", 5),
     ("2147483647.9", 2147483647),
@@ -51,6 +54,8 @@ DATE_CASES = [
     ("2015-03-07T 10:00:00+01:00", datetime.date(2015, 3, 7)),
     ("2015-03-07T03:00:00+01:00Z", datetime.date(2015, 3, 7)),
     (" 2015-03-07 ", datetime.date(2015, 3, 7)),
+    ("\t2015-03-07\t", datetime.date(2015, 3, 7)),
+    ("2015-03-07\t10:00", None),
     ("2015-03", datetime.date(2015, 3, 1)),
     ("2015", datetime.date(2015, 1, 1)),
     ("2015-03T10:00", datetime.date(2015, 3, 1)),
@@ -81,7 +86,7 @@ def test_integer_rule(ansi_spark):
 
 
 def test_decimal_rule(ansi_spark):
-    cases = [("285.95", 285.95), ("-3.7", -3.7), (".5", 0.5), ("7.", 7.0), (" 12 ", 12.0),
+    cases = [("285.95", 285.95), ("\t1.5\t", 1.5), ("-3.7", -3.7), (".5", 0.5), ("7.", 7.0), (" 12 ", 12.0),
              ("3000000000", 3e9), ("1e2", None), ("281,15", None), ("mq", None), ("", None),
              ("NaN", None), (None, None)]
     df = ansi_spark.createDataFrame([(r,) for r, _ in cases], "raw string")
