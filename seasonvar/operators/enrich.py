@@ -3,11 +3,13 @@
 The readings are the large side and the town table the small one. The town table is broadcast
 only after its size is checked: a bounded count (at most ``max_broadcast_rows + 1`` rows are
 ever counted) must stay within the limit. Beyond it the join is a shuffled sort-merge join in
-which readings without a usable code bypass the shuffle, and adaptive execution splits hot codes.
+which readings without a usable code bypass the shuffle and hot codes are salted over many
+partitions.
 
-For the aggregate jobs, :func:`large_town_partials` offers the other route when the town table
-is too large to broadcast: readings are first reduced to per-(code, group) partial aggregates,
-so the shuffled join sees a handful of rows per code however hot the code is.
+The aggregate jobs take another route when the town table is too large to broadcast (see
+:func:`seasonvar.plans.features.large_town_monthly_stats`): readings are first reduced to
+per-(code, group) partial aggregates, so the shuffled join sees a handful of rows per code
+however hot the code is.
 """
 
 from __future__ import annotations
@@ -21,8 +23,15 @@ STRATEGIES = ("auto", "broadcast", "sort_merge")
 # Largest town table, in rows, that is broadcast to every task. Each broadcast row holds a code
 # and a population, a few tens of bytes.
 MAX_BROADCAST_ROWS = 2_000_000
+# In the shuffled join, a code with at least this many readings is hot: its readings are spread
+# over SALTS join partitions instead of one, and its town rows are copied to each of them.
+HOT_KEY_ROWS = 1_000_000
+SALTS = 256
+# Most hot codes handled by salting; the hot-code set is broadcast, so it must stay bounded.
+MAX_HOT_KEYS = 100_000
 
 _KEY = "_town_key"
+_SALT = "_salt"
 _JOINED_COLUMNS = ("CodePostal", "Date", "Communes", "Temperature", "year", "month", "Population")
 
 
@@ -61,6 +70,7 @@ def left_join_enrich(
     strategy: str = "auto",
     code_match: str = "int",
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    hot_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Left outer join of cleaned readings to the cleaned town table.
 
@@ -70,7 +80,8 @@ def left_join_enrich(
     reading's text), ``Date, Communes, Temperature, year, month, Population``.
 
     ``strategy`` is ``broadcast``, ``sort_merge`` or ``auto`` (broadcast when the town table
-    has at most ``max_broadcast_rows`` rows).
+    has at most ``max_broadcast_rows`` rows). The sort-merge join spreads codes with at least
+    ``hot_rows`` readings over many partitions (see :func:`salted_merge_join`).
     """
     dim = _keyed_dimension(towns)
     how = choose_strategy(dim, strategy, max_broadcast_rows)
@@ -80,7 +91,7 @@ def left_join_enrich(
     else:
         # A reading without a key can match nothing; keep it out of the shuffle so that a mass
         # of NULL codes never lands in one task.
-        keyed = facts.where(F.col(_KEY).isNotNull()).join(dim.hint("merge"), _KEY, "left")
+        keyed = salted_merge_join(facts.where(F.col(_KEY).isNotNull()), dim, "left", hot_rows)
         unkeyed = facts.where(F.col(_KEY).isNull()).withColumn(
             "Population", F.lit(None).cast("int")
         )
@@ -88,6 +99,53 @@ def left_join_enrich(
     return joined.select(*_JOINED_COLUMNS)
 
 
+def hot_keys(facts: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame | None:
+    """The join keys held by at least ``hot_rows`` facts, or None when there are too many.
+
+    The count reads only the key's source columns and combines map-side, so it costs a
+    fraction of the join. At most ``facts / hot_rows`` keys can qualify; the set is used only
+    if it also holds at most ``MAX_HOT_KEYS`` keys, a proven bound for its broadcast. The set is
+    checkpointed to the session's checkpoint folder, so the count runs once and the join reads
+    the stored keys.
+    """
+    counts = facts.groupBy(_KEY).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = counts.where(F.col("_rows") >= F.lit(hot_rows)).select(_KEY).checkpoint(eager=True)
+    return hot if fits_broadcast(hot, MAX_HOT_KEYS) else None
+
+
+def salted_merge_join(
+    facts: DataFrame,
+    dim: DataFrame,
+    how: str,
+    hot_rows: int = HOT_KEY_ROWS,
+    salts: int = SALTS,
+) -> DataFrame:
+    """Shuffled sort-merge join on the key that splits hot keys over ``salts`` partitions.
+
+    Each fact of a hot key gets a salt from a hash of its own values (so a recomputed task
+    gives the same salt), and each dimension row of a hot key is copied once per salt, so
+    every fact still meets every dimension row of its key exactly once. Other keys keep salt 0.
+    ``facts`` must have no NULL key.
+    """
+    hot = hot_keys(facts, hot_rows)
+    if hot is None:
+        return facts.join(dim.hint("merge"), _KEY, how)
+    flagged = F.broadcast(hot.withColumn("_hot", F.lit(True)))
+    fact_salt = F.when(
+        F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(salts))
+    ).otherwise(F.lit(0))
+    salted_facts = facts.join(flagged, _KEY, "left").withColumn(_SALT, fact_salt).drop("_hot")
+    dim_salts = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(
+        F.array(F.lit(0))
+    )
+    salted_dim = (
+        dim.join(flagged, _KEY, "left")
+        .withColumn(_SALT, F.explode(dim_salts))
+        .drop("_hot")
+    )
+    return salted_facts.join(salted_dim.hint("merge"), [_KEY, _SALT], how).drop(_SALT)
+
+
 def large_town_rows(
     readings: DataFrame,
     towns: DataFrame,
@@ -95,6 +153,7 @@ def large_town_rows(
     strategy: str = "auto",
     code_match: str = "int",
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    hot_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Readings of towns with at least ``threshold`` residents, with their population.
 
@@ -105,8 +164,11 @@ def large_town_rows(
     dim = _keyed_dimension(kept)
     how = choose_strategy(dim, strategy, max_broadcast_rows)
     facts = readings.withColumn(_KEY, reading_key(code_match)).where(F.col(_KEY).isNotNull())
-    side = F.broadcast(dim) if how == "broadcast" else dim.hint("merge")
-    return facts.join(side, _KEY, "inner").select(*_JOINED_COLUMNS)
+    if how == "broadcast":
+        joined = facts.join(F.broadcast(dim), _KEY, "inner")
+    else:
+        joined = salted_merge_join(facts, dim, "inner", hot_rows)
+    return joined.select(*_JOINED_COLUMNS)
 
 
 def large_town_keys(towns: DataFrame, threshold: int = 1000) -> DataFrame:

@@ -1,6 +1,7 @@
 """Join semantics: repeated codes multiply, unmatched readings stay, NULL codes match nothing."""
 
 import pytest
+from plan_text import plan_text
 
 from seasonvar.operators import (
     clean_dimension,
@@ -97,3 +98,24 @@ def test_persist_levels(spark):
         cached.unpersist()
     with pytest.raises(ValueError):
         persist(df, "OFF_HEAP_SOMETIMES")
+
+
+def _hot_readings(spark):
+    """Invented readings where one code holds most rows, plus a few other codes and a NULL."""
+    rows = [(f"2020-01-{1 + i % 28:02d}T00:00:00+01:00", "Hot", "01001", f"{270 + i % 9}.5") for i in range(300)]
+    rows += [("2020-02-01T00:00:00+01:00", "B", "1002", "270"), ("2020-02-02T00:00:00+01:00", "C", None, "1")]
+    return clean_observations(spark.createDataFrame(rows, READING_SCHEMA))
+
+
+@pytest.mark.parametrize("join", ["left", "large"])
+def test_salted_merge_join_equals_broadcast(spark, sides, join):
+    readings = _hot_readings(spark)
+    towns = sides[1]
+    if join == "left":
+        salted = left_join_enrich(readings, towns, "sort_merge", hot_rows=50)
+        plain = left_join_enrich(readings, towns, "broadcast")
+    else:
+        salted = large_town_rows(readings, towns, strategy="sort_merge", hot_rows=50)
+        plain = large_town_rows(readings, towns, strategy="broadcast")
+    assert sorted(map(tuple, salted.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+    assert "SortMergeJoin" in plan_text(salted) and "_salt" in plan_text(salted)
