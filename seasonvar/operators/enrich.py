@@ -102,6 +102,9 @@ def left_join_enrich(
 def hot_keys(facts: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame | None:
     """The join keys held by at least ``hot_rows`` facts, or None when there are too many.
 
+    With more than ``MAX_HOT_KEYS`` hot keys the join falls back to a plain sort-merge join,
+    where adaptive execution still splits oversized partitions.
+
     The count reads only the key's source columns and combines map-side, so it costs a
     fraction of the join. At most ``facts / hot_rows`` keys can qualify; the set is used only
     if it also holds at most ``MAX_HOT_KEYS`` keys, a proven bound for its broadcast. The set is
@@ -113,6 +116,10 @@ def hot_keys(facts: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame | None
     return hot if fits_broadcast(hot, MAX_HOT_KEYS) else None
 
 
+def _has_rows(df: DataFrame) -> bool:
+    return df.limit(1).count() > 0
+
+
 def salted_merge_join(
     facts: DataFrame,
     dim: DataFrame,
@@ -128,7 +135,7 @@ def salted_merge_join(
     ``facts`` must have no NULL key.
     """
     hot = hot_keys(facts, hot_rows)
-    if hot is None:
+    if hot is None or not _has_rows(hot):
         return facts.join(dim.hint("merge"), _KEY, how)
     flagged = F.broadcast(hot.withColumn("_hot", F.lit(True)))
     fact_salt = F.when(
