@@ -47,6 +47,13 @@ def _dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_dimension(_towns(spark, data_dir))
 
 
+def _result_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The job's result folder for one data folder: a rerun on the same data replaces it, and
+    results of different data folders never overwrite each other."""
+    tag = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
+    return output_path(spark, f"{job}/{tag}")
+
+
 # Scans, names and typing ------------------------------------------------------------------
 
 
@@ -211,14 +218,14 @@ def persist_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The variability features written as uncompressed Parquet and read back."""
-    out = output_path(spark, "parquet_sink")
+    out = _result_dir(spark, "parquet_sink", data_dir)
     files.write_parquet(variability_features(spark, data_dir), out)
     return files.read_parquet(spark, out)
 
 
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The variability features written as ``,``-separated text with a header and read back."""
-    out = output_path(spark, "csv_sink")
+    out = _result_dir(spark, "csv_sink", data_dir)
     features = variability_features(spark, data_dir)
     files.write_delimited(features, out)
     return files.read_written(spark, out, features.schema, fmt="csv")
@@ -243,7 +250,7 @@ def _clusters(spark: SparkSession, data_dir: str, job: str, on_invalid: str) ->
         spark,
         _readings(spark, data_dir),
         _towns(spark, data_dir),
-        output_path(spark, job),
+        _result_dir(spark, job, data_dir),
         on_invalid=on_invalid,
     )
 
@@ -290,8 +297,7 @@ def variability_features_incremental(spark: SparkSession, data_dir: str) -> Data
     partials are then combined into the features. Rerunning it on the same folder processes only
     files it has not seen.
     """
-    tag = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
-    root = output_path(spark, f"variability_features_incremental/{tag}")
+    root = _result_dir(spark, "variability_features_incremental", data_dir)
     query = start_monthly_partials(
         spark,
         data_dir,
