@@ -111,13 +111,9 @@ def year_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def cast_int_truncate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct numeric text of readings and towns with the whole number it stands for."""
     readings = _readings(spark, data_dir).select(F.col("temperature").alias("raw"))
-    towns = _towns(spark, data_dir)
-    raw = (
-        readings.unionByName(towns.select(F.col("CODGEO").alias("raw")))
-        .unionByName(towns.select(F.col("Population").alias("raw")))
-        .where(F.col("raw").isNotNull())
-        .distinct()
-    )
+    # One scan of the town table yields both of its numeric columns.
+    towns = _towns(spark, data_dir).select(F.explode(F.array("CODGEO", "Population")).alias("raw"))
+    raw = readings.unionByName(towns).where(F.col("raw").isNotNull()).distinct()
     return raw.select("raw", casts.to_int_truncated("raw").alias("value"))
 
 
