@@ -86,17 +86,20 @@ def left_join_enrich(
     dim = _keyed_dimension(towns)
     how = choose_strategy(dim, strategy, max_broadcast_rows)
     facts = readings.withColumn(_KEY, reading_key(code_match))
+    return _left_join(facts, dim, how, hot_rows).select(*_JOINED_COLUMNS)
+
+
+def _left_join(facts: DataFrame, dim: DataFrame, how: str, hot_rows: int) -> DataFrame:
     if how == "broadcast":
-        joined = facts.join(F.broadcast(dim), _KEY, "left")
-    else:
-        # A reading without a key can match nothing; keep it out of the shuffle so that a mass
-        # of NULL codes never lands in one task.
-        keyed = salted_merge_join(facts.where(F.col(_KEY).isNotNull()), dim, "left", hot_rows)
-        unkeyed = facts.where(F.col(_KEY).isNull()).withColumn(
-            "Population", F.lit(None).cast("int")
-        )
-        joined = keyed.unionByName(unkeyed)
-    return joined.select(*_JOINED_COLUMNS)
+        return facts.join(F.broadcast(dim), _KEY, "left")
+    # A reading without a key can match nothing; keep it out of the shuffle so that a mass of
+    # NULL codes never lands in one task.
+    keyed = salted_merge_join(facts.where(F.col(_KEY).isNotNull()), dim, "left", hot_rows)
+    unkeyed = facts.where(F.col(_KEY).isNull())
+    for field in dim.schema.fields:
+        if field.name != _KEY:
+            unkeyed = unkeyed.withColumn(field.name, F.lit(None).cast(field.dataType))
+    return keyed.unionByName(unkeyed)
 
 
 def hot_keys(facts: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame | None:
@@ -198,3 +201,56 @@ def join_large_towns(
     facts = rows.withColumn(_KEY, reading_key(code_match)).where(F.col(_KEY).isNotNull())
     side = F.broadcast(keys) if how == "broadcast" else keys.hint("merge")
     return facts.join(side, _KEY, "inner").drop(_KEY)
+
+
+# Outcome classes of a reading-town pair of the enrichment join, in the order they are tested.
+OUTCOMES = (
+    "missing_code",
+    "non_numeric_code",
+    "unmatched_code",
+    "unknown_population",
+    "small_town",
+    "large_town",
+)
+
+
+def join_outcome(threshold: int = 1000, code_match: str = "int") -> Column:
+    """Why a row of :func:`left_join_enrich` is kept or dropped by the population filter."""
+    code = F.col("CodePostal")
+    population = F.col("Population")
+    outcome = F.when(code.isNull(), F.lit(OUTCOMES[0]))
+    if code_match == "int":
+        outcome = outcome.when(to_int_truncated(code).isNull(), F.lit(OUTCOMES[1]))
+    return (
+        outcome.when(population.isNull() & ~F.col("_matched"), F.lit(OUTCOMES[2]))
+        .when(population.isNull(), F.lit(OUTCOMES[3]))
+        .when(population < F.lit(threshold), F.lit(OUTCOMES[4]))
+        .otherwise(F.lit(OUTCOMES[5]))
+    )
+
+
+def enrichment_coverage(
+    readings: DataFrame,
+    towns: DataFrame,
+    threshold: int = 1000,
+    strategy: str = "auto",
+    code_match: str = "int",
+) -> DataFrame:
+    """Rows of the enrichment join per outcome, and how many distinct code texts each involves.
+
+    Returns ``outcome, rows, codes``, one row per outcome that occurs: a reading with no town
+    counts once under ``missing_code``, ``non_numeric_code`` or ``unmatched_code``; a reading
+    matching town rows counts once per matched row, as ``unknown_population``, ``small_town``
+    or ``large_town``. Only ``large_town`` rows reach the variability features. A grouped
+    count with a handful of groups, combined map-side.
+    """
+    dim = _keyed_dimension(towns).withColumn("_matched", F.lit(True))
+    how = choose_strategy(dim, strategy)
+    facts = readings.withColumn(_KEY, reading_key(code_match))
+    joined = _left_join(facts, dim, how, HOT_KEY_ROWS).withColumn(
+        "_matched", F.coalesce(F.col("_matched"), F.lit(False))
+    )
+    return joined.groupBy(join_outcome(threshold, code_match).alias("outcome")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("CodePostal").alias("codes"),
+    )

@@ -159,6 +159,12 @@ def large_town_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.large_town_rows(_named(spark, data_dir), _dimension(spark, data_dir))
 
 
+def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the enrichment join per outcome: which readings reach the features, and why
+    the others do not (missing, non-numeric or unknown code, unknown or small population)."""
+    return enrich.enrichment_coverage(_named(spark, data_dir), _dimension(spark, data_dir))
+
+
 def filter_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enrichment join followed by the inclusive population filter of 1000."""
     joined = enrich.left_join_enrich(_named(spark, data_dir), _dimension(spark, data_dir))

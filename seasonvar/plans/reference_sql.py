@@ -138,3 +138,17 @@ FROM ({VARIABILITY_FEATURES_SQL})
 WHERE std_avg_temp IS NOT NULL AND std_min_temp IS NOT NULL AND std_max_temp IS NOT NULL"""
 
 READINGS_TABLE_SQL = "SELECT * FROM weather_obs"
+
+ENRICHMENT_COVERAGE_SQL = f"""
+SELECT outcome, count(*) AS rows, count(DISTINCT CodePostal) AS codes
+FROM (SELECT o.CodePostal,
+             CASE WHEN o.CodePostal IS NULL THEN 'missing_code'
+                  WHEN {int_rule('o.CodePostal')} IS NULL THEN 'non_numeric_code'
+                  WHEN d.CodePostal IS NULL THEN 'unmatched_code'
+                  WHEN d.Population IS NULL THEN 'unknown_population'
+                  WHEN d.Population < 1000 THEN 'small_town'
+                  ELSE 'large_town' END AS outcome
+      FROM ({_observations()}) o
+      LEFT JOIN ({_DIMENSION}) d ON {int_rule('o.CodePostal')} = d.CodePostal
+      WHERE o.Communes IS NOT NULL)
+GROUP BY outcome"""

@@ -11,6 +11,7 @@ from seasonvar.operators import (
     large_town_rows,
     left_join_enrich,
 )
+from seasonvar.operators.enrich import enrichment_coverage
 from seasonvar.operators.persist import STORAGE_LEVELS, persist
 
 READING_SCHEMA = "obs_time string, town_name string, town_code string, temperature string"
@@ -119,3 +120,17 @@ def test_salted_merge_join_equals_broadcast(spark, sides, join):
         plain = large_town_rows(readings, towns, strategy="broadcast")
     assert sorted(map(tuple, salted.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
     assert "SortMergeJoin" in plan_text(salted) and "_salt" in plan_text(salted)
+
+
+@pytest.mark.parametrize("strategy", ["broadcast", "sort_merge"])
+def test_enrichment_coverage(sides, strategy):
+    readings, towns = sides
+    got = {r.outcome: (r.rows, r.codes) for r in enrichment_coverage(readings, towns, strategy=strategy).collect()}
+    assert got == {
+        "large_town": (4, 1),
+        "small_town": (1, 1),
+        "missing_code": (1, 0),
+        "non_numeric_code": (1, 1),
+        "unmatched_code": (1, 1),
+        "unknown_population": (1, 1),
+    }

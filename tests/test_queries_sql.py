@@ -34,6 +34,8 @@ CASES = [
     ("csv_sink", sql.VARIABILITY_FEATURES_SQL),
     ("assemble_features", sql.COMPLETE_FEATURE_VECTORS_SQL),
     ("parquet_scan", sql.READINGS_TABLE_SQL),
+    ("enrichment_coverage", sql.ENRICHMENT_COVERAGE_SQL),
+    ("variability_features_incremental", sql.VARIABILITY_FEATURES_SQL),
 ]
 
 FOLDERS = [f for f in ("sf0.001", "odd") if os.path.isdir(data_dir(f))]
