@@ -12,12 +12,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text accepted by the numeric rules: optional sign, then digits with an optional point and
-# digits, or a point and digits, with white space around it.
-PLAIN_DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)\s*\z"
+# digits, or a point and digits, with white space around it. The lookahead (a digit, or a point
+# and a digit, comes next) states the two forms without an alternation, which is cheaper.
+PLAIN_DECIMAL = r"^\s*[+-]?(?=\.?\d)\d*\.?\d*\s*\z"
 
 # Leading calendar part of a date text: 'YYYY', 'YYYY-M' or 'YYYY-M-D' with one- or two-digit
 # month and day, after white space and followed by the end of the text, 'T' or a space.
-CALENDAR_PREFIX = r"^\s*(\d{4}(?:-\d{1,2}(?:-\d{1,2})?)?)(?:[T ]|\s*\z)"
+# Possessive quantifiers: giving a digit back can never lead to a match, so none is tried.
+CALENDAR_PREFIX = r"^\s*+(\d{4}(?:-\d{1,2}+(?:-\d{1,2}+)?+)?+)(?:[T ]|\s*+\z)"
 
 
 def _col(c: Column | str) -> Column:
