@@ -101,3 +101,11 @@ def test_fit_layout_is_hash_partitioned(spark):
     assert laid.rdd.getNumPartitions() == 4
     fitted = fit_kmeans(laid, k=10)
     assert len(fitted.centres) == 10
+
+
+@pytest.mark.parametrize("level", [None, "MEMORY_ONLY", "DISK_ONLY", "MEMORY_AND_DISK_DESER"])
+def test_cache_level_does_not_change_the_result(spark, tmp_out, level):
+    df = planted(spark).drop("truth")
+    base = cluster_features(spark, df, tmp_out + "/base").rows
+    other = cluster_features(spark, df, tmp_out + f"/{level}", persistence=level).rows
+    assert sorted(map(tuple, base.collect())) == sorted(map(tuple, other.collect()))
