@@ -25,11 +25,14 @@ from seasonvar.operators.clustering import (
 )
 from seasonvar.operators.enrich import (
     MAX_BROADCAST_ROWS,
+    OUTCOMES,
     STRATEGIES,
     choose_strategy,
+    enrichment_coverage,
     fits_broadcast,
     large_town_rows,
     left_join_enrich,
+    salted_merge_join,
 )
 from seasonvar.operators.persist import STORAGE_LEVELS, persist
 from seasonvar.operators.stats import (
@@ -47,6 +50,7 @@ __all__ = [
     "FEATURE_COLUMNS",
     "MAX_BROADCAST_ROWS",
     "MONTHLY_COLUMNS",
+    "OUTCOMES",
     "OBSERVATION_COLUMNS",
     "READINGS_TABLE",
     "STORAGE_LEVELS",
@@ -62,6 +66,7 @@ __all__ = [
     "cluster_centres",
     "combine_monthly_partials",
     "complete_rows",
+    "enrichment_coverage",
     "filter_min_population",
     "filter_named",
     "fit_kmeans",
@@ -74,5 +79,6 @@ __all__ = [
     "persist",
     "require_complete",
     "require_rows",
+    "salted_merge_join",
     "year_over_year_stddev",
 ]
