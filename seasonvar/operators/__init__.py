@@ -20,6 +20,7 @@ from seasonvar.operators.clustering import (
     complete_rows,
     fit_kmeans,
     fit_layout,
+    require_clusterable,
     require_complete,
     require_rows,
 )
@@ -77,6 +78,7 @@ __all__ = [
     "monthly_partials",
     "monthly_stats",
     "persist",
+    "require_clusterable",
     "require_complete",
     "require_rows",
     "salted_merge_join",

@@ -52,9 +52,7 @@ def complete_rows(df: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS) -> Da
 def require_complete(df: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS) -> None:
     """Fail with :class:`NullFeatureError` if any row holds a NULL among ``columns``."""
     if df.where(any_null(columns)).limit(1).count() > 0:
-        raise NullFeatureError(
-            f"a feature row has a NULL in {list(columns)}; drop such rows with on_invalid='skip'"
-        )
+        raise _null_error(columns)
 
 
 def require_rows(df: DataFrame) -> None:
@@ -63,6 +61,26 @@ def require_rows(df: DataFrame) -> None:
         raise NoFeatureRowsError("no feature row to cluster")
 
 
+def require_clusterable(
+    df: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS, allow_null: bool = False
+) -> None:
+    """Both checks in one pass: rows exist and, unless ``allow_null``, none holds a NULL."""
+    seen = df.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.max(any_null(columns).cast("int")).alias("has_null"),
+    ).first()
+    if not allow_null and seen["has_null"]:
+        raise _null_error(columns)
+    if seen["rows"] == 0:
+        raise NoFeatureRowsError("no feature row to cluster")
+
+
+def _null_error(columns: Sequence[str]) -> NullFeatureError:
+    return NullFeatureError(
+        f"a feature row has a NULL in {list(columns)}; drop such rows with on_invalid='skip'"
+    )
+
+
 def assembler(columns: Sequence[str] = FEATURE_COLUMNS, on_invalid: str = "error") -> VectorAssembler:
     if on_invalid not in ON_INVALID:
         raise ValueError(f"unknown on_invalid {on_invalid!r}; expected one of {ON_INVALID}")

@@ -20,8 +20,7 @@ from seasonvar.operators.clustering import (
     complete_rows,
     fit_kmeans,
     fit_layout,
-    require_complete,
-    require_rows,
+    require_clusterable,
 )
 from seasonvar.operators.persist import persist
 from seasonvar.operators.stats import FEATURE_COLUMNS
@@ -67,9 +66,7 @@ def cluster_features(
     laid = fit_layout(source, keys, partitions)
     cached = persist(laid, persistence)
     try:
-        if on_invalid == "error":
-            require_complete(cached)
-        require_rows(cached)
+        require_clusterable(cached, allow_null=on_invalid == "skip")
         fitted = fit_kmeans(
             cached,
             k=k,
