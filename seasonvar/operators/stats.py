@@ -50,6 +50,16 @@ def monthly_partials(
     )
 
 
+def merge_partials(partials: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partial aggregates of coarser groups ``keys``, from those of finer groups."""
+    return partials.groupBy(*keys).agg(
+        F.sum("_sum").alias("_sum"),
+        F.sum("_n").alias("_n"),
+        F.min("_min").alias("_min"),
+        F.max("_max").alias("_max"),
+    )
+
+
 def combine_monthly_partials(
     partials: DataFrame, entity: Sequence[str] = DEFAULT_ENTITY
 ) -> DataFrame:

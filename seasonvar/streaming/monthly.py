@@ -27,6 +27,7 @@ from seasonvar.operators.enrich import (
 from seasonvar.operators.stats import (
     DEFAULT_ENTITY,
     combine_monthly_partials,
+    merge_partials,
     monthly_partials,
     year_over_year_stddev,
 )
@@ -79,8 +80,13 @@ def start_monthly_partials(
     needed = list(dict.fromkeys(["CodePostal", *entity, "year", "month", "Temperature"]))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        joined = join_large_towns(batch.select(*needed), keys, how)
-        partials = monthly_partials(joined, groups)
+        rows = batch.select(*needed)
+        if how == "broadcast":
+            partials = monthly_partials(join_large_towns(rows, keys, how), groups)
+        else:
+            # As in the batch job: reduce the readings per code before the shuffled join.
+            finer = monthly_partials(rows, list(dict.fromkeys(["CodePostal", *groups])))
+            partials = merge_partials(join_large_towns(finer, keys, how), groups)
         partials.write.mode("overwrite").parquet(f"{partials_dir}/batch={batch_id}")
 
     writer = readings.writeStream.foreachBatch(write_batch).option(

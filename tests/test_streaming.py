@@ -1,5 +1,6 @@
 """The streaming job equals the batch job over the same files, as files arrive in steps."""
 
+import pytest
 from compare import same_rows
 from conftest import data_dir
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ from seasonvar.streaming import (
 )
 
 
-def test_stream_in_two_deliveries_equals_batch(spark, tmp_out):
+@pytest.mark.parametrize("strategy", ["auto", "sort_merge"])
+def test_stream_in_two_deliveries_equals_batch(spark, tmp_out, strategy):
     base = data_dir("sf0.001")
     readings = read_data_table(spark, base, "weather_obs")
     towns = read_data_table(spark, base, "town_population")
@@ -23,17 +25,17 @@ def test_stream_in_two_deliveries_equals_batch(spark, tmp_out):
     first.write.mode("append").parquet(landing)
     args = (spark, landing, towns, tmp_out + "/partials", tmp_out + "/checkpoint")
 
-    start_monthly_partials(*args).awaitTermination()
+    start_monthly_partials(*args, strategy=strategy).awaitTermination()
     got = features_from_partials(spark, tmp_out + "/partials").toPandas()
     assert same_rows(got, variability_features(first, towns).toPandas()) is None
 
     second.write.mode("append").parquet(landing)
-    start_monthly_partials(*args).awaitTermination()
+    start_monthly_partials(*args, strategy=strategy).awaitTermination()
     got = features_from_partials(spark, tmp_out + "/partials").toPandas()
     assert same_rows(got, variability_features(readings, towns).toPandas()) is None
 
     # A third run finds no new file and leaves the result unchanged.
-    start_monthly_partials(*args).awaitTermination()
+    start_monthly_partials(*args, strategy=strategy).awaitTermination()
     again = features_from_partials(spark, tmp_out + "/partials").toPandas()
     assert same_rows(again, got) is None
     assert monthly_stats_from_partials(spark, tmp_out + "/partials").count() > 0
