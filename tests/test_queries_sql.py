@@ -61,3 +61,11 @@ def test_sanitized_header_is_idempotent(spark):
     rows = sorted(q.sanitize_column_names(spark, data_dir("sf0.001")).collect(), key=lambda r: r.position)
     assert [r.position for r in rows] == list(range(1, len(rows) + 1))
     assert all(safe_name(r.column_name) == r.column_name for r in rows)
+
+
+def test_sanitized_header_fails_on_collision(spark, tmp_path):
+    # An invented header whose first two names become equal once sanitized.
+    lines = spark.createDataFrame([(0, "a b;a(b;c"), (1, "1;2;3")], "line_no bigint, line string")
+    lines.write.parquet(str(tmp_path / "weather_csv_lines.parquet"))
+    with pytest.raises(Exception, match="collide"):
+        q.sanitize_column_names(spark, str(tmp_path)).collect()
