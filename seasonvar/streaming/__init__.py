@@ -1,6 +1,7 @@
 """Structured Streaming: incremental monthly aggregates of newly arriving readings."""
 
 from seasonvar.streaming.monthly import (
+    EXPORT_SCHEMA,
     READING_SCHEMA,
     features_from_partials,
     monthly_stats_from_partials,
@@ -8,6 +9,7 @@ from seasonvar.streaming.monthly import (
 )
 
 __all__ = [
+    "EXPORT_SCHEMA",
     "READING_SCHEMA",
     "features_from_partials",
     "monthly_stats_from_partials",

@@ -32,7 +32,7 @@ from seasonvar.operators.stats import (
     year_over_year_stddev,
 )
 from seasonvar.plans.features import POPULATION_THRESHOLD, named_readings
-from seasonvar.sources.files import read_parquet
+from seasonvar.sources.files import INPUT_SEPARATOR, read_parquet
 
 # The readings table's columns, all text, in the export's order.
 READING_FIELDS = (
@@ -42,6 +42,10 @@ READING_FIELDS = (
     "pressure_change_3h", "gust_10mn",
 )
 READING_SCHEMA = StructType([StructField(n, StringType(), True) for n in READING_FIELDS])
+# The first five fields of the ';' text export, all text; the reader drops the fields after them.
+EXPORT_FIELDS = ("ID station", "Date", "communes (name)", "communes (code)", "Température")
+EXPORT_SCHEMA = StructType([StructField(n, StringType(), True) for n in EXPORT_FIELDS])
+FORMATS = ("parquet", "csv")
 
 
 def start_monthly_partials(
@@ -52,31 +56,41 @@ def start_monthly_partials(
     checkpoint_dir: str,
     *,
     file_glob: str | None = None,
-    schema: StructType = READING_SCHEMA,
-    columns: ReadingColumns = READINGS_TABLE,
+    fmt: str = "parquet",
+    schema: StructType | None = None,
+    columns: ReadingColumns | None = None,
     entity: Sequence[str] = DEFAULT_ENTITY,
     threshold: int = POPULATION_THRESHOLD,
     strategy: str = "auto",
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the stream that turns new Parquet reading files into monthly partials.
+    """Start the stream that turns new reading files into monthly partials.
 
-    ``file_glob`` restricts the watched folder to matching file names. With
-    ``available_now`` the query processes every file present and stops; otherwise it keeps
-    watching. The town table is read once and its large-town keys broadcast after a size check.
+    ``fmt`` is ``parquet`` (the readings table's columns) or ``csv`` (';' text with the export
+    header; its fields are taken by position, so the header line only has to be present).
+    ``file_glob`` restricts the watched folder to matching file names. With ``available_now``
+    the query processes every file present and stops; otherwise it keeps watching. The town
+    table is read once and its large-town keys broadcast after a size check.
     """
     entity = tuple(entity)
     keys = large_town_keys(clean_dimension(towns_raw), threshold)
     how = choose_strategy(keys, strategy, MAX_BROADCAST_ROWS)
     groups = [*entity, "year", "month"]
 
-    reader = spark.readStream.schema(schema)
+    if fmt not in FORMATS:
+        raise ValueError(f"unknown format {fmt!r}; expected one of {FORMATS}")
+    default_schema = READING_SCHEMA if fmt == "parquet" else EXPORT_SCHEMA
+    reader = spark.readStream.schema(schema or default_schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    readings = named_readings(reader.parquet(readings_dir), columns)
+    if fmt == "csv":
+        raw = reader.option("header", True).option("sep", INPUT_SEPARATOR).csv(readings_dir)
+    else:
+        raw = reader.parquet(readings_dir)
+    readings = named_readings(raw, columns)
     needed = list(dict.fromkeys(["CodePostal", *entity, "year", "month", "Temperature"]))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

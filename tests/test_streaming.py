@@ -6,6 +6,7 @@ from conftest import data_dir
 from pyspark.sql import functions as F
 
 from seasonvar.plans.features import variability_features
+from seasonvar.sources.files import write_delimited
 from seasonvar.sources.tables import read_data_table
 from seasonvar.streaming import (
     features_from_partials,
@@ -39,3 +40,23 @@ def test_stream_in_two_deliveries_equals_batch(spark, tmp_out, strategy):
     again = features_from_partials(spark, tmp_out + "/partials").toPandas()
     assert same_rows(again, got) is None
     assert monthly_stats_from_partials(spark, tmp_out + "/partials").count() > 0
+
+
+def test_stream_of_text_deliveries_equals_batch(spark, tmp_out):
+    base = data_dir("sf0.001")
+    readings = read_data_table(spark, base, "weather_obs")
+    towns = read_data_table(spark, base, "town_population")
+    export = readings.select(
+        F.col("station_id").alias("ID station"),
+        F.col("obs_time").alias("Date"),
+        F.col("town_name").alias("communes (name)"),
+        F.col("town_code").alias("communes (code)"),
+        F.col("temperature").alias("Température"),
+        F.col("station_name").alias("Nom station"),
+    )
+    write_delimited(export, tmp_out + "/landing", sep=";")
+    start_monthly_partials(
+        spark, tmp_out + "/landing", towns, tmp_out + "/partials", tmp_out + "/checkpoint", fmt="csv"
+    ).awaitTermination()
+    got = features_from_partials(spark, tmp_out + "/partials").toPandas()
+    assert same_rows(got, variability_features(readings, towns).toPandas()) is None
