@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seasonvar.operators.clustering import (
     FIT_PARTITIONS,
+    ON_INVALID,
     FittedClusters,
     complete_rows,
     fit_kmeans,
@@ -23,7 +24,7 @@ from seasonvar.operators.clustering import (
     require_clusterable,
 )
 from seasonvar.operators.persist import persist
-from seasonvar.operators.stats import FEATURE_COLUMNS
+from seasonvar.operators.stats import DEFAULT_ENTITY, FEATURE_COLUMNS
 from seasonvar.plans.features import variability_features
 from seasonvar.sources.files import read_table, read_written, write_table
 
@@ -40,6 +41,11 @@ class ClusteringResult:
     path: str
 
 
+def _check_on_invalid(on_invalid: str) -> None:
+    if on_invalid not in ON_INVALID:
+        raise ValueError(f"unknown on_invalid {on_invalid!r}; expected one of {ON_INVALID}")
+
+
 def cluster_features(
     spark: SparkSession,
     features: DataFrame,
@@ -62,6 +68,7 @@ def cluster_features(
     ``*keys, std_avg_temp, std_min_temp, std_max_temp, prediction``, replaces whatever
     ``output`` held, as uncompressed Parquet or ``,``-separated text with a header.
     """
+    _check_on_invalid(on_invalid)
     source = complete_rows(features) if on_invalid == "skip" else features
     laid = fit_layout(source, keys, partitions)
     cached = persist(laid, persistence)
@@ -96,10 +103,23 @@ def variability_clusters(
     k: int = 10,
     **feature_options,
 ) -> ClusteringResult:
-    """Group town-months with similar year-over-year variability and write the labelled rows."""
+    """Group town-months with similar year-over-year variability and write the labelled rows.
+
+    ``feature_options`` go to :func:`variability_features`; the clustered unit is one
+    (entity, month) row, so the keys follow the chosen entity.
+    """
+    _check_on_invalid(on_invalid)
     features = variability_features(readings_raw, towns_raw, **feature_options)
+    keys = (*feature_options.get("entity", DEFAULT_ENTITY), "month")
     return cluster_features(
-        spark, features, output, fmt=fmt, on_invalid=on_invalid, persistence=persistence, k=k
+        spark,
+        features,
+        output,
+        keys=keys,
+        fmt=fmt,
+        on_invalid=on_invalid,
+        persistence=persistence,
+        k=k,
     )
 
 
@@ -113,6 +133,7 @@ def run_variability_job(
 ) -> ClusteringResult:
     """Read both inputs in ``fmt`` (``parquet`` or ``;``-separated ``csv``), cluster, and write
     the result in the same format."""
+    _check_on_invalid(options.get("on_invalid", "error"))
     readings = read_table(spark, readings_path, fmt)
     towns = read_table(spark, towns_path, fmt)
     return variability_clusters(spark, readings, towns, output, fmt=fmt, **options)

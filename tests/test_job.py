@@ -76,3 +76,21 @@ def test_job_fails_before_writing_on_a_null_feature(spark, tmp_out):
     ).rows
     assert skipped.where("Communes = 'Lonely'").count() == 0
     assert skipped.count() == 12
+
+
+def test_job_clusters_by_the_chosen_entity(spark, tmp_out):
+    readings, towns = invented_inputs(spark)
+    write_delimited(readings, tmp_out + "/meteo", sep=";")
+    write_delimited(towns, tmp_out + "/insee", sep=";")
+    result = run_variability_job(
+        spark, tmp_out + "/meteo", tmp_out + "/insee", tmp_out + "/by_code", fmt="csv",
+        on_invalid="skip", k=3, entity=("CodePostal",),
+    )
+    assert result.rows.columns == ["CodePostal", "month", "std_avg_temp", "std_min_temp", "std_max_temp", "prediction"]
+    assert result.rows.count() == 12
+
+
+def test_job_rejects_an_unknown_null_policy(spark, tmp_out):
+    readings, towns = invented_inputs(spark)
+    with pytest.raises(ValueError):
+        run_variability_job(spark, tmp_out, tmp_out, tmp_out + "/x", on_invalid="keep")
