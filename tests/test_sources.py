@@ -22,7 +22,7 @@ from seasonvar.sources import (
 from seasonvar.sources.tables import read_data_table
 
 SCHEMA = "name string, month int, value double"
-# Invented rows, including text with separators, quotes, padding and an empty string.
+# Invented rows, including text with separators, quotes, padding and a NULL row.
 ROWS = [
     ("plain", 1, 1.5),
     ("with, comma", 2, -0.25),
