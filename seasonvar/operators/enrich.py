@@ -1,8 +1,7 @@
 """Attach town populations to readings.
 
 The readings are the large side and the town table the small one. The town table is broadcast
-only after its size is checked: a bounded count (at most ``max_broadcast_rows + 1`` rows are
-ever counted) must stay within the limit. Beyond it the join is a shuffled sort-merge join in
+only after its size is checked: its row count must stay within ``max_broadcast_rows``. Beyond it the join is a shuffled sort-merge join in
 which readings without a usable code bypass the shuffle and hot codes are salted over many
 partitions.
 
@@ -36,8 +35,13 @@ _JOINED_COLUMNS = ("CodePostal", "Date", "Communes", "Temperature", "year", "mon
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; never counts more than ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    A plain count: each task counts its own rows and only one number per task is shuffled. A
+    limit-then-count would stop early, but it funnels up to ``max_rows`` rows from every task
+    through one partition, which is ruinous exactly when the table is too large.
+    """
+    return df.count() <= max_rows
 
 
 def choose_strategy(dim: DataFrame, strategy: str, max_rows: int = MAX_BROADCAST_ROWS) -> str:
