@@ -60,6 +60,8 @@ def start_monthly_partials(
     schema: StructType | None = None,
     columns: ReadingColumns | None = None,
     entity: Sequence[str] = DEFAULT_ENTITY,
+    measure: str = "int",
+    code_match: str = "int",
     threshold: int = POPULATION_THRESHOLD,
     strategy: str = "auto",
     max_files_per_trigger: int | None = None,
@@ -71,10 +73,11 @@ def start_monthly_partials(
     header; its fields are taken by position, so the header line only has to be present).
     ``file_glob`` restricts the watched folder to matching file names. With ``available_now``
     the query processes every file present and stops; otherwise it keeps watching. The town
-    table is read once and its large-town keys broadcast after a size check.
+    table is read once and its large-town keys broadcast after a size check. ``entity``,
+    ``measure`` and ``code_match`` mean what they mean for the batch features.
     """
     entity = tuple(entity)
-    keys = large_town_keys(clean_dimension(towns_raw), threshold)
+    keys = large_town_keys(clean_dimension(towns_raw, code_match=code_match), threshold)
     how = choose_strategy(keys, strategy, MAX_BROADCAST_ROWS)
     groups = [*entity, "year", "month"]
 
@@ -90,17 +93,17 @@ def start_monthly_partials(
         raw = reader.option("header", True).option("sep", INPUT_SEPARATOR).csv(readings_dir)
     else:
         raw = reader.parquet(readings_dir)
-    readings = named_readings(raw, columns)
+    readings = named_readings(raw, columns, measure)
     needed = list(dict.fromkeys(["CodePostal", *entity, "year", "month", "Temperature"]))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*needed)
         if how == "broadcast":
-            partials = monthly_partials(join_large_towns(rows, keys, how), groups)
+            partials = monthly_partials(join_large_towns(rows, keys, how, code_match), groups)
         else:
             # As in the batch job: reduce the readings per code before the shuffled join.
             finer = monthly_partials(rows, list(dict.fromkeys(["CodePostal", *groups])))
-            partials = merge_partials(join_large_towns(finer, keys, how), groups)
+            partials = merge_partials(join_large_towns(finer, keys, how, code_match), groups)
         partials.write.mode("overwrite").parquet(f"{partials_dir}/batch={batch_id}")
 
     writer = readings.writeStream.foreachBatch(write_batch).option(

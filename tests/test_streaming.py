@@ -60,3 +60,16 @@ def test_stream_of_text_deliveries_equals_batch(spark, tmp_out):
     ).awaitTermination()
     got = features_from_partials(spark, tmp_out + "/partials").toPandas()
     assert same_rows(got, variability_features(readings, towns).toPandas()) is None
+
+
+def test_stream_options_match_the_batch_features(spark, tmp_out):
+    base = data_dir("sf0.001")
+    readings = read_data_table(spark, base, "weather_obs")
+    towns = read_data_table(spark, base, "town_population")
+    options = {"entity": ("CodePostal",), "measure": "double", "code_match": "text"}
+    start_monthly_partials(
+        spark, base, towns, tmp_out + "/partials", tmp_out + "/checkpoint",
+        file_glob="weather_obs.parquet", **options,
+    ).awaitTermination()
+    got = features_from_partials(spark, tmp_out + "/partials", entity=options["entity"]).toPandas()
+    assert same_rows(got, variability_features(readings, towns, **options).toPandas()) is None
