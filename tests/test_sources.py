@@ -97,3 +97,36 @@ def test_read_table_formats(spark, tmp_out):
 def test_output_path_uses_the_session_work_folder(spark):
     assert output_path(spark, "job").endswith("/seasonvar/job")
     assert output_path(spark, "job", "/somewhere/else") == "/somewhere/else"
+
+
+class _Conf:
+    def __init__(self, value):
+        self.value = value
+
+    def get(self, key, default=None):
+        return self.value if key == "spark.checkpoint.dir" else default
+
+
+class _Context:
+    def __init__(self, folder):
+        self.folder = folder
+
+    def getCheckpointDir(self):
+        return self.folder
+
+
+class _Session:
+    """A stand-in session that only answers the two questions the work folder asks."""
+
+    def __init__(self, context_dir, conf_dir):
+        self.sparkContext = _Context(context_dir)
+        self.conf = _Conf(conf_dir)
+
+
+def test_work_folder_comes_from_the_session():
+    from seasonvar.sources.tables import WorkFolderMissingError, work_dir
+
+    assert work_dir(_Session("file:/shared/app-1/", None)) == "file:/shared/app-1"
+    assert work_dir(_Session(None, "/shared/checkpoints")) == "/shared/checkpoints"
+    with pytest.raises(WorkFolderMissingError):
+        work_dir(_Session(None, None))
