@@ -36,11 +36,17 @@ def _norm(v):
     return v
 
 
+def _cell(v):
+    """One value in a comparable form: NULL-like values become None, dates ISO text."""
+    if isinstance(v, (list, tuple)):
+        return v
+    if not isinstance(v, str) and pd.isna(v):
+        return None
+    return _norm(v)
+
+
 def _rows(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    out = []
-    for rec in df[columns].itertuples(index=False, name=None):
-        out.append(tuple(_norm(None if (not isinstance(v, str) and pd.isna(v)) else v) if not isinstance(v, (list, tuple)) else v for v in rec))
-    return out
+    return [tuple(_cell(v) for v in rec) for rec in df[columns].itertuples(index=False, name=None)]
 
 
 def _sort_key(row):
@@ -62,7 +68,7 @@ def same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rel: float = 1e-9, a
     for i, (ra, re_) in enumerate(zip(a, e)):
         for c, x, y in zip(columns, ra, re_):
             if x is None or y is None:
-                if x is not y and not (x is None and y is None):
+                if not (x is None and y is None):
                     return f"row {i} column {c}: {x!r} vs {y!r}"
             elif isinstance(x, float) or isinstance(y, float):
                 if not math.isclose(float(x), float(y), rel_tol=rel, abs_tol=abs_tol):
