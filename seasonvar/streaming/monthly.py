@@ -116,7 +116,11 @@ def start_monthly_partials(
 def features_from_partials(
     spark: SparkSession, partials_dir: str, entity: Sequence[str] = DEFAULT_ENTITY
 ) -> DataFrame:
-    """Variability features combined from every batch's monthly partials."""
+    """Variability features combined from every batch's monthly partials.
+
+    At least one micro-batch must have run, so that ``partials_dir`` exists. ``entity`` must be
+    the one the stream grouped by.
+    """
     partials = read_parquet(spark, partials_dir).drop("batch")
     return year_over_year_stddev(combine_monthly_partials(partials, tuple(entity)), tuple(entity))
 
@@ -124,6 +128,7 @@ def features_from_partials(
 def monthly_stats_from_partials(
     spark: SparkSession, partials_dir: str, entity: Sequence[str] = DEFAULT_ENTITY
 ) -> DataFrame:
-    """Monthly statistics combined from every batch's monthly partials."""
+    """Monthly statistics combined from every batch's monthly partials (see
+    :func:`features_from_partials`)."""
     partials = read_parquet(spark, partials_dir).drop("batch")
     return combine_monthly_partials(partials, tuple(entity))
