@@ -3,7 +3,9 @@
 Each function takes a session and a data folder holding ``weather_obs.parquet``,
 ``town_population.parquet`` and ``weather_csv_lines.parquet``, and returns a DataFrame. Jobs
 that write a result put it under the session's shared work folder (see
-:func:`seasonvar.sources.tables.output_path`) and return what they wrote, read back.
+:func:`seasonvar.sources.tables.output_path`), one folder per job and data folder, and return
+what they wrote, read back. Running the same job again replaces that folder, so a DataFrame
+returned by the earlier run should be used (or collected) before the rerun.
 """
 
 from __future__ import annotations
@@ -276,6 +278,15 @@ def variability_cluster_centres(spark: SparkSession, data_dir: str) -> DataFrame
     return clustering.cluster_centres(spark, result.fitted, result.rows)
 
 
+def kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The k-means fit on the complete feature rows, as its centres and their sizes.
+
+    The same rows as :func:`variability_cluster_centres`, from a result folder of its own.
+    """
+    result = _clusters(spark, data_dir, "kmeans_fit", "skip")
+    return clustering.cluster_centres(spark, result.fitted, result.rows)
+
+
 def kmeans_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled complete feature rows, each flagged with whether its label is a nearest centre."""
     result = _clusters(spark, data_dir, "kmeans_predict", "skip")
