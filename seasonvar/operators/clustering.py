@@ -115,6 +115,28 @@ class FittedClusters:
     centres: list[tuple[float, ...]]
     relabel: list[int]
 
+    @classmethod
+    def from_model(cls, model: PipelineModel) -> FittedClusters:
+        """Wrap a fitted pipeline, numbering its clusters by sorted centre."""
+        raw = [tuple(float(x) for x in c) for c in model.stages[-1].clusterCenters()]
+        order = sorted(range(len(raw)), key=lambda i: raw[i])
+        relabel = [0] * len(raw)
+        for new, old in enumerate(order):
+            relabel[old] = new
+        return cls(model=model, centres=[raw[i] for i in order], relabel=relabel)
+
+    def save(self, path: str) -> None:
+        """Store the fitted pipeline at ``path``, which must not exist yet.
+
+        The label numbering is not stored: it follows from the centres again on load.
+        """
+        self.model.write().save(path)
+
+    @classmethod
+    def load(cls, path: str) -> FittedClusters:
+        """A fit stored by :meth:`save`, labelling rows exactly as it did before."""
+        return cls.from_model(PipelineModel.load(path))
+
     def label(self, prediction: Column) -> Column:
         mapping = F.array(*[F.lit(i) for i in self.relabel])
         return F.element_at(mapping, prediction + 1).cast("int")
@@ -170,12 +192,7 @@ def fit_kmeans(
         solver="row",
     )
     model = Pipeline(stages=[assembler(columns, on_invalid), kmeans]).fit(df)
-    raw = [tuple(float(x) for x in c) for c in model.stages[-1].clusterCenters()]
-    order = sorted(range(len(raw)), key=lambda i: raw[i])
-    relabel = [0] * len(raw)
-    for new, old in enumerate(order):
-        relabel[old] = new
-    return FittedClusters(model=model, centres=[raw[i] for i in order], relabel=relabel)
+    return FittedClusters.from_model(model)
 
 
 CENTRE_SCHEMA = StructType(

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seasonvar.operators import (
+    FittedClusters,
     NoFeatureRowsError,
     NullFeatureError,
     cluster_centres,
@@ -109,3 +110,14 @@ def test_cache_level_does_not_change_the_result(spark, tmp_out, level):
     base = cluster_features(spark, df, tmp_out + "/base").rows
     other = cluster_features(spark, df, tmp_out + f"/{level}", persistence=level).rows
     assert sorted(map(tuple, base.collect())) == sorted(map(tuple, other.collect()))
+
+
+def test_saved_fit_labels_rows_as_before(spark, tmp_out):
+    df = planted(spark).drop("truth")
+    result = cluster_features(spark, df, tmp_out + "/labelled")
+    result.fitted.save(tmp_out + "/model")
+    loaded = FittedClusters.load(tmp_out + "/model")
+    assert loaded.centres == result.fitted.centres
+    again = loaded.transform(df, keep=["Communes", "month"])
+    before = result.rows.select("Communes", "month", "prediction")
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, before.collect()))
