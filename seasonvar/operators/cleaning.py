@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seasonvar.functions.casts import (
@@ -57,7 +57,7 @@ def _resolve(df: DataFrame, columns: ReadingColumns | None) -> tuple[DataFrame,
     raise ValueError(f"no known reading columns among {df.columns!r}")
 
 
-def measure_expr(text_column: str, measure: str = "int"):
+def measure_expr(text_column: str, measure: str = "int") -> Column:
     """The typed measure: a truncated whole number (``int``) or the written decimal (``double``)."""
     if measure == "int":
         return to_int_truncated(text_column)
