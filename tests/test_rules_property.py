@@ -49,7 +49,7 @@ def texts(tokens):
     return st.lists(st.lists(st.sampled_from(tokens), max_size=7).map("".join), min_size=50, max_size=300)
 
 
-@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=15, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(batch=texts(NUMBER_TOKENS))
 def test_numeric_rules_match_their_statement(spark, batch):
     df = spark.createDataFrame([(t,) for t in batch], "raw string")
@@ -61,7 +61,7 @@ def test_numeric_rules_match_their_statement(spark, batch):
         assert r.d == double_rule(r.raw), r.raw
 
 
-@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=15, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(batch=texts(DATE_TOKENS))
 def test_date_rule_matches_its_statement(spark, batch):
     df = spark.createDataFrame([(t,) for t in batch], "raw string")
