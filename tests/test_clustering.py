@@ -121,3 +121,15 @@ def test_saved_fit_labels_rows_as_before(spark, tmp_out):
     again = loaded.transform(df, keep=["Communes", "month"])
     before = result.rows.select("Communes", "month", "prediction")
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, before.collect()))
+
+
+def test_ansi_mode_does_not_change_the_result(spark, tmp_out):
+    df = planted(spark).drop("truth")
+    base = sorted(map(tuple, cluster_features(spark, df, tmp_out + "/ansi").rows.collect()))
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        legacy = sorted(map(tuple, cluster_features(spark, df, tmp_out + "/legacy").rows.collect()))
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert legacy == base
