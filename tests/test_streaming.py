@@ -73,3 +73,19 @@ def test_stream_options_match_the_batch_features(spark, tmp_out):
     ).awaitTermination()
     got = features_from_partials(spark, tmp_out + "/partials", entity=options["entity"]).toPandas()
     assert same_rows(got, variability_features(readings, towns, **options).toPandas()) is None
+
+
+def test_one_file_per_batch_combines_exactly(spark, tmp_out):
+    base = data_dir("sf0.001")
+    readings = read_data_table(spark, base, "weather_obs")
+    towns = read_data_table(spark, base, "town_population")
+    readings.repartition(3).write.parquet(tmp_out + "/landing")
+    query = start_monthly_partials(
+        spark, tmp_out + "/landing", towns, tmp_out + "/partials", tmp_out + "/checkpoint",
+        max_files_per_trigger=1,
+    )
+    query.awaitTermination()
+    batches = spark.read.parquet(tmp_out + "/partials").select("batch").distinct().count()
+    assert batches == 3
+    got = features_from_partials(spark, tmp_out + "/partials").toPandas()
+    assert same_rows(got, variability_features(readings, towns).toPandas()) is None
