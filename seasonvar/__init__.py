@@ -14,6 +14,8 @@ from seasonvar.plans import (
     variability_features,
 )
 
+__version__ = "0.1.0"
+
 __all__ = [
     "ClusteringResult",
     "cluster_features",
