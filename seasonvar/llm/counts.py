@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from seasonvar.llm.words import WORD_THEN_MARK, Words, by_distinct_word, slices, text_offsets
+from seasonvar.llm.words import WORD_THEN_MARK, by_distinct_word, cut_texts, slices
 
 LEAF_PARTS = 32
 """Words, about, in a leaf."""
@@ -30,6 +30,13 @@ _MAY_BE_SPACE = np.zeros(256, dtype=bool)
 _MAY_BE_SPACE[[*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3]] = True
 
 
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    begins = np.zeros(len(data), dtype=bool)
+    begins[:-1] = (data[:-1] == _SPACE) & ~_MAY_BE_SPACE[data[1:]]
+    begins[1:] |= WORD_THEN_MARK[0][data[:-1]] & WORD_THEN_MARK[1][data[1:]]
+    return begins
+
+
 class TokenCounter:
     """Counts tokens part by part with the tokenizers library, each distinct part once."""
 
@@ -55,19 +62,8 @@ class TokenCounter:
 
     def leaves(self, texts: pa.Array) -> list[tuple[list[int], list[int]]]:
         """Lengths in characters and token counts of each text's leaves."""
-        texts = texts.fill_null("")
-        offsets = text_offsets(texts)
-        held = texts.buffers()[2]
-        data = np.frombuffer(held, dtype=np.uint8) if held else np.zeros(0, np.uint8)
-        data, offsets = data[offsets[0] : offsets[-1]], offsets - offsets[0]
-        first = np.zeros(len(data) + 1, dtype=bool)
-        first[:-2] = (data[:-1] == _SPACE) & ~_MAY_BE_SPACE[data[1:]]
-        first[1:-1] |= WORD_THEN_MARK[0][data[:-1]] & WORD_THEN_MARK[1][data[1:]]
-        first[offsets] = True
-        first[-1] = False
-        starts = np.flatnonzero(first)
-        bounds = np.searchsorted(starts, offsets)
-        parts = Words(data, starts, np.append(starts[1:], len(data)), bounds, False)
+        parts = cut_texts(texts, _safe_cuts)
+        starts, bounds, data = parts.starts, parts.bounds, parts.data
         results, places = by_distinct_word(parts, self.count, self.kept)
         counts = np.array(results, dtype=np.int64)[places] if results else np.zeros(0, np.int64)
         characters = np.append(0, np.cumsum((data & 0xC0) != 0x80))

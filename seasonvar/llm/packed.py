@@ -19,9 +19,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seasonvar.llm.words import WORD_THEN_MARK, by_distinct_word, byte_classes, find_words, slices
+from seasonvar.llm.words import WORD_THEN_MARK, byte_classes, codes_by_word, find_words, slices
 
 _LANES = 64
+_SLICE_BYTES = 6 << 20
 _BLOCK_NAMES = ["part", "block", "first", "bits", "doc_ids", "sizes", "data"]
 _BLOCKS = (
     "part int, block int, first long, bits int, doc_ids array<long>, sizes array<long>, data binary"
@@ -91,13 +92,7 @@ class WordEncoder:
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, and where each text's begin (and the last one's end)."""
         words = find_words(texts, _BETWEEN_BLANKS, cut=WORD_THEN_MARK)
-        codes, places = by_distinct_word(words, self.encode_words, self.kept)
-        sizes = np.array([len(code) for code in codes], dtype=np.int64) // 4
-        starts = (np.cumsum(sizes) - sizes)[places]
-        sizes = sizes[places]
-        ends = np.append(0, np.cumsum(sizes))
-        flat = np.frombuffer(b"".join(codes), dtype="<u4")
-        return flat[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])], ends[words.bounds]
+        return codes_by_word(words, self.encode_words, self.kept)
 
 
 def write_token_files(
@@ -123,7 +118,7 @@ def write_token_files(
         encoder = WordEncoder(tokenizer_json)
         part, block, first = TaskContext.get().partitionId(), 0, 0
         for batch in batches:
-            for a, b in slices(batch.column(1)):
+            for a, b in slices(batch.column(1), _SLICE_BYTES):
                 ids, bounds = encoder(batch.column(1)[a:b])
                 ids = np.insert(ids, bounds[1:], end_id)
                 bounds = bounds + np.arange(len(bounds))

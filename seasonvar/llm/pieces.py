@@ -11,25 +11,22 @@ once, close the gaps, and go on until no word has a pair left. Ids equal those o
 from __future__ import annotations
 
 import codecs
-import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from seasonvar.llm.words import slices
+from seasonvar.llm.words import WORD_THEN_MARK, codes_by_word, cut_texts, slices
 
 SPACE = "▁"
 """The character that stands for a space inside pieces."""
 
-KEPT_WORDS = 300_000
-"""Encoded words that a task remembers. More distinct words only cost time, never memory."""
-
 _NONE = np.int64(1) << 40
-_UNITS = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n")
+_SLICE_BYTES = 6 << 20
 
 
 class PieceTable:
@@ -54,7 +51,16 @@ class PieceTable:
         if any(SPACE in piece.lstrip(SPACE) or "\n" in piece for piece in ordinary):
             raise ValueError("the model has pieces that reach over a word separator")
         self.byte_ids = byte_ids
-        self.spaced = {i for piece, i in ordinary.items() if piece[0] == SPACE}
+        self.surface_bytes = np.frombuffer(b"".join(self.surfaces), dtype=np.uint8)
+        self.surface_sizes = np.array([len(surface) for surface in self.surfaces])
+        self.surface_starts = np.cumsum(self.surface_sizes) - self.surface_sizes
+        self.spaced = np.zeros(size, dtype=np.int64)
+        self.spaced[[i for piece, i in ordinary.items() if piece[0] == SPACE]] = 1
+        self.apart = np.zeros((256, 256), dtype=bool)
+        self.apart[:128, :128] = WORD_THEN_MARK[0][:128, None] & WORD_THEN_MARK[1][:128]
+        for a, b in {pair for piece in ordinary for pair in zip(piece, piece[1:], strict=False)}:
+            if ord(a) < 128 and ord(b) < 128:
+                self.apart[ord(a), ord(b)] = False
         # Symbols: every piece, and every character of a piece that is no piece itself.
         symbols = dict(ordinary)
         for piece in ordinary:
@@ -185,12 +191,40 @@ class PieceTable:
         ends = (np.cumsum(np.bincount(owner, minlength=words)) * 4).tolist()
         return [data[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)]
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of some ids, as the library decodes them."""
-        data = b"".join(map(self.surfaces.__getitem__, ids))
-        if ids and ids[0] in self.spaced:
-            data = data[1:]
-        return data.decode("utf-8", "each_bad_byte")
+    def _safe_cuts(self, data: np.ndarray) -> np.ndarray:
+        """Before runs of spaces, around line feeds, and between bytes that no piece joins."""
+        begins = data == ord("\n")
+        before, after = data[:-1], data[1:]
+        begins[1:] |= before == ord("\n")
+        # The character that stands for a space ends in 0x81.
+        begins[1:] |= (after == ord(" ")) & (before != ord(" ")) & (before != 0x81)
+        begins[1:] |= self.apart[before, after]
+        return begins
+
+    def encode(self, texts: pa.Array, kept: dict[int, bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts, and where each text's begin (and the last one's end)."""
+        texts = texts.fill_null("")
+        led = pc.binary_join_element_wise(" ", texts, "")
+        words = cut_texts(pc.if_else(pc.equal(texts, ""), texts, led), self._safe_cuts)
+
+        def encode(parts: list[str]) -> list[bytes]:
+            return self.encode_words([part.replace(" ", SPACE) for part in parts])
+
+        return codes_by_word(words, encode, kept)
+
+    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
+        """The texts of some lists of ids, as the library decodes them."""
+        sizes = self.surface_sizes[ids]
+        ends = np.append(0, np.cumsum(sizes))
+        places = np.repeat(self.surface_starts[ids] - ends[:-1], sizes) + np.arange(ends[-1])
+        data = self.surface_bytes[places].tobytes()
+        filled = np.flatnonzero(np.diff(bounds))
+        starts = ends[bounds[:-1]]
+        starts[filled] += self.spaced[ids[bounds[filled]]]
+        return [
+            data[a:b].decode("utf-8", "each_bad_byte")
+            for a, b in zip(starts.tolist(), ends[bounds[1:]].tolist(), strict=True)
+        ]
 
 
 def _each_bad_byte(error: UnicodeError) -> tuple[str, int]:
@@ -203,34 +237,6 @@ def read_model(path: str) -> bytes:
         return file.read()
 
 
-def joined_word_codes(
-    texts: Iterable[str],
-    split: Callable[[str], list[str]],
-    encode: Callable[[list[str]], list[bytes]],
-    kept: dict[str, bytes],
-    most: int = KEPT_WORDS,
-) -> list[bytes]:
-    """Encode texts by their words, each distinct word once; ``kept`` carries over known words."""
-    words = [split(text) for text in texts]
-    if len(kept) > most:
-        kept.clear()
-    new = list(set().union(*words).difference(kept))
-    kept.update(zip(new, encode(new) if new else [], strict=True))
-    return [b"".join(map(kept.__getitem__, own)) for own in words]
-
-
-def id_lists(codes: list[bytes], missing: pa.Array | None = None) -> pa.Array:
-    """Lists of 32-bit ids from their bytes."""
-    ends = np.cumsum([0, *map(len, codes)]) // 4
-    return pa.ListArray.from_arrays(
-        pa.array(ends.astype(np.int32)), pa.array(np.frombuffer(b"".join(codes), dtype="<i4"))
-    )
-
-
-def _units(text: str) -> list[str]:
-    return _UNITS.findall(SPACE + text.replace(" ", SPACE)) if text else []
-
-
 def piece_ids(text: Column | str, model: bytes) -> Column:
     """The ids (``array<int>``) of each whole text; NULL and empty texts have none."""
 
@@ -238,11 +244,11 @@ def piece_ids(text: Column | str, model: bytes) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table, kept = PieceTable(model), {}
         for texts in batches:
-            codes: list[bytes] = []
-            for first, last in slices(texts):
-                part = texts[first:last].fill_null("").to_pylist()
-                codes += joined_word_codes(part, _units, table.encode_words, kept)
-            yield id_lists(codes)
+            parts = [table.encode(texts[a:b], kept) for a, b in slices(texts, _SLICE_BYTES)]
+            ids = np.concatenate([ids for ids, _ in parts] or [np.zeros(0, "<u4")])
+            sizes = [np.diff(bounds) for _, bounds in parts]
+            ends = np.cumsum(np.concatenate([[0], *sizes])).astype(np.int32)
+            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(ids.view("<i4")))
 
     return encode(text)
 
@@ -255,6 +261,7 @@ def piece_text(ids: Column | str, model: bytes) -> Column:
         codecs.register_error("each_bad_byte", _each_bad_byte)
         table = PieceTable(model)
         for lists in batches:
-            yield pa.array((table.decode(own.as_py() or []) for own in lists), pa.string())
+            bounds = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(lists), 0)))
+            yield pa.array(table.decode(lists.flatten().to_numpy(), bounds), pa.string())
 
     return decode(ids)

@@ -108,7 +108,7 @@ class Words:
         return [data[a:b].decode() for a, b in zip(self.starts[which].tolist(), ends, strict=True)]
 
 
-KEPT_WORDS = 400_000
+KEPT_WORDS = 1_000_000
 """Results by word that a task remembers. More distinct words only cost time, never memory."""
 
 
@@ -130,6 +130,20 @@ def by_distinct_word[T](
     return [kept[key] for key in names], places
 
 
+def codes_by_word(
+    words: Words, encode: Callable[[list[str]], list[bytes]], kept: dict[int, bytes]
+) -> tuple[np.ndarray, np.ndarray]:
+    """All 32-bit codes of some texts, put together from their words' codes, and where each text's
+    begin (and the last one's end)."""
+    codes, places = by_distinct_word(words, encode, kept)
+    sizes = np.array([len(code) for code in codes], dtype=np.int64) // 4
+    starts = (np.cumsum(sizes) - sizes)[places]
+    sizes = sizes[places]
+    ends = np.append(0, np.cumsum(sizes))
+    flat = np.frombuffer(b"".join(codes), dtype="<u4")
+    return flat[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])], ends[words.bounds]
+
+
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Cut a text column into (first, last) row ranges of about ``limit`` bytes, no row split."""
     sizes = np.diff(text_offsets(texts))
@@ -186,6 +200,24 @@ def find_words(
     return Words(data, starts, np.flatnonzero(last), np.searchsorted(starts, offsets), lower)
 
 
+def cut_texts(texts: pa.Array, begins: Callable[[np.ndarray], np.ndarray]) -> Words:
+    """Cut each text into parts that leave nothing out.
+
+    ``begins`` gets the bytes of all texts and tells before which of them to cut.
+    """
+    texts = texts.fill_null("")
+    offsets = text_offsets(texts) if len(texts) else np.zeros(1, dtype=np.int64)
+    held = texts.buffers()[2]
+    data = np.frombuffer(held, dtype=np.uint8) if held else np.zeros(0, np.uint8)
+    data, offsets = data[offsets[0] : offsets[-1]], offsets - offsets[0]
+    first = np.append(begins(data), False)
+    first[offsets] = True
+    first[-1] = False
+    starts = np.flatnonzero(first)
+    ends = np.append(starts[1:], len(data))[: len(starts)]
+    return Words(data, starts, ends, np.searchsorted(starts, offsets), False)
+
+
 def grams(words: np.ndarray, size: int) -> np.ndarray:
     """Hashes of every ``size`` consecutive words, by the position of the first.
 
