@@ -134,13 +134,29 @@ def _possible(similarity: int) -> Column:
     return 100 * shared >= similarity * union
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """The pairs whose full sets are similar enough."""
+def _possible_beside_centre(similarity: int) -> Column:
+    """The same, given how many shingles each node shares with their band's centre (``common``).
+
+    What two nodes share is either in the centre too, or outside it and no single node's alone.
+    """
+    inside = F.expr("least(x.common, y.common)")
+    outside = F.expr("least(x.n - x.common - x.alone, y.n - y.common - y.alone)")
+    shared = inside + outside
+    bound = 100 * shared >= similarity * (F.expr("x.n + y.n") - shared)
+    return _possible(similarity) & F.coalesce(bound, F.lit(True))
+
+
+def _compared(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """The pairs ``a`` and ``b`` with the size of their sets' intersection, and whether that makes
+    them similar."""
     first = sets.select(F.col("node").alias("a"), F.col("shingles").alias("a_set"))
     second = sets.select(F.col("node").alias("b"), F.col("shingles").alias("b_set"))
     common = F.size(F.array_intersect("a_set", "b_set"))
-    union = F.size("a_set") + F.size("b_set") - common
-    return pairs.join(first, "a").join(second, "b").where(100 * common >= similarity * union).select("a", "b")
+    sizes = F.size("a_set") + F.size("b_set")
+    found = pairs.join(first, "a").join(second, "b")
+    found = found.select("a", "b", sizes.alias("sizes"), common.cast("long").alias("common"))
+    similar = 100 * F.col("common") >= similarity * (F.col("sizes") - F.col("common"))
+    return found.select("a", "b", "common", similar.alias("similar"))
 
 
 def near_duplicates(
@@ -179,20 +195,26 @@ def near_duplicates(
     around = members.select("band", F.struct("alone", "node", "n").alias("x")).join(centres, "band")
     pairs = around.where("x.node <> y.node").where(_possible(similarity))
     pairs = pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
-    links = stored(_confirmed(pairs, sets, similarity), "centre-links")
+    compared = stored(_compared(pairs, sets, similarity), "centre-pairs")
+    links = compared.where("similar").select("a", "b")
     groups = connected_components(links)
 
-    placed = members.join(groups, "node", "left")
-    placed = placed.withColumn("component", F.coalesce("component", "node"))
-    placed = placed.select("band", F.struct("alone", "node", "n", "component").alias("x"))
-    centres = placed.groupBy("band").agg(F.min("x").alias("y"))
-    outside = placed.join(centres, "band").where("x.component <> y.component").select("band", "x")
+    placed = members.join(centres, "band").join(groups, "node", "left")
+    beside = compared.select(F.col("a").alias("node"), F.col("b").alias("centre"), "common")
+    placed = placed.withColumn("centre", F.col("y.node")).join(beside, ["node", "centre"], "left")
+    component = F.coalesce("component", "node").alias("component")
+    common = F.when(F.expr("node = centre"), F.col("n")).otherwise(F.col("common")).alias("common")
+    placed = placed.select("band", "centre", F.struct("alone", "node", "n", component, common).alias("x"))
+    placed = stored(placed, "placed")
+    of_centre = placed.where("x.node = centre").select("band", F.col("x.component").alias("main"))
+    outside = placed.join(of_centre, "band").where("x.component <> main").select("band", "x")
     others = placed.select("band", F.col("x").alias("y"))
-    pairs = outside.join(others, "band").where("x.component <> y.component").where(_possible(similarity))
+    pairs = outside.join(others, "band").where("x.component <> y.component")
+    pairs = pairs.where(_possible_beside_centre(similarity))
     pairs = pairs.select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b"))
-    more = stored(_confirmed(pairs.distinct(), sets, similarity), "other-links")
+    more = stored(_compared(pairs.distinct(), sets, similarity), "other-pairs").where("similar")
     if not more.isEmpty():
-        groups = connected_components(links.union(more))
+        groups = connected_components(links.union(more.select("a", "b")))
 
     nodes = nodes.select("content", "node", "id").join(groups, "node", "left")
     nodes = nodes.select("content", "id", F.coalesce("component", "node").alias("component"))

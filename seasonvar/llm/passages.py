@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seasonvar.llm.words import BLANK_SEPARATED, Words, find_words, gram_starts, grams, slices
-from seasonvar.llm.work import row_key, stored
+from seasonvar.llm.work import row_key
 
 WINDOW = 35
 MOST_CELLS = 1 << 29
@@ -25,7 +25,7 @@ MOST_CELLS = 1 << 29
 billion words the fuller sketch lets more windows through to the exact pass; results stay the same."""
 
 _SLICE_CELLS = 1 << 22
-_SHARD_WINDOWS = 1 << 20
+_SHARD_WINDOWS = 1 << 21
 
 
 def _anchors(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -85,19 +85,21 @@ def _repeated_cells(texts: DataFrame, cells: int, window: int) -> np.ndarray:
     kind = "part int, cells binary"
     merged = texts.mapInArrow(sketch, kind).groupBy("part").applyInArrow(merge, kind)
     bits = np.zeros(max(2 * cells, _SLICE_CELLS) // 8, dtype=np.uint8)
-    for row in merged.toLocalIterator():
+    for row in merged.collect():
         start = row["part"] * _SLICE_CELLS // 8
         bits[start : start + _SLICE_CELLS // 8] = np.frombuffer(row["cells"], dtype=np.uint8)
     return bits
 
 
-_PLACES = "shard int, windows binary, rows binary, starts binary"
+_PLACES = (
+    "shard int, windows binary, rows binary, starts binary, known_rows binary, known_starts binary"
+)
 
 
 def _repeated_windows(keyed: DataFrame, window: int) -> DataFrame:
-    """Starts of the windows of each row that also stand elsewhere, in one or more lists."""
+    """Starts of the windows of each row that also stand elsewhere; rows without any are left out."""
     size = keyed.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    cells = min(MOST_CELLS, max(_SLICE_CELLS // 2, 1 << (size // 8).bit_length()))
+    cells = min(MOST_CELLS, max(_SLICE_CELLS // 2, 1 << (size // 16).bit_length()))
     shards = size // (8 * _SHARD_WINDOWS) + 1
     spark = keyed.sparkSession
     shared = spark.sparkContext.broadcast(_repeated_cells(keyed.select("text"), cells, window))
@@ -128,52 +130,59 @@ def _repeated_windows(keyed: DataFrame, window: int) -> DataFrame:
     def _by_shard(
         shard: np.ndarray, keys: np.ndarray, rows: np.ndarray, starts: np.ndarray
     ) -> Iterator[pa.RecordBatch]:
-        """A row for each shard. Windows already known to repeat need no answer from there: they
-        are settled as shard -1, and one of them goes along for the others, without a place."""
+        """A row for each shard. Windows already known to repeat need no answer from there: one of
+        them goes along for the others, without a place, and their places only travel through."""
         order = np.lexsort((keys[:, 1], keys[:, 0], shard))
         shard, keys, rows, starts = (x[order] for x in (shard, keys, rows, starts))
         again, first = _repeats(keys)
-        yield _packed(-1, keys[:0], rows[again], starts[again])
-        keep = ~again | first
-        starts = np.where(again, -1, starts).astype("<i4")
-        shard, keys, rows, starts = (x[keep] for x in (shard, keys, rows, starts))
         cuts = np.append(np.flatnonzero(np.diff(shard, prepend=-1)), len(shard))
         for a, b in zip(cuts, cuts[1:], strict=False):
-            yield _packed(int(shard[a]), keys[a:b], rows[a:b], starts[a:b])
+            known, sent = again[a:b], ~again[a:b] | first[a:b]
+            places = np.where(known, -1, starts[a:b]).astype("<i4")
+            own = rows[a:b]
+            data = keys[a:b][sent], own[sent], places[sent], own[known], starts[a:b][known]
+            yield _packed(int(shard[a]), _PLACE_NAMES, *data)
 
     def settle(parts: pa.Table) -> pa.Table:
-        keys, rows, starts = (
+        keys, rows, starts, known_rows, known_starts = (
             np.concatenate([np.frombuffer(x.as_py(), kind) for x in parts[name]])
-            for name, kind in (("windows", "<u8"), ("rows", "<i8"), ("starts", "<i4"))
+            for name, kind in zip(_PLACE_NAMES[1:], ("<u8", "<i8", "<i4", "<i8", "<i4"), strict=True)
         )
         keys = keys.reshape(-1, 2)
         order = np.lexsort((keys[:, 1], keys[:, 0]))
         again, _ = _repeats(keys[order])
         chosen = order[again]
         chosen = chosen[starts[chosen] >= 0]
-        return pa.Table.from_batches([_packed(0, keys[:0], rows[chosen], starts[chosen])])
+        rows, starts = np.append(known_rows, rows[chosen]), np.append(known_starts, starts[chosen])
+        bucket = rows % shards
+        order = np.argsort(bucket, kind="stable")
+        bucket, rows, starts = bucket[order], rows[order], starts[order]
+        cuts = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket))
+        return pa.Table.from_batches(
+            (
+                _packed(int(bucket[a]), ["bucket", "rows", "starts"], rows[a:b], starts[a:b])
+                for a, b in zip(cuts, cuts[1:], strict=False)
+            ),
+            schema=pa.schema([("bucket", pa.int32()), ("rows", pa.binary()), ("starts", pa.binary())]),
+        )
 
-    def by_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for data, places in zip(batch.column(0), batch.column(1), strict=True):
-                rows = np.frombuffer(data.as_py(), "<i8")
-                order = np.argsort(rows, kind="stable")
-                rows, starts = rows[order], np.frombuffer(places.as_py(), "<i4")[order]
-                cuts = np.flatnonzero(np.diff(rows, prepend=rows[:1] + 1))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(rows[cuts]),
-                        pa.ListArray.from_arrays(
-                            pa.array(np.append(cuts, len(rows)).astype(np.int32)), pa.array(starts)
-                        ),
-                    ],
-                    ["row", "starts"],
-                )
-
-    packed = stored(keyed.select("row", "text").mapInArrow(candidates, _PLACES), "windows")
-    settled = packed.where("shard >= 0").groupBy("shard").applyInArrow(settle, _PLACES)
-    known = packed.where("shard < 0").unionByName(settled)
-    return known.select("rows", "starts").mapInArrow(by_row, "row long, starts array<int>")
+    def by_row(parts: pa.Table) -> pa.Table:
+        rows, starts = (
+            np.concatenate([np.frombuffer(x.as_py(), kind) for x in parts[name]])
+            for name, kind in (("rows", "<i8"), ("starts", "<i4"))
+        )
+        order = np.argsort(rows, kind="stable")
+        rows, starts = rows[order], starts[order]
+        cuts = np.append(0, np.flatnonzero(np.diff(rows)) + 1)
+        lists = pa.array(np.append(cuts, len(rows)).astype(np.int32))
+        return pa.table([rows[cuts], pa.ListArray.from_arrays(lists, pa.array(starts))], ["row", "starts"])
+
+    packed = keyed.select("row", "text").mapInArrow(candidates, _PLACES)
+    settled = packed.groupBy("shard").applyInArrow(settle, "bucket int, rows binary, starts binary")
+    return settled.groupBy("bucket").applyInArrow(by_row, "row long, starts array<int>")
+
+
+_PLACE_NAMES = ["shard", "windows", "rows", "starts", "known_rows", "known_starts"]
 
 
 def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -183,11 +192,10 @@ def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ~(first & np.append(first[1:], True)), first
 
 
-def _packed(shard: int, keys: np.ndarray, rows: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
-    data = [pa.array([x.tobytes()]) for x in (keys, rows, starts)]
-    return pa.RecordBatch.from_arrays(
-        [pa.array([shard], pa.int32()), *data], ["shard", "windows", "rows", "starts"]
-    )
+def _packed(number: int, names: list[str], *columns: np.ndarray) -> pa.RecordBatch:
+    """One row: a number and the bytes of some arrays."""
+    data = [pa.array([column.tobytes()]) for column in columns]
+    return pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), *data], names)
 
 
 def _kept_words(text: Column, starts: Column, window: int) -> Column:
@@ -198,8 +206,8 @@ def _kept_words(text: Column, starts: Column, window: int) -> Column:
             for text, own in zip(texts, lists, strict=True):
                 words = (text.as_py() or "").encode().split()
                 gone = np.zeros(len(words) + 1, dtype=np.int64)
-                for part in own.values or ():
-                    found = part.values.to_numpy()
+                if own.is_valid:
+                    found = own.values.to_numpy()
                     np.add.at(gone, found, 1)
                     np.add.at(gone, found + window, -1)
                 left = np.cumsum(gone)[:-1] == 0
@@ -228,7 +236,6 @@ def without_repeated_passages(
     keyed = docs.select(
         F.col(id_col).alias("id"), row_key(id_col, text_col).alias("row"), F.col(text_col).alias("text")
     )
-    lists = _repeated_windows(keyed, window).groupBy("row")
-    found = keyed.join(lists.agg(F.collect_list("starts").alias("starts")), "row", "left")
+    found = keyed.join(_repeated_windows(keyed, window), "row", "left")
     result = _kept_words(F.col("text"), F.col("starts"), window)
     return found.select(F.col("id").alias(id_col), result.alias("result")).select(id_col, "result.*")

@@ -18,7 +18,7 @@ STRICT_TERMS = ("porn", "porno", "xxx", "hentai", "camgirls", "escorts", "sexcam
 SOFT_TERMS = (
     "adult", "sex", "nude", "erotic", "dating", "casino", "poker", "betting", "slots", "bonus",
     "pills", "viagra", "cialis", "replica", "torrent", "warez", "crack", "keygen",
-)
+)
 SOFT_TERMS_TO_BLOCK = 2
 """Distinct soft terms that together block an address."""
 
