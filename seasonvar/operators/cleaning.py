@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -50,7 +51,8 @@ def _resolve(df: DataFrame, columns: ReadingColumns | None) -> tuple[DataFrame,
         return df, columns
     if READINGS_TABLE.present_in(df.columns):
         return df, READINGS_TABLE
-    # Both export spellings are served by one projection: sanitize the names first.
+    if EXPORT_HEADER.present_in(df.columns):
+        return df, EXPORT_HEADER
     safe = sanitize_columns(df)
     if EXPORT_SAFE.present_in(safe.columns):
         return safe, EXPORT_SAFE
@@ -70,6 +72,7 @@ def clean_observations(
     readings: DataFrame,
     columns: ReadingColumns | None = None,
     measure: str = "int",
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Type the raw readings.
 
@@ -78,6 +81,7 @@ def clean_observations(
     temperature by the integer rule (or as a double with ``measure='double'``), and the date's
     calendar year and month. One row per input row; nothing is filtered. ``columns`` names the
     raw columns; by default the stored table names or either spelling of the export header.
+    ``keep`` names raw columns that are passed on unchanged, after the others.
     """
     df, cols = _resolve(readings, columns)
     date = to_calendar_date(cols.date)
@@ -88,9 +92,25 @@ def clean_observations(
         measure_expr(cols.measure, measure).alias("Temperature"),
         calendar_year(date).alias("year"),
         calendar_month(date).alias("month"),
+        *keep,
     )
 
 
+def latest_versions(
+    readings: DataFrame,
+    reading: Sequence[str] = ("station_id", "obs_time"),
+    order: str = "arrival_no",
+) -> DataFrame:
+    """Keep the last version of each reading, the one with the highest ``order``.
+
+    Deliveries repeat and correct readings. Versions of a reading share the ``reading`` columns as
+    exact text. A maximum per reading is combined before the shuffle, so repeats travel once.
+    """
+    rest = [name for name in readings.columns if name not in (*reading, order)]
+    latest = readings.groupBy(*reading).agg(F.max(F.struct(order, *rest)).alias("latest"))
+    return latest.select(*reading, "latest.*").select(*readings.columns)
+
+
 def clean_dimension(
     towns: DataFrame,
     code_column: str = "CODGEO",

@@ -45,12 +45,19 @@ def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
 
 
 def choose_strategy(dim: DataFrame, strategy: str, max_rows: int = MAX_BROADCAST_ROWS) -> str:
-    """Resolve ``auto`` to ``broadcast`` or ``sort_merge`` by the measured size of ``dim``."""
+    """Resolve ``auto`` to ``broadcast`` or ``sort_merge`` by the measured size of ``dim``.
+
+    A forced broadcast of a larger table is refused: it would have to fit into every task.
+    """
     if strategy not in STRATEGIES:
         raise ValueError(f"unknown join strategy {strategy!r}; expected one of {STRATEGIES}")
-    if strategy != "auto":
+    if strategy == "sort_merge":
         return strategy
-    return "broadcast" if fits_broadcast(dim, max_rows) else "sort_merge"
+    if fits_broadcast(dim, max_rows):
+        return "broadcast"
+    if strategy == "broadcast":
+        raise ValueError(f"the town table has more than {max_rows} rows; join it with sort_merge")
+    return "sort_merge"
 
 
 def reading_key(code_match: str = "int", code_column: str = "CodePostal") -> Column:

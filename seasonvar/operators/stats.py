@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 MONTHLY_COLUMNS = ("avg_temp", "min_temp", "max_temp")
@@ -86,3 +86,34 @@ def year_over_year_stddev(
         F.stddev_samp("min_temp").alias("std_min_temp"),
         F.stddev_samp("max_temp").alias("std_max_temp"),
     )
+
+
+def _known_months(monthly: DataFrame) -> DataFrame:
+    return monthly.dropna(subset=["year", "month", "avg_temp"])
+
+
+def temperature_trends(monthly: DataFrame, entity: Sequence[str] = DEFAULT_ENTITY) -> DataFrame:
+    """How fast the monthly mean changes over the years, per (entity, month).
+
+    ``trend`` is the slope of the least-squares line over calendar years, NULL with one year.
+    """
+    return _known_months(monthly).groupBy(*entity, "month").agg(
+        F.count("*").alias("years"),
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.avg("avg_temp").alias("mean_temp"),
+        F.regr_slope("avg_temp", "year").alias("trend"),
+    )
+
+
+def monthly_anomalies(monthly: DataFrame, entity: Sequence[str] = DEFAULT_ENTITY) -> DataFrame:
+    """How far each monthly mean lies from the mean of the same month in all other years.
+
+    ``usual_temp`` and ``anomaly`` are NULL without another year. A window holds one row a year.
+    """
+    months = Window.partitionBy(*entity, "month")
+    others = F.count("*").over(months) - 1
+    rest = F.sum("avg_temp").over(months) - F.col("avg_temp")
+    found = _known_months(monthly).withColumn("usual_temp", F.when(others > 0, rest / others))
+    anomaly = (F.col("avg_temp") - F.col("usual_temp")).alias("anomaly")
+    return found.select(*entity, "year", "month", "avg_temp", "usual_temp", anomaly)

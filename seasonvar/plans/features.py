@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from seasonvar.operators.cleaning import (
+    OBSERVATION_COLUMNS,
     ReadingColumns,
     clean_dimension,
     clean_observations,
@@ -43,10 +44,13 @@ POPULATION_THRESHOLD = 1000
 
 
 def named_readings(
-    readings_raw: DataFrame, columns: ReadingColumns | None = None, measure: str = "int"
+    readings_raw: DataFrame,
+    columns: ReadingColumns | None = None,
+    measure: str = "int",
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Typed readings that carry a town name."""
-    return filter_named(clean_observations(readings_raw, columns, measure))
+    """Typed readings that carry a town name, with the raw columns in ``keep``."""
+    return filter_named(clean_observations(readings_raw, columns, measure, keep))
 
 
 def large_town_monthly_stats(
@@ -94,13 +98,15 @@ def variability_features(
     with at least ``threshold`` residents.
 
     * ``entity``: grouping columns, the town name by default (towns sharing a name merge);
-      ``("CodePostal",)`` keeps towns apart by the code text written on the reading.
+      ``("CodePostal",)`` keeps towns apart by the code text written on the reading. Raw
+      columns work too: ``("station_id",)`` compares stations.
     * ``measure``: ``int`` truncates readings to whole numbers first; ``double`` keeps them.
     * ``code_match``: ``int`` joins codes as numbers (``'01001'`` is town 1001, ``'2A004'``
       matches nothing); ``text`` joins on the exact text, so alphanumeric codes match.
     * ``strategy``: ``auto``, ``broadcast`` or ``sort_merge`` for the town join.
     """
-    readings = named_readings(readings_raw, columns, measure)
+    keep = [name for name in entity if name not in OBSERVATION_COLUMNS]
+    readings = named_readings(readings_raw, columns, measure, keep)
     towns = clean_dimension(towns_raw, code_match=code_match)
     monthly = large_town_monthly_stats(
         readings, towns, threshold, entity, code_match, strategy, max_broadcast_rows

@@ -11,6 +11,7 @@ returned by the earlier run should be used (or collected) before the rerun.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,11 +26,13 @@ from seasonvar.plans import features as feature_plan
 from seasonvar.sources import files
 from seasonvar.streaming.monthly import features_from_partials, start_monthly_partials
 from seasonvar.sources.tables import (
+    DELIVERIES,
     READING_LINES,
     READINGS,
     TOWNS,
     output_path,
     read_data_table,
+    table_path,
 )
 
 
@@ -212,6 +215,34 @@ def variability_features_text_codes(spark: SparkSession, data_dir: str) -> DataF
     )
 
 
+def _latest_monthly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    latest = cleaning.latest_versions(read_data_table(spark, data_dir, DELIVERIES))
+    named = feature_plan.named_readings(latest)
+    return feature_plan.large_town_monthly_stats(named, _dimension(spark, data_dir))
+
+
+def variability_features_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The variability features with each delivered reading counted once, in its latest version."""
+    return stats.year_over_year_stddev(_latest_monthly_stats(spark, data_dir))
+
+
+def temperature_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each town warms or cools in each calendar month, over latest readings."""
+    return stats.temperature_trends(_latest_monthly_stats(spark, data_dir))
+
+
+def monthly_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unusually warm or cold each month was in each town, over latest readings."""
+    return stats.monthly_anomalies(_latest_monthly_stats(spark, data_dir))
+
+
+def station_variability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The variability features per station, so stations of one town can be compared."""
+    return feature_plan.variability_features(
+        _readings(spark, data_dir), _towns(spark, data_dir), entity=("station_id",)
+    )
+
+
 def persist_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The variability features cached at ``MEMORY_AND_DISK`` for repeated use."""
     return persist(variability_features(spark, data_dir), "MEMORY_AND_DISK")
@@ -260,11 +291,16 @@ def _clusters(spark: SparkSession, data_dir: str, job: str, on_invalid: str) ->
 
 
 def variability_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole job: features, k-means with k = 10, labelled rows written as Parquet.
+    """The whole job on both deliveries: features, k-means with k = 10, labelled rows as Parquet.
 
     Fails before writing anything when a feature row holds a NULL deviation.
     """
-    return _clusters(spark, data_dir, "variability_clusters", "error").rows
+    return cluster_plan.variability_clusters(
+        spark,
+        read_data_table(spark, data_dir, DELIVERIES),
+        _towns(spark, data_dir),
+        _result_dir(spark, "variability_clusters", data_dir),
+    ).rows
 
 
 def variability_clusters_skip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -306,18 +342,17 @@ def kmeans_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 def variability_features_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The variability features built by the streaming job from the readings files.
 
-    The stream processes every readings file present in the folder and stops; its monthly
-    partials are then combined into the features. Rerunning it on the same folder processes only
-    files it has not seen.
+    The stream processes every file of the readings table and stops; its monthly partials are
+    then combined into the features. Each call starts anew in a folder of its own, so a replaced
+    table is read again.
     """
-    root = _result_dir(spark, "variability_features_incremental", data_dir)
+    root = f"{_result_dir(spark, 'variability_features_incremental', data_dir)}/{uuid.uuid4().hex}"
     query = start_monthly_partials(
         spark,
-        data_dir,
+        f"{table_path(data_dir, READINGS)}*",
         _towns(spark, data_dir),
         f"{root}/partials",
         f"{root}/checkpoint",
-        file_glob=f"{READINGS}.parquet",
     )
     query.awaitTermination()
     return features_from_partials(spark, f"{root}/partials")

@@ -152,3 +152,32 @@ FROM (SELECT o.CodePostal,
       LEFT JOIN ({_DIMENSION}) d ON {int_rule('o.CodePostal')} = d.CodePostal
       WHERE o.Communes IS NOT NULL)
 GROUP BY outcome"""
+
+
+def _latest(query: str) -> str:
+    """The query over each delivered reading's latest version instead of the stored readings."""
+    return query.replace(
+        "FROM weather_obs",
+        "FROM (SELECT * FROM weather_deliveries QUALIFY row_number() OVER "
+        "(PARTITION BY station_id, obs_time ORDER BY arrival_no DESC) = 1)",
+    )
+
+
+VARIABILITY_FEATURES_DEDUPLICATED_SQL = _latest(VARIABILITY_FEATURES_SQL)
+
+_KNOWN_MONTHS = f"""
+  SELECT * FROM ({_latest(MONTHLY_STATS_SQL)})
+  WHERE year IS NOT NULL AND month IS NOT NULL AND avg_temp IS NOT NULL"""
+
+TEMPERATURE_TRENDS_SQL = f"""
+SELECT Communes, month, count(*) AS years, min(year) AS first_year, max(year) AS last_year,
+       avg(avg_temp) AS mean_temp, CASE WHEN count(*) > 1 THEN regr_slope(avg_temp, year) END AS trend
+FROM ({_KNOWN_MONTHS})
+GROUP BY Communes, month"""
+
+MONTHLY_ANOMALIES_SQL = f"""
+SELECT a.Communes, a.year, a.month, any_value(a.avg_temp) AS avg_temp, avg(b.avg_temp) AS usual_temp,
+       any_value(a.avg_temp) - avg(b.avg_temp) AS anomaly
+FROM ({_KNOWN_MONTHS}) a LEFT JOIN ({_KNOWN_MONTHS}) b
+  ON a.Communes = b.Communes AND a.month = b.month AND a.year <> b.year
+GROUP BY a.Communes, a.year, a.month"""

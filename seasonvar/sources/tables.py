@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Tables of a data folder.
 READINGS = "weather_obs"
+DELIVERIES = "weather_deliveries"
 READING_LINES = "weather_csv_lines"
 TOWNS = "town_population"
 

@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("weather_obs", "town_population", "weather_csv_lines")
+TABLES = ("weather_obs", "town_population", "weather_csv_lines", "weather_deliveries")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> pd.DataFrame:

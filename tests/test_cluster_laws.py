@@ -11,6 +11,8 @@ from conftest import data_dir
 from seasonvar.operators import NullFeatureError
 from seasonvar.plans import queries as q
 from seasonvar.plans import reference_sql as sql
+from seasonvar.plans.clusters import variability_clusters
+from seasonvar.sources.tables import read_data_table
 
 FOLDERS = [f for f in ("sf0.001", "odd", "sf0.01") if os.path.isdir(data_dir(f))]
 POINT = ["std_avg_temp", "std_min_temp", "std_max_temp"]
@@ -57,9 +59,22 @@ def test_centres_laws_and_same_grouping(spark, folder):
         assert np.all(np.abs(centre - mean) <= 1e-3 * np.maximum(np.abs(mean), 1e-9) + 1e-9)
 
 
-def test_clusters_fail_on_null_features(spark):
+def test_clusters_fail_on_null_features(spark, tmp_path):
+    readings, towns = (
+        read_data_table(spark, data_dir("sf0.001"), table) for table in ("weather_obs", "town_population")
+    )
     with pytest.raises(NullFeatureError):
-        q.variability_clusters(spark, data_dir("sf0.001"))
+        variability_clusters(spark, readings, towns, str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
+def test_clusters_of_complete_features(spark):
+    base = data_dir("sf0.001")
+    rows = q.variability_clusters(spark, base).toPandas()
+    deliveries = sql.VARIABILITY_FEATURES_SQL.replace("weather_obs", "weather_deliveries")
+    expected = duckdb_rows(base, deliveries)
+    assert same_rows(rows[["Communes", "month", *POINT]], expected) is None
+    _check_labels(rows)
 
 
 def test_predict_flags_every_row_nearest(spark):

@@ -35,6 +35,9 @@ CASES = [
     ("assemble_features", sql.COMPLETE_FEATURE_VECTORS_SQL),
     ("parquet_scan", sql.READINGS_TABLE_SQL),
     ("enrichment_coverage", sql.ENRICHMENT_COVERAGE_SQL),
+    ("variability_features_deduplicated", sql.VARIABILITY_FEATURES_DEDUPLICATED_SQL),
+    ("temperature_trends", sql.TEMPERATURE_TRENDS_SQL),
+    ("monthly_anomalies", sql.MONTHLY_ANOMALIES_SQL),
     ("variability_features_incremental", sql.VARIABILITY_FEATURES_SQL),
 ]
 
