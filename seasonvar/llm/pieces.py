@@ -26,7 +26,7 @@ SPACE = "▁"
 """The character that stands for a space inside pieces."""
 
 _NONE = np.int64(1) << 40
-_SLICE_BYTES = 6 << 20
+_DECODED_IDS = 1 << 19
 
 
 class PieceTable:
@@ -244,7 +244,7 @@ def piece_ids(text: Column | str, model: bytes) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table, kept = PieceTable(model), {}
         for texts in batches:
-            parts = [table.encode(texts[a:b], kept) for a, b in slices(texts, _SLICE_BYTES)]
+            parts = [table.encode(texts[a:b], kept) for a, b in slices(texts)]
             ids = np.concatenate([ids for ids, _ in parts] or [np.zeros(0, "<u4")])
             sizes = [np.diff(bounds) for _, bounds in parts]
             ends = np.cumsum(np.concatenate([[0], *sizes])).astype(np.int32)
@@ -262,6 +262,13 @@ def piece_text(ids: Column | str, model: bytes) -> Column:
         table = PieceTable(model)
         for lists in batches:
             bounds = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(lists), 0)))
-            yield pa.array(table.decode(lists.flatten().to_numpy(), bounds), pa.string())
+            ids, found, first = lists.flatten().to_numpy(), [], 0
+            while first < len(lists):
+                last = int(np.searchsorted(bounds, bounds[first] + _DECODED_IDS, side="right")) - 1
+                last = max(last, first + 1)
+                own = bounds[first : last + 1]
+                found += table.decode(ids[own[0] : own[-1]], own - own[0])
+                first = last
+            yield pa.array(found, pa.string())
 
     return decode(ids)
