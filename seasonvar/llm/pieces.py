@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import codecs
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -227,6 +228,12 @@ class PieceTable:
         ]
 
 
+@lru_cache(maxsize=1)
+def piece_table(model: bytes) -> PieceTable:
+    """The table of a model, built once in each worker."""
+    return PieceTable(model)
+
+
 def _each_bad_byte(error: UnicodeError) -> tuple[str, int]:
     return "�" * (error.end - error.start), error.end
 
@@ -242,7 +249,7 @@ def piece_ids(text: Column | str, model: bytes) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table, kept = PieceTable(model), {}
+        table, kept = piece_table(model), {}
         for texts in batches:
             parts = [table.encode(texts[a:b], kept) for a, b in slices(texts)]
             ids = np.concatenate([ids for ids, _ in parts] or [np.zeros(0, "<u4")])
@@ -259,7 +266,7 @@ def piece_text(ids: Column | str, model: bytes) -> Column:
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codecs.register_error("each_bad_byte", _each_bad_byte)
-        table = PieceTable(model)
+        table = piece_table(model)
         for lists in batches:
             bounds = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(lists), 0)))
             ids, found, first = lists.flatten().to_numpy(), [], 0

@@ -108,7 +108,7 @@ class Words:
         return [data[a:b].decode() for a, b in zip(self.starts[which].tolist(), ends, strict=True)]
 
 
-KEPT_WORDS = 500_000
+KEPT_WORDS = 200_000
 """Results by word that a task remembers. More distinct words only cost time, never memory."""
 
 
