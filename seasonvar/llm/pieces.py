@@ -30,8 +30,8 @@ _NONE = np.int64(1) << 40
 _DECODED_IDS = 1 << 19
 
 
-class PieceTable:
-    """The merge rules and pieces of a SentencePiece BPE model with byte fallback."""
+class PieceTexts:
+    """The text of each piece of a SentencePiece BPE model with byte fallback."""
 
     def __init__(self, model: bytes):
         library = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -49,14 +49,37 @@ class PieceTable:
             else:
                 ordinary[piece] = i
                 self.surfaces.append(piece.replace(SPACE, " ").encode())
-        if any(SPACE in piece.lstrip(SPACE) or "\n" in piece for piece in ordinary):
-            raise ValueError("the model has pieces that reach over a word separator")
-        self.byte_ids = byte_ids
+        self.byte_ids, self.ordinary = byte_ids, ordinary
+        self.scores = {i: library.get_score(i) for i in ordinary.values()}
         self.surface_bytes = np.frombuffer(b"".join(self.surfaces), dtype=np.uint8)
         self.surface_sizes = np.array([len(surface) for surface in self.surfaces])
         self.surface_starts = np.cumsum(self.surface_sizes) - self.surface_sizes
         self.spaced = np.zeros(size, dtype=np.int64)
         self.spaced[[i for piece, i in ordinary.items() if piece[0] == SPACE]] = 1
+
+    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
+        """The texts of some lists of ids, as the library decodes them."""
+        sizes = self.surface_sizes[ids]
+        ends = np.append(0, np.cumsum(sizes))
+        places = np.repeat(self.surface_starts[ids] - ends[:-1], sizes) + np.arange(ends[-1])
+        data = self.surface_bytes[places].tobytes()
+        filled = np.flatnonzero(np.diff(bounds))
+        starts = ends[bounds[:-1]]
+        starts[filled] += self.spaced[ids[bounds[filled]]]
+        return [
+            data[a:b].decode("utf-8", "each_bad_byte")
+            for a, b in zip(starts.tolist(), ends[bounds[1:]].tolist(), strict=True)
+        ]
+
+
+class PieceTable(PieceTexts):
+    """The merge rules of such a model, too."""
+
+    def __init__(self, model: bytes):
+        super().__init__(model)
+        ordinary, size = self.ordinary, len(self.surfaces)
+        if any(SPACE in piece.lstrip(SPACE) or "\n" in piece for piece in ordinary):
+            raise ValueError("the model has pieces that reach over a word separator")
         self.apart = np.zeros((256, 256), dtype=bool)
         self.apart[:128, :128] = WORD_THEN_MARK[0][:128, None] & WORD_THEN_MARK[1][:128]
         for a, b in {pair for piece in ordinary for pair in zip(piece, piece[1:], strict=False)}:
@@ -75,7 +98,7 @@ class PieceTable:
             if len(text) == 1:
                 self.of_char[ord(text)] = symbol
                 self.char_of[symbol] = ord(text)
-        scores = {i: library.get_score(i) for i in ordinary.values()}
+        scores = self.scores
         places = {score: n for n, score in enumerate(sorted(set(scores.values()), reverse=True))}
         pairs = [
             (symbols[piece[:cut]] * self.count + symbols[piece[cut:]], places[scores[i]], i)
@@ -213,20 +236,6 @@ class PieceTable:
 
         return codes_by_word(words, encode, kept)
 
-    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
-        """The texts of some lists of ids, as the library decodes them."""
-        sizes = self.surface_sizes[ids]
-        ends = np.append(0, np.cumsum(sizes))
-        places = np.repeat(self.surface_starts[ids] - ends[:-1], sizes) + np.arange(ends[-1])
-        data = self.surface_bytes[places].tobytes()
-        filled = np.flatnonzero(np.diff(bounds))
-        starts = ends[bounds[:-1]]
-        starts[filled] += self.spaced[ids[bounds[filled]]]
-        return [
-            data[a:b].decode("utf-8", "each_bad_byte")
-            for a, b in zip(starts.tolist(), ends[bounds[1:]].tolist(), strict=True)
-        ]
-
 
 @lru_cache(maxsize=1)
 def piece_table(model: bytes) -> PieceTable:
@@ -266,7 +275,7 @@ def piece_text(ids: Column | str, model: bytes) -> Column:
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codecs.register_error("each_bad_byte", _each_bad_byte)
-        table = piece_table(model)
+        table = PieceTexts(model)
         for lists in batches:
             bounds = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(lists), 0)))
             ids, found, first = lists.flatten().to_numpy(), [], 0
