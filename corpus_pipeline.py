@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from seasonvar.llm.contamination import benchmark_hits
 from seasonvar.llm.language import language_of, learn_languages
 from seasonvar.llm.near import near_duplicates
-from seasonvar.llm.pieces import piece_ids, piece_text, read_model
+from seasonvar.llm.pieces import pieces_and_text, read_model
 from seasonvar.llm.private import sanitise
 from seasonvar.llm.queries import tokenizer_path
 from seasonvar.llm.work import stored
@@ -45,9 +45,11 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -
 def as_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document, with whether they decode to exactly its text."""
     model = read_model(tokenizer_path("piece_bpe_32k.model"))
-    docs = docs.select("doc_id", "text", piece_ids("text", model).alias("ids"))
-    same = piece_text("ids", model) == F.coalesce("text", F.lit(""))
-    return docs.select("doc_id", "ids", F.size("ids").alias("n_tokens"), same.alias("decodes"))
+    docs = docs.select("doc_id", "text", pieces_and_text("text", model).alias("found"))
+    same = F.col("found.decoded") == F.coalesce("text", F.lit(""))
+    return docs.select(
+        "doc_id", "found.ids", F.size("found.ids").alias("n_tokens"), same.alias("decodes")
+    )
 
 
 STAGES = [

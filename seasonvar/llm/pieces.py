@@ -77,6 +77,7 @@ class PieceTable(PieceTexts):
 
     def __init__(self, model: bytes):
         super().__init__(model)
+        self.kept: dict[int, bytes] = {}
         ordinary, size = self.ordinary, len(self.surfaces)
         if any(SPACE in piece.lstrip(SPACE) or "\n" in piece for piece in ordinary):
             raise ValueError("the model has pieces that reach over a word separator")
@@ -225,7 +226,7 @@ class PieceTable(PieceTexts):
         begins[1:] |= self.apart[before, after]
         return begins
 
-    def encode(self, texts: pa.Array, kept: dict[int, bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, and where each text's begin (and the last one's end)."""
         texts = texts.fill_null("")
         led = pc.binary_join_element_wise(" ", texts, "")
@@ -234,7 +235,7 @@ class PieceTable(PieceTexts):
         def encode(parts: list[str]) -> list[bytes]:
             return self.encode_words([part.replace(" ", SPACE) for part in parts])
 
-        return codes_by_word(words, encode, kept)
+        return codes_by_word(words, encode, self.kept)
 
 
 @lru_cache(maxsize=1)
@@ -253,18 +254,30 @@ def read_model(path: str) -> bytes:
         return file.read()
 
 
+def _id_lists(ids: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids.view("<i4")))
+
+
+def _decoded(table: PieceTexts, ids: np.ndarray, bounds: np.ndarray) -> Iterator[pa.Array]:
+    """The text of each list of ids, some lists at a time."""
+    first = 0
+    while first < len(bounds) - 1:
+        last = int(np.searchsorted(bounds, bounds[first] + _DECODED_IDS, side="right")) - 1
+        last = max(last, first + 1)
+        own = bounds[first : last + 1]
+        yield pa.array(table.decode(ids[own[0] : own[-1]], own - own[0]), pa.string())
+        first = last
+
+
 def piece_ids(text: Column | str, model: bytes) -> Column:
     """The ids (``array<int>``) of each whole text; NULL and empty texts have none."""
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table, kept = piece_table(model), {}
+        table = piece_table(model)
         for texts in batches:
-            parts = [table.encode(texts[a:b], kept) for a, b in slices(texts)]
-            ids = np.concatenate([ids for ids, _ in parts] or [np.zeros(0, "<u4")])
-            sizes = [np.diff(bounds) for _, bounds in parts]
-            ends = np.cumsum(np.concatenate([[0], *sizes])).astype(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(ids.view("<i4")))
+            for a, b in slices(texts):
+                yield _id_lists(*table.encode(texts[a:b]))
 
     return encode(text)
 
@@ -278,13 +291,25 @@ def piece_text(ids: Column | str, model: bytes) -> Column:
         table = PieceTexts(model)
         for lists in batches:
             bounds = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(lists), 0)))
-            ids, found, first = lists.flatten().to_numpy(), [], 0
-            while first < len(lists):
-                last = int(np.searchsorted(bounds, bounds[first] + _DECODED_IDS, side="right")) - 1
-                last = max(last, first + 1)
-                own = bounds[first : last + 1]
-                found += table.decode(ids[own[0] : own[-1]], own - own[0])
-                first = last
-            yield pa.array(found, pa.string())
+            yield from _decoded(table, lists.flatten().to_numpy(), bounds)
 
     return decode(ids)
+
+
+def pieces_and_text(text: Column | str, model: bytes) -> Column:
+    """``ids`` as from `piece_ids` and ``decoded`` as from `piece_text` on them, in one struct.
+
+    One Python worker does both, so the ids are not sent out and in again between the two.
+    """
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codecs.register_error("each_bad_byte", _each_bad_byte)
+        table = piece_table(model)
+        for texts in batches:
+            for a, b in slices(texts):
+                ids, bounds = table.encode(texts[a:b])
+                decoded = pa.concat_arrays(_decoded(table, ids, bounds))
+                yield pa.StructArray.from_arrays([_id_lists(ids, bounds), decoded], ["ids", "decoded"])
+
+    return encode_and_decode(text)

@@ -18,7 +18,7 @@ from seasonvar.llm.language import language_of, learn_languages
 from seasonvar.llm.near import near_duplicates
 from seasonvar.llm.packed import read_token_files, write_token_files
 from seasonvar.llm.passages import without_repeated_passages
-from seasonvar.llm.pieces import piece_ids, piece_text, read_model
+from seasonvar.llm.pieces import pieces_and_text, read_model
 from seasonvar.llm.private import KINDS, private_spans
 from seasonvar.llm.urls import Rule, judge_url
 from seasonvar.llm.vectors import top_products, whole_components
@@ -131,10 +131,11 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of pieces, and digests of their ids and of the decoded text."""
     model = read_model(tokenizer_path("piece_bpe_32k.model"))
     docs = read_data_table(spark, data_dir, "documents")
-    docs = docs.select("doc_id", piece_ids("text", model).alias("ids"))
-    return docs.select(
+    docs = docs.select("doc_id", pieces_and_text("text", model).alias("found"))
+    return docs.select("doc_id", "found.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        _hex(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),
-        _hex(piece_text("ids", model)).alias("decoded_sha256"),
+        # The JSON text of a list of numbers is written without a string for each of them.
+        _hex(F.btrim(F.to_json("ids"), F.lit("[]"))).alias("ids_sha256"),
+        _hex(F.col("decoded")).alias("decoded_sha256"),
     )

@@ -46,10 +46,12 @@ def test_pieces_equal_the_library_and_decode_to_the_text(docs, texts):
     model = pieces.read_model(str(_tokenizer("piece_bpe_32k.model")))
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
     found = docs.withColumn("ids", pieces.piece_ids("text", model))
-    for row in found.withColumn("back", pieces.piece_text("ids", model)).collect():
+    found = found.withColumn("back", pieces.piece_text("ids", model))
+    for row in found.withColumn("both", pieces.pieces_and_text("text", model)).collect():
         expected = library.encode(texts[row["doc_id"]] or "")
         assert row["ids"] == expected
         assert row["back"] == library.decode(expected)
+        assert tuple(row["both"]) == (row["ids"], row["back"])
 
 
 def test_token_files_hold_every_document_in_order(spark, docs, texts, tmp_path):
