@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -95,6 +96,12 @@ class WordEncoder:
         return codes_by_word(words, self.encode_words, self.kept)
 
 
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_json: str) -> WordEncoder:
+    """The encoder of a tokenizer, with the words it knows, shared by the tasks of a worker."""
+    return WordEncoder(tokenizer_json)
+
+
 def write_token_files(
     docs: DataFrame,
     path: str,
@@ -115,7 +122,7 @@ def write_token_files(
     bits = bits_for(Tokenizer.from_str(tokenizer_json).get_vocab_size())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_json)
+        encoder = word_encoder(tokenizer_json)
         part, block, first = TaskContext.get().partitionId(), 0, 0
         for batch in batches:
             for a, b in slices(batch.column(1), _SLICE_BYTES):
