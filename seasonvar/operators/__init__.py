@@ -20,9 +20,8 @@ from seasonvar.operators.clustering import (
     complete_rows,
     fit_kmeans,
     fit_layout,
+    fitted_centres,
     require_clusterable,
-    require_complete,
-    require_rows,
 )
 from seasonvar.operators.enrich import (
     MAX_BROADCAST_ROWS,
@@ -72,6 +71,7 @@ __all__ = [
     "filter_named",
     "fit_kmeans",
     "fit_layout",
+    "fitted_centres",
     "fits_broadcast",
     "large_town_rows",
     "left_join_enrich",
@@ -79,8 +79,6 @@ __all__ = [
     "monthly_stats",
     "persist",
     "require_clusterable",
-    "require_complete",
-    "require_rows",
     "salted_merge_join",
     "year_over_year_stddev",
 ]

@@ -24,9 +24,10 @@ from seasonvar.operators.stats import FEATURE_COLUMNS
 
 ON_INVALID = ("error", "skip")
 VECTOR_COLUMN = "features"
-# The feature table holds one row per town and calendar month, so it stays small however many
-# readings there are; a few partitions keep the per-iteration job overhead of k-means low.
-FIT_PARTITIONS = 4
+# The feature table holds one row per town and calendar month, so it is small next to the readings;
+# few partitions keep the per-iteration job overhead of k-means low. More rows get more partitions.
+MIN_FIT_PARTITIONS = 4
+FIT_PARTITION_ROWS = 250_000
 
 
 class NullFeatureError(ValueError):
@@ -49,22 +50,13 @@ def complete_rows(df: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS) -> Da
     return df.where(~any_null(columns))
 
 
-def require_complete(df: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS) -> None:
-    """Fail with :class:`NullFeatureError` if any row holds a NULL among ``columns``."""
-    if df.where(any_null(columns)).limit(1).count() > 0:
-        raise _null_error(columns)
-
-
-def require_rows(df: DataFrame) -> None:
-    """Fail with :class:`NoFeatureRowsError` on an empty table."""
-    if df.limit(1).count() == 0:
-        raise NoFeatureRowsError("no feature row to cluster")
-
-
 def require_clusterable(
     df: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS, allow_null: bool = False
-) -> None:
-    """Both checks in one pass: rows exist and, unless ``allow_null``, none holds a NULL."""
+) -> int:
+    """Check in one pass that rows exist and, unless ``allow_null``, none holds a NULL.
+
+    Returns the number of rows.
+    """
     seen = df.agg(
         F.count(F.lit(1)).alias("rows"),
         F.max(any_null(columns).cast("int")).alias("has_null"),
@@ -73,6 +65,7 @@ def require_clusterable(
         raise _null_error(columns)
     if seen["rows"] == 0:
         raise NoFeatureRowsError("no feature row to cluster")
+    return seen["rows"]
 
 
 def _null_error(columns: Sequence[str]) -> NullFeatureError:
@@ -102,7 +95,12 @@ def vector_columns(vector: str | Column, names: Sequence[str]) -> list[Column]:
     return [arr[i].alias(n) for i, n in enumerate(names)]
 
 
-def fit_layout(df: DataFrame, keys: Sequence[str], partitions: int = FIT_PARTITIONS) -> DataFrame:
+def fit_partitions(rows: int) -> int:
+    """How many partitions a fit on so many feature rows takes."""
+    return max(MIN_FIT_PARTITIONS, -(-rows // FIT_PARTITION_ROWS))
+
+
+def fit_layout(df: DataFrame, keys: Sequence[str], partitions: int = MIN_FIT_PARTITIONS) -> DataFrame:
     """Hash-partition ``df`` by ``keys`` and sort each partition, so a fit is repeatable."""
     return df.repartition(partitions, *keys).sortWithinPartitions(*keys)
 
@@ -137,6 +135,14 @@ class FittedClusters:
         """A fit stored by :meth:`save`, labelling rows exactly as it did before."""
         return cls.from_model(PipelineModel.load(path))
 
+    def sizes(self) -> list[int]:
+        """Rows of the fit per label. A loaded fit no longer knows them."""
+        sizes = [0] * len(self.centres)
+        counts = self.model.stages[-1].summary.clusterSizes
+        for old, new in enumerate(self.relabel):
+            sizes[new] = counts[old]
+        return sizes
+
     def label(self, prediction: Column) -> Column:
         mapping = F.array(*[F.lit(i) for i in self.relabel])
         return F.element_at(mapping, prediction + 1).cast("int")
@@ -205,6 +211,14 @@ CENTRE_SCHEMA = StructType(
 )
 
 
+def fitted_centres(spark: SparkSession, fitted: FittedClusters) -> DataFrame:
+    """The rows of :func:`cluster_centres` for the rows of the fit itself, of which the fit knows
+    the number in each cluster."""
+    schema = StructType([*CENTRE_SCHEMA, StructField("size", LongType(), False)])
+    labelled = enumerate(zip(fitted.centres, fitted.sizes(), strict=True))
+    return spark.createDataFrame([(i, *c, size) for i, (c, size) in labelled if size], schema)
+
+
 def cluster_centres(spark: SparkSession, fitted: FittedClusters, labelled: DataFrame) -> DataFrame:
     """One row per non-empty cluster: its label, centre and the number of rows it holds."""
     centres = spark.createDataFrame(

@@ -1,9 +1,9 @@
 """Attach town populations to readings.
 
 The readings are the large side and the town table the small one. The town table is broadcast
-only after its size is checked: its row count must stay within ``max_broadcast_rows``. Beyond it the join is a shuffled sort-merge join in
-which readings without a usable code bypass the shuffle and hot codes are salted over many
-partitions.
+only after its size is checked: its row count must stay within ``max_broadcast_rows``. Beyond it
+the join is a shuffled sort-merge join in which hot codes, and readings without a usable code, are
+salted over many partitions.
 
 The aggregate jobs take another route when the town table is too large to broadcast (see
 :func:`seasonvar.plans.features.large_town_monthly_stats`): readings are first reduced to
@@ -16,17 +16,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seasonvar.functions.casts import to_int_truncated
+from seasonvar.functions.casts import is_plain_decimal, to_int_truncated
 
 STRATEGIES = ("auto", "broadcast", "sort_merge")
 # Largest town table, in rows, that is broadcast to every task. Each broadcast row holds a code
 # and a population, a few tens of bytes.
 MAX_BROADCAST_ROWS = 2_000_000
-# In the shuffled join, a code with at least this many readings is hot: its readings are spread
-# over SALTS join partitions instead of one, and its town rows are copied to each of them.
+# In the shuffled join, a code with more readings than this is hot: it is split into parts of about
+# this many readings, and its town rows are copied to each part.
 HOT_KEY_ROWS = 1_000_000
-SALTS = 256
-# Most hot codes handled by salting; the hot-code set is broadcast, so it must stay bounded.
+# Most hot codes that are split, the largest ones; they are broadcast, so they must stay bounded.
 MAX_HOT_KEYS = 100_000
 
 _KEY = "_town_key"
@@ -82,6 +81,7 @@ def left_join_enrich(
     code_match: str = "int",
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
     hot_rows: int = HOT_KEY_ROWS,
+    max_hot_keys: int = MAX_HOT_KEYS,
 ) -> DataFrame:
     """Left outer join of cleaned readings to the cleaned town table.
 
@@ -91,47 +91,43 @@ def left_join_enrich(
     reading's text), ``Date, Communes, Temperature, year, month, Population``.
 
     ``strategy`` is ``broadcast``, ``sort_merge`` or ``auto`` (broadcast when the town table
-    has at most ``max_broadcast_rows`` rows). The sort-merge join spreads codes with at least
-    ``hot_rows`` readings over many partitions (see :func:`salted_merge_join`).
+    has at most ``max_broadcast_rows`` rows). The sort-merge join splits codes with more than
+    ``hot_rows`` readings (see :func:`salted_merge_join`).
     """
     dim = _keyed_dimension(towns)
     how = choose_strategy(dim, strategy, max_broadcast_rows)
     facts = readings.withColumn(_KEY, reading_key(code_match))
-    return _left_join(facts, dim, how, hot_rows).select(*_JOINED_COLUMNS)
+    return _left_join(facts, dim, how, hot_rows, max_hot_keys).select(*_JOINED_COLUMNS)
 
 
-def _left_join(facts: DataFrame, dim: DataFrame, how: str, hot_rows: int) -> DataFrame:
+def _left_join(
+    facts: DataFrame,
+    dim: DataFrame,
+    how: str,
+    hot_rows: int = HOT_KEY_ROWS,
+    max_hot_keys: int = MAX_HOT_KEYS,
+) -> DataFrame:
     if how == "broadcast":
         return facts.join(F.broadcast(dim), _KEY, "left")
-    # A reading without a key can match nothing; keep it out of the shuffle so that a mass of
-    # NULL codes never lands in one task.
-    keyed = salted_merge_join(facts.where(F.col(_KEY).isNotNull()), dim, "left", hot_rows)
-    unkeyed = facts.where(F.col(_KEY).isNull())
-    for field in dim.schema.fields:
-        if field.name != _KEY:
-            unkeyed = unkeyed.withColumn(field.name, F.lit(None).cast(field.dataType))
-    return keyed.unionByName(unkeyed)
-
-
-def hot_keys(facts: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame | None:
-    """The join keys held by at least ``hot_rows`` facts, or None when there are too many.
-
-    With more than ``MAX_HOT_KEYS`` hot keys the join falls back to a plain sort-merge join,
-    where adaptive execution still splits oversized partitions.
-
-    The count reads only the key's source columns and combines map-side, so it costs a
-    fraction of the join. At most ``facts / hot_rows`` keys can qualify; the set is used only
-    if it also holds at most ``MAX_HOT_KEYS`` keys, a proven bound for its broadcast. The set is
-    checkpointed to the session's checkpoint folder, so the count runs once and the join reads
-    the stored keys.
-    """
-    counts = facts.groupBy(_KEY).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = counts.where(F.col("_rows") >= F.lit(hot_rows)).select(_KEY).checkpoint(eager=True)
-    return hot if fits_broadcast(hot, MAX_HOT_KEYS) else None
+    return salted_merge_join(facts, dim, "left", hot_rows, max_hot_keys)
 
 
-def _has_rows(df: DataFrame) -> bool:
-    return df.limit(1).count() > 0
+def hot_keys(
+    facts: DataFrame, hot_rows: int = HOT_KEY_ROWS, max_keys: int = MAX_HOT_KEYS
+) -> DataFrame:
+    """The join keys held by more than ``hot_rows`` facts, and into how many parts to split each.
+
+    Returns at most ``max_keys`` keys. If more are hot, those stay out that hold less than an even
+    share, one in ``max_keys``, of all hot facts: no more than ``max_keys`` keys can hold that much.
+
+    The count reads only the key's source columns and combines map-side, so it costs a fraction of
+    the join. It is checkpointed to the session's checkpoint folder, so it runs once.
+    """
+    counts = facts.where(F.col(_KEY).isNotNull()).groupBy(_KEY).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = counts.where(F.col("_rows") > F.lit(hot_rows)).checkpoint(eager=True)
+    held = hot.agg(F.sum("_rows")).first()[0] or 0
+    largest = hot.where(F.col("_rows") * F.lit(max_keys) >= F.lit(held))
+    return largest.select(_KEY, F.ceil(F.col("_rows") / F.lit(hot_rows)).alias("_parts"))
 
 
 def salted_merge_join(
@@ -139,31 +135,26 @@ def salted_merge_join(
     dim: DataFrame,
     how: str,
     hot_rows: int = HOT_KEY_ROWS,
-    salts: int = SALTS,
+    max_hot_keys: int = MAX_HOT_KEYS,
 ) -> DataFrame:
-    """Shuffled sort-merge join on the key that splits hot keys over ``salts`` partitions.
+    """Shuffled sort-merge join on key and salt, which splits each hot key by its size.
+
+    A fact of a hot key gets the salt of one of the key's parts, and each dimension row of that
+    key is copied once per part, so every fact still meets every dimension row of its key exactly
+    once. Facts without a key match nothing and are spread evenly. Other keys have salt 0.
 
-    Each fact of a hot key gets a salt from a hash of its own values (so a recomputed task
-    gives the same salt), and each dimension row of a hot key is copied once per salt, so
-    every fact still meets every dimension row of its key exactly once. Other keys keep salt 0.
-    ``facts`` must have no NULL key.
+    The salt is a hash of the fact's values and of its input partition: a recomputed task gives the
+    same salts, and equal facts from different partitions are spread too.
     """
-    hot = hot_keys(facts, hot_rows)
-    if hot is None or not _has_rows(hot):
-        return facts.join(dim.hint("merge"), _KEY, how)
-    flagged = F.broadcast(hot.withColumn("_hot", F.lit(True)))
-    fact_salt = F.when(
-        F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(salts))
-    ).otherwise(F.lit(0))
-    salted_facts = facts.join(flagged, _KEY, "left").withColumn(_SALT, fact_salt).drop("_hot")
-    dim_salts = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(
-        F.array(F.lit(0))
-    )
-    salted_dim = (
-        dim.join(flagged, _KEY, "left")
-        .withColumn(_SALT, F.explode(dim_salts))
-        .drop("_hot")
+    # At most max_hot_keys rows: a proven bound for the broadcast.
+    parts = F.broadcast(hot_keys(facts, hot_rows, max_hot_keys))
+    spread = F.xxhash64(*[F.col(c) for c in facts.columns], F.spark_partition_id())
+    salt = F.when(F.col(_KEY).isNull(), spread).otherwise(
+        F.coalesce(F.pmod(spread, F.col("_parts")), F.lit(0))
     )
+    salted_facts = facts.join(parts, _KEY, "left").withColumn(_SALT, salt).drop("_parts")
+    copies = F.sequence(F.lit(0).cast("long"), F.coalesce(F.col("_parts"), F.lit(1)) - 1)
+    salted_dim = dim.join(parts, _KEY, "left").withColumn(_SALT, F.explode(copies)).drop("_parts")
     return salted_facts.join(salted_dim.hint("merge"), [_KEY, _SALT], how).drop(_SALT)
 
 
@@ -231,7 +222,7 @@ def join_outcome(threshold: int = 1000, code_match: str = "int") -> Column:
     population = F.col("Population")
     outcome = F.when(code.isNull(), F.lit(OUTCOMES[0]))
     if code_match == "int":
-        outcome = outcome.when(to_int_truncated(code).isNull(), F.lit(OUTCOMES[1]))
+        outcome = outcome.when(~is_plain_decimal(code), F.lit(OUTCOMES[1]))
     return (
         outcome.when(population.isNull() & ~F.col("_matched"), F.lit(OUTCOMES[2]))
         .when(population.isNull(), F.lit(OUTCOMES[3]))
@@ -258,7 +249,7 @@ def enrichment_coverage(
     dim = _keyed_dimension(towns).withColumn("_matched", F.lit(True))
     how = choose_strategy(dim, strategy)
     facts = readings.withColumn(_KEY, reading_key(code_match))
-    joined = _left_join(facts, dim, how, HOT_KEY_ROWS).withColumn(
+    joined = _left_join(facts, dim, how).withColumn(
         "_matched", F.coalesce(F.col("_matched"), F.lit(False))
     )
     return joined.groupBy(join_outcome(threshold, code_match).alias("outcome")).agg(

@@ -2,25 +2,27 @@
 
 The feature table is small next to the readings (one row per town and calendar month), but it
 is read several times: once for the NULL check, once per k-means pass and once for the write.
-It is therefore laid out for a repeatable fit, cached, and released only after the result is
+It is therefore cached, laid out for a repeatable fit, and released only after the result is
 written, because prediction is lazy and would otherwise rebuild everything during the write.
 The function returns the written result read back, so the caller holds no cached lineage.
+:func:`fitted_clusters` fits without writing anything.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from seasonvar.operators.clustering import (
-    FIT_PARTITIONS,
     ON_INVALID,
     FittedClusters,
     complete_rows,
     fit_kmeans,
     fit_layout,
+    fit_partitions,
     require_clusterable,
 )
 from seasonvar.operators.persist import persist
@@ -46,6 +48,32 @@ def _check_on_invalid(on_invalid: str) -> None:
         raise ValueError(f"unknown on_invalid {on_invalid!r}; expected one of {ON_INVALID}")
 
 
+@contextmanager
+def fitted_clusters(
+    features: DataFrame,
+    *,
+    keys: Sequence[str] = CLUSTER_KEYS,
+    on_invalid: str = "error",
+    persistence: str | None = DEFAULT_PERSISTENCE,
+    **kmeans_options,
+) -> Iterator[tuple[DataFrame, FittedClusters]]:
+    """The feature rows that can be labelled and the clusters fitted to them.
+
+    The rows stay cached until the ``with`` block ends. ``kmeans_options`` go to
+    :func:`seasonvar.operators.clustering.fit_kmeans`.
+    """
+    _check_on_invalid(on_invalid)
+    skip = on_invalid == "skip"
+    cached = persist(complete_rows(features) if skip else features, persistence)
+    try:
+        rows = require_clusterable(cached, allow_null=skip)
+        laid = fit_layout(cached, keys, fit_partitions(rows))
+        yield cached, fit_kmeans(laid, on_invalid=on_invalid, **kmeans_options)
+    finally:
+        if persistence:
+            cached.unpersist()
+
+
 def cluster_features(
     spark: SparkSession,
     features: DataFrame,
@@ -59,7 +87,6 @@ def cluster_features(
     max_iter: int = 100,
     init_steps: int = 10,
     seed: int = 1,
-    partitions: int = FIT_PARTITIONS,
 ) -> ClusteringResult:
     """Label each feature row with its k-means cluster and write the rows to ``output``.
 
@@ -68,26 +95,19 @@ def cluster_features(
     ``*keys, std_avg_temp, std_min_temp, std_max_temp, prediction``, replaces whatever
     ``output`` held, as uncompressed Parquet or ``,``-separated text with a header.
     """
-    _check_on_invalid(on_invalid)
-    source = complete_rows(features) if on_invalid == "skip" else features
-    laid = fit_layout(source, keys, partitions)
-    cached = persist(laid, persistence)
-    try:
-        require_clusterable(cached, allow_null=on_invalid == "skip")
-        fitted = fit_kmeans(
-            cached,
-            k=k,
-            max_iter=max_iter,
-            init_steps=init_steps,
-            seed=seed,
-            on_invalid=on_invalid,
-        )
-        labelled = fitted.transform(cached, keep=[*keys, *FEATURE_COLUMNS])
+    with fitted_clusters(
+        features,
+        keys=keys,
+        on_invalid=on_invalid,
+        persistence=persistence,
+        k=k,
+        max_iter=max_iter,
+        init_steps=init_steps,
+        seed=seed,
+    ) as (rows, fitted):
+        labelled = fitted.transform(rows, keep=[*keys, *FEATURE_COLUMNS])
         schema = labelled.schema
         write_table(labelled, output, fmt)
-    finally:
-        if persistence:
-            cached.unpersist()
     return ClusteringResult(read_written(spark, output, schema, fmt), fitted, output)
 
 

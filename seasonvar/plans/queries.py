@@ -280,16 +280,6 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _clusters(spark: SparkSession, data_dir: str, job: str, on_invalid: str) -> cluster_plan.ClusteringResult:
-    return cluster_plan.variability_clusters(
-        spark,
-        _readings(spark, data_dir),
-        _towns(spark, data_dir),
-        _result_dir(spark, job, data_dir),
-        on_invalid=on_invalid,
-    )
-
-
 def variability_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job on both deliveries: features, k-means with k = 10, labelled rows as Parquet.
 
@@ -305,35 +295,33 @@ def variability_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def variability_clusters_skip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job, leaving out feature rows with a NULL deviation."""
-    return _clusters(spark, data_dir, "variability_clusters_skip", "skip").rows
+    return cluster_plan.variability_clusters(
+        spark,
+        _readings(spark, data_dir),
+        _towns(spark, data_dir),
+        _result_dir(spark, "variability_clusters_skip", data_dir),
+        on_invalid="skip",
+    ).rows
 
 
 def variability_cluster_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted centres of the complete feature rows, with the number of rows in each."""
-    result = _clusters(spark, data_dir, "variability_cluster_centres", "skip")
-    return clustering.cluster_centres(spark, result.fitted, result.rows)
+    features = variability_features(spark, data_dir)
+    with cluster_plan.fitted_clusters(features, on_invalid="skip") as (_, fitted):
+        return clustering.fitted_centres(spark, fitted)
 
 
 def kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The k-means fit on the complete feature rows, as its centres and their sizes.
-
-    The same rows as :func:`variability_cluster_centres`, from a result folder of its own.
-    """
-    result = _clusters(spark, data_dir, "kmeans_fit", "skip")
-    return clustering.cluster_centres(spark, result.fitted, result.rows)
+    """The k-means fit on the complete feature rows, as its centres and their sizes."""
+    return variability_cluster_centres(spark, data_dir)
 
 
 def kmeans_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled complete feature rows, each flagged with whether its label is a nearest centre."""
-    result = _clusters(spark, data_dir, "kmeans_predict", "skip")
-    rows = result.rows
-    return rows.select(
-        "Communes",
-        "month",
-        *FEATURE_COLUMNS,
-        "prediction",
-        result.fitted.is_nearest(F.col("prediction")).alias("is_nearest"),
-    )
+    features = clustering.complete_rows(variability_features(spark, data_dir))
+    with cluster_plan.fitted_clusters(features) as (_, fitted):
+        labelled = fitted.transform(features, keep=["Communes", "month", *FEATURE_COLUMNS])
+    return labelled.withColumn("is_nearest", fitted.is_nearest(F.col("prediction")))
 
 
 # Incremental ---------------------------------------------------------------------------------

@@ -143,7 +143,7 @@ ENRICHMENT_COVERAGE_SQL = f"""
 SELECT outcome, count(*) AS rows, count(DISTINCT CodePostal) AS codes
 FROM (SELECT o.CodePostal,
              CASE WHEN o.CodePostal IS NULL THEN 'missing_code'
-                  WHEN {int_rule('o.CodePostal')} IS NULL THEN 'non_numeric_code'
+                  WHEN {double_rule('o.CodePostal')} IS NULL THEN 'non_numeric_code'
                   WHEN d.CodePostal IS NULL THEN 'unmatched_code'
                   WHEN d.Population IS NULL THEN 'unknown_population'
                   WHEN d.Population < 1000 THEN 'small_town'

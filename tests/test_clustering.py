@@ -10,8 +10,11 @@ from seasonvar.operators import (
     cluster_centres,
     fit_kmeans,
     fit_layout,
+    fitted_centres,
 )
+from seasonvar.operators.clustering import FIT_PARTITION_ROWS, fit_partitions
 from seasonvar.plans import cluster_features
+from seasonvar.plans.clusters import fitted_clusters
 
 KEYS = ("Communes", "month")
 
@@ -133,3 +136,17 @@ def test_ansi_mode_does_not_change_the_result(spark, tmp_out):
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
     assert legacy == base
+
+
+def test_centres_of_the_fit_need_no_labelled_rows(spark):
+    df = planted(spark).drop("truth")
+    with fitted_clusters(df) as (rows, fitted):
+        known = fitted_centres(spark, fitted)
+        counted = cluster_centres(spark, fitted, fitted.transform(rows, KEYS))
+        assert sorted(map(tuple, known.collect())) == sorted(map(tuple, counted.collect()))
+    assert known.schema.names == counted.schema.names
+
+
+def test_partitions_of_a_fit_grow_with_its_rows():
+    assert fit_partitions(1) == fit_partitions(4 * FIT_PARTITION_ROWS) == 4
+    assert fit_partitions(100 * FIT_PARTITION_ROWS + 1) == 101

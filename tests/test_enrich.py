@@ -2,6 +2,7 @@
 
 import pytest
 from plan_text import plan_text
+from pyspark.sql import functions as F
 
 from seasonvar.operators import (
     clean_dimension,
@@ -11,7 +12,7 @@ from seasonvar.operators import (
     large_town_rows,
     left_join_enrich,
 )
-from seasonvar.operators.enrich import enrichment_coverage
+from seasonvar.operators.enrich import enrichment_coverage, hot_keys
 from seasonvar.operators.persist import STORAGE_LEVELS, persist
 
 READING_SCHEMA = "obs_time string, town_name string, town_code string, temperature string"
@@ -96,6 +97,7 @@ def test_persist_levels(spark):
     for level in STORAGE_LEVELS:
         cached = persist(spark.range(3), level)
         assert cached.count() == 3
+        assert cached.storageLevel == STORAGE_LEVELS[level]
         cached.unpersist()
     with pytest.raises(ValueError):
         persist(df, "OFF_HEAP_SOMETIMES")
@@ -122,6 +124,31 @@ def test_salted_merge_join_equals_broadcast(spark, sides, join):
     assert "SortMergeJoin" in plan_text(salted) and "_salt" in plan_text(salted)
 
 
+# Invented code texts of readings: one huge code, many equally hot ones, many readings without one.
+SKEWED_CODES = {
+    "one huge code": ["1001"] * 300 + ["1002", None],
+    "more hot codes than are split": [code for code in ("1001", "1002", "1003", "7") for _ in range(40)] + ["1001"] * 50,
+    "many readings without a code": [None] * 300 + ["1001", "2A004"],
+}
+
+
+@pytest.mark.parametrize("case", SKEWED_CODES)
+def test_skewed_codes_are_split_and_lose_nothing(spark, sides, case):
+    rows = [("2020-01-01T00:00:00+01:00", "T", code, "270") for code in SKEWED_CODES[case]]
+    readings = clean_observations(spark.createDataFrame(rows, READING_SCHEMA).repartition(4))
+    salted = left_join_enrich(readings, sides[1], "sort_merge", hot_rows=10, max_hot_keys=2)
+    plain = left_join_enrich(readings, sides[1], "broadcast")
+    assert sorted(map(tuple, salted.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+    assert "SortMergeJoin" in plan_text(salted) and "_salt" in plan_text(salted)
+
+
+def test_hot_keys_are_bounded_and_split_by_size(spark):
+    facts = spark.range(1000).select(F.when(F.col("id") < 600, 1).otherwise(F.col("id") % 8 + 2).alias("_town_key"))
+    assert {tuple(r) for r in hot_keys(facts, hot_rows=100).collect()} == {(1, 6)}
+    assert hot_keys(facts, hot_rows=10).count() == 9
+    assert {tuple(r) for r in hot_keys(facts, hot_rows=10, max_keys=3).collect()} == {(1, 60)}
+
+
 @pytest.mark.parametrize("strategy", ["broadcast", "sort_merge"])
 def test_enrichment_coverage(sides, strategy):
     readings, towns = sides
@@ -134,3 +161,9 @@ def test_enrichment_coverage(sides, strategy):
         "unmatched_code": (1, 1),
         "unknown_population": (1, 1),
     }
+
+
+def test_codes_beyond_the_integer_range_are_numbers_without_a_town(spark, sides):
+    rows = [("2020-01-01T00:00:00+01:00", "T", "99999999999", "270")]
+    readings = clean_observations(spark.createDataFrame(rows, READING_SCHEMA))
+    assert [tuple(r) for r in enrichment_coverage(readings, sides[1]).collect()] == [("unmatched_code", 1, 1)]
