@@ -28,6 +28,9 @@ HOT_KEY_ROWS = 1_000_000
 # Most hot codes that are split, the largest ones; they are broadcast, so they must stay bounded.
 MAX_HOT_KEYS = 100_000
 
+# Stands for no code in a broadcast join: no 32-bit town code equals it.
+_NO_CODE = 1 << 40
+
 _KEY = "_town_key"
 _SALT = "_salt"
 _JOINED_COLUMNS = ("CodePostal", "Date", "Communes", "Temperature", "year", "month", "Population")
@@ -146,15 +149,22 @@ def salted_merge_join(
     The salt is a hash of the fact's values and of its input partition: a recomputed task gives the
     same salts, and equal facts from different partitions are spread too.
     """
-    # At most max_hot_keys rows: a proven bound for the broadcast.
-    parts = F.broadcast(hot_keys(facts, hot_rows, max_hot_keys))
+    hot = hot_keys(facts, hot_rows, max_hot_keys)
+    any_hot = not hot.isEmpty()
+
+    def with_parts(side: DataFrame) -> DataFrame:
+        if any_hot:
+            # At most max_hot_keys rows: a proven bound for the broadcast.
+            return side.join(F.broadcast(hot), _KEY, "left")
+        return side.withColumn("_parts", F.lit(None).cast("long"))
+
     spread = F.xxhash64(*[F.col(c) for c in facts.columns], F.spark_partition_id())
     salt = F.when(F.col(_KEY).isNull(), spread).otherwise(
         F.coalesce(F.pmod(spread, F.col("_parts")), F.lit(0))
     )
-    salted_facts = facts.join(parts, _KEY, "left").withColumn(_SALT, salt).drop("_parts")
+    salted_facts = with_parts(facts).withColumn(_SALT, salt).drop("_parts")
     copies = F.sequence(F.lit(0).cast("long"), F.coalesce(F.col("_parts"), F.lit(1)) - 1)
-    salted_dim = dim.join(parts, _KEY, "left").withColumn(_SALT, F.explode(copies)).drop("_parts")
+    salted_dim = with_parts(dim).withColumn(_SALT, F.explode(copies)).drop("_parts")
     return salted_facts.join(salted_dim.hint("merge"), [_KEY, _SALT], how).drop(_SALT)
 
 
@@ -200,8 +210,14 @@ def join_large_towns(
     code_match: str = "int",
 ) -> DataFrame:
     """Inner join of keyed rows to :func:`large_town_keys`, broadcasting the keys if asked."""
-    facts = rows.withColumn(_KEY, reading_key(code_match)).where(F.col(_KEY).isNotNull())
-    side = F.broadcast(keys) if how == "broadcast" else keys.hint("merge")
+    key = reading_key(code_match)
+    if how == "broadcast" and code_match == "int":
+        # With a key that is never NULL, Spark adds no filter that would type each code once more.
+        facts = rows.withColumn(_KEY, F.coalesce(key.cast("long"), F.lit(_NO_CODE)))
+        side = F.broadcast(keys.select(F.col(_KEY).cast("long")))
+    else:
+        facts = rows.withColumn(_KEY, key).where(F.col(_KEY).isNotNull())
+        side = F.broadcast(keys) if how == "broadcast" else keys.hint("merge")
     return facts.join(side, _KEY, "inner").drop(_KEY)
 
 

@@ -56,3 +56,8 @@ def test_join_hints_give_the_named_join(spark):
 def test_clean_observations_prunes_the_scan(spark):
     schemas = _scan_schemas(plan_text(q.clean_observations(spark, data_dir("sf0.001"))))
     assert schemas == ["struct<obs_time:string,town_name:string,town_code:string,temperature:string>"]
+
+
+def test_features_type_each_town_code_once(spark):
+    text = plan_text(q.variability_features(spark, data_dir("sf0.001")), "simple")
+    assert len(re.findall(r"RLIKE\(town_code#|town_code#\d+ RLIKE", text)) == 1
