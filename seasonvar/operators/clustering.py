@@ -143,6 +143,10 @@ class FittedClusters:
             sizes[new] = counts[old]
         return sizes
 
+    def cost(self) -> float:
+        """Sum of the fit's squared distances to the nearest centre. A loaded fit no longer knows it."""
+        return self.model.stages[-1].summary.trainingCost
+
     def label(self, prediction: Column) -> Column:
         mapping = F.array(*[F.lit(i) for i in self.relabel])
         return F.element_at(mapping, prediction + 1).cast("int")
@@ -162,6 +166,12 @@ class FittedClusters:
             dists.append(d)
         return F.array(*dists)
 
+    def nearest(self, columns: Sequence[str] = FEATURE_COLUMNS) -> Column:
+        """The label of a row's nearest centre, the smallest of equals; NULL if a coordinate is."""
+        dists = self.squared_distances(columns)
+        label = F.array_position(dists, F.array_min(dists)) - 1
+        return F.when(~any_null(columns), label).cast("int")
+
     def is_nearest(self, prediction: Column, columns: Sequence[str] = FEATURE_COLUMNS) -> Column:
         """True where ``prediction`` names a centre no farther than any other (ties allowed)."""
         dists = self.squared_distances(columns)

@@ -53,22 +53,23 @@ def fitted_clusters(
     features: DataFrame,
     *,
     keys: Sequence[str] = CLUSTER_KEYS,
+    columns: Sequence[str] = FEATURE_COLUMNS,
     on_invalid: str = "error",
     persistence: str | None = DEFAULT_PERSISTENCE,
     **kmeans_options,
 ) -> Iterator[tuple[DataFrame, FittedClusters]]:
-    """The feature rows that can be labelled and the clusters fitted to them.
+    """The feature rows that can be labelled and the clusters fitted to their ``columns``.
 
     The rows stay cached until the ``with`` block ends. ``kmeans_options`` go to
     :func:`seasonvar.operators.clustering.fit_kmeans`.
     """
     _check_on_invalid(on_invalid)
     skip = on_invalid == "skip"
-    cached = persist(complete_rows(features) if skip else features, persistence)
+    cached = persist(complete_rows(features, columns) if skip else features, persistence)
     try:
-        rows = require_clusterable(cached, allow_null=skip)
+        rows = require_clusterable(cached, columns, allow_null=skip)
         laid = fit_layout(cached, keys, fit_partitions(rows))
-        yield cached, fit_kmeans(laid, on_invalid=on_invalid, **kmeans_options)
+        yield cached, fit_kmeans(laid, columns, on_invalid=on_invalid, **kmeans_options)
     finally:
         if persistence:
             cached.unpersist()

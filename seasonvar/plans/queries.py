@@ -22,6 +22,7 @@ from seasonvar.operators import cleaning, clustering, enrich, stats
 from seasonvar.operators.persist import persist
 from seasonvar.operators.stats import FEATURE_COLUMNS
 from seasonvar.plans import clusters as cluster_plan
+from seasonvar.plans import comparisons
 from seasonvar.plans import features as feature_plan
 from seasonvar.sources import files
 from seasonvar.streaming.monthly import features_from_partials, start_monthly_partials
@@ -215,8 +216,11 @@ def variability_features_text_codes(spark: SparkSession, data_dir: str) -> DataF
     )
 
 
-def _latest_monthly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    latest = cleaning.latest_versions(read_data_table(spark, data_dir, DELIVERIES))
+def _latest_monthly_stats(
+    spark: SparkSession, data_dir: str, delivered: str = "true"
+) -> DataFrame:
+    rows = read_data_table(spark, data_dir, DELIVERIES).where(delivered)
+    latest = cleaning.latest_versions(rows)
     named = feature_plan.named_readings(latest)
     return feature_plan.large_town_monthly_stats(named, _dimension(spark, data_dir))
 
@@ -324,6 +328,25 @@ def kmeans_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.withColumn("is_nearest", fitted.is_nearest(F.col("prediction")))
 
 
+def town_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Towns grouped by how their variability runs through the year, written as Parquet."""
+    features = variability_features_deduplicated(spark, data_dir)
+    return comparisons.town_clusters(spark, features, _result_dir(spark, "town_clusters", data_dir))
+
+
+def cluster_count_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusterings of the town-months with 2 to 20 clusters, to judge whether 10 suit the data."""
+    return comparisons.compare_cluster_counts(
+        spark, variability_features_deduplicated(spark, data_dir)
+    )
+
+
+def cluster_membership_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which town-months move to another cluster when the second delivery arrives."""
+    first = stats.year_over_year_stddev(_latest_monthly_stats(spark, data_dir, "delivery_no = 1"))
+    return comparisons.membership_changes(first, variability_features_deduplicated(spark, data_dir))
+
+
 # Incremental ---------------------------------------------------------------------------------
 
 
