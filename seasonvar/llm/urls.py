@@ -2,7 +2,8 @@
 
 An Aho-Corasick automaton finds all vocabulary terms in one pass over an address. A term counts
 only where it stands by itself: no letter or digit on either side. One strict term blocks an
-address; soft terms, each harmless alone, block it together.
+address; soft terms, each harmless alone, block it together. A term may have several forms, as in
+``"bet bets betting"``; each of them is a hit of the first.
 """
 
 from __future__ import annotations
@@ -14,13 +15,46 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-STRICT_TERMS = ("porn", "porno", "xxx", "hentai", "camgirls", "escorts", "sexcam", "fetish")
+STRICT_TERMS = (
+    "porn porno porns pornography pornographic pornstar pornstars pornhub", "xxx", "hentai",
+    "milf milfs", "camgirl camgirls", "camsex sexcam sexcams", "escorts", "fetish fetishes",
+    "blowjob blowjobs", "handjob handjobs", "gangbang gangbangs", "creampie creampies", "bdsm",
+    "bukkake", "cumshot cumshots", "upskirt upskirts", "striptease stripteases",
+    "sextape sextapes", "xvideos", "xnxx", "xhamster", "nsfw",
+    "spam spams spammer spammers spamming spammy spambot spambots", "viagra", "cialis", "levitra",
+    "kamagra", "warez", "keygen keygens", "sportsbook sportsbooks", "camwhore camwhores",
+)
+"""Words that block an address by themselves. The forms of one word stand together."""
+
 SOFT_TERMS = (
-    "adult", "sex", "nude", "erotic", "dating", "casino", "poker", "betting", "slots", "bonus",
-    "pills", "viagra", "cialis", "replica", "torrent", "warez", "crack", "keygen",
+    # Adult
+    "adult adults", "sex sexy", "nude nudes nudity", "naked", "erotic erotica", "escort",
+    "webcam webcams", "amateur amateurs", "swinger swingers", "hookup hookups", "dating",
+    "singles", "lingerie", "stripper strippers", "playboy", "boobs", "busty", "orgy orgies",
+    # Gambling
+    "casino casinos", "poker", "bet bets betting bettor bettors",
+    "gamble gambling gambler gamblers", "slot slots", "roulette", "blackjack", "baccarat", "bingo",
+    "jackpot jackpots", "lottery lotteries lotto", "wager wagers wagering",
+    "bookmaker bookmakers bookie bookies", "spins", "bonus bonuses",
+    "win wins winner winners winning",
+    # Pharmacy
+    "pill pills", "pharmacy pharmacies", "drugstore drugstores", "meds", "tramadol", "xanax",
+    "valium", "ambien", "phentermine", "oxycontin", "steroid steroids", "weightloss",
+    "enlargement", "potency", "cbd",
+    # Lures, loans and link selling
+    "free freebie freebies", "cheap cheaper cheapest", "discount discounts discounted",
+    "coupon coupons", "ad ads advert adverts", "adserver adservers", "tracker trackers tracking",
+    "popup popups", "clickbait", "backlink backlinks", "seo", "loan loans", "payday", "forex",
+    "mlm", "giveaway giveaways", "prize prizes", "guaranteed", "miracle", "replica replicas",
+    "rolex", "counterfeit counterfeits",
+    # Pirated software and media
+    "torrent torrents", "crack cracks cracked", "hack hacks hacked", "cheats", "nulled", "pirated",
+    "unlocked",
 )
+"""Words that are harmless alone. The forms of one word stand together and count once."""
+
 SOFT_TERMS_TO_BLOCK = 2
-"""Distinct soft terms that together block an address."""
+"""Distinct soft terms, whatever their forms, that together block an address."""
 
 _RESULT = (
     "host string, path string, rule string, verdict string, "
@@ -60,8 +94,9 @@ class _Judge:
         self.most = most
         self.terms = ahocorasick.Automaton()
         for is_strict, terms in ((False, soft), (True, strict)):
-            for term in terms:
-                self.terms.add_word(term, (is_strict, term))
+            for forms in map(str.split, terms):
+                for form in forms:
+                    self.terms.add_word(form, (is_strict, forms[0], len(form)))
         if len(self.terms):
             self.terms.make_automaton()
 
@@ -80,8 +115,8 @@ class _Judge:
         """Distinct strict and soft terms that stand by themselves."""
         hits: tuple[set[str], set[str]] = (set(), set())
         text = url.translate(_LOWER)
-        for end, (is_strict, term) in self.terms.iter(text) if len(self.terms) else ():
-            start = end + 1 - len(term)
+        for end, (is_strict, term, size) in self.terms.iter(text) if len(self.terms) else ():
+            start = end + 1 - size
             if not (text[start - 1 : start].isalnum() or text[end + 1 : end + 2].isalnum()):
                 hits[not is_strict].add(term)
         return sorted(hits[0]), sorted(hits[1])

@@ -190,3 +190,22 @@ def test_addresses(spark):
     docs = spark.createDataFrame([(url,) for url in cases], "url string")
     for row in docs.select("url", urls.judge_url("url", rules).alias("r")).collect():
         assert tuple(row["r"])[:4] == cases[row["url"]]
+
+
+def test_general_vocabulary():
+    # Made-up addresses.
+    bad = [
+        "http://casino-win.example/", "http://free-bets.example/a", "http://cheap-pills.example/", "http://spam-farm.example/",
+        "http://a.example/online-pharmacy/discount-meds", "http://a.example/payday_loans", "http://a.example/nude-webcams",
+        "http://a.example/pornstars", "http://a.example/Poker?bonus=1", "http://a.example/photoshop-crack-torrent",
+    ]
+    clean = [
+        "http://news.example/2020/election-results", "http://a.example/adult-education", "http://a.example/free-software",
+        "http://essex.example/history", "http://a.example/bet-betting-bets", "http://a.example/winter-freedom",
+        "http://a.example/en/7944?page=2&ref=x", "http://a.example/pharmacy-school", "http://a.example/torrents-of-rain",
+        "http://a.example/free-cash-flow", "http://a.example/money/student-loans",
+    ]
+    judge = urls._Judge((), urls.STRICT_TERMS, urls.SOFT_TERMS, urls.SOFT_TERMS_TO_BLOCK)
+    assert [url for url in bad if judge(url)[3] != "block"] == []
+    assert [url for url in clean if judge(url)[3] != "allow"] == []
+    assert judge("http://a.example/bets-casinos")[5] == ["bet", "casino"]
