@@ -20,6 +20,10 @@ from seasonvar.llm.work import stored
 from seasonvar.sources.tables import read_data_table
 
 
+SIMILARITY = 80
+"""Percent of shared shingles from which two documents count as near duplicates."""
+
+
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters and those that read like none of the labelled languages."""
     return docs.where(language_of("text", learn_languages(docs))["accepted"])
@@ -27,7 +31,7 @@ def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
+    kept = near_duplicates(docs, similarity=SIMILARITY).where("kept").select("doc_id").distinct()
     return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
 
 

@@ -13,6 +13,7 @@ outside its component are compared with the rest.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from hashlib import blake2b
 
@@ -29,9 +30,14 @@ SIMILARITY = 85
 """Intersection over union, in percent, from which two sets are linked."""
 
 BANDS, BAND_VALUES = 20, 4
-"""Two sets at 85 percent miss each other in all bands once in 2.5 million times."""
+MISSES = 1 / 2_500_000
+"""How often two sets that are just similar enough may miss each other in all bands."""
 
-_FACTORS = mix(np.arange(1, BANDS * BAND_VALUES // 2 + 1, dtype=np.uint64)) | np.uint64(1)
+
+def bands_for(similarity: int) -> int:
+    """As many bands as keep misses that rare at this similarity, ``BANDS`` at least."""
+    agree = min(similarity / 100, 0.99) ** BAND_VALUES
+    return max(BANDS, math.ceil(math.log(MISSES) / math.log(1 - agree)))
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -49,22 +55,23 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     return found
 
 
-def band_hashes(sets: list[np.ndarray]) -> np.ndarray:
-    """For each non-empty set, a hash of every band of its signature."""
+def band_hashes(sets: list[np.ndarray], count: int) -> np.ndarray:
+    """For each non-empty set, a hash of each of the ``count`` bands of its signature."""
+    factors = mix(np.arange(1, count * BAND_VALUES // 2 + 1, dtype=np.uint64)) | np.uint64(1)
     flat = np.concatenate(sets)
     starts = np.cumsum([0, *map(len, sets[:-1])])
-    values = np.empty((len(sets), 2 * len(_FACTORS)), dtype=np.uint64)
-    for n, factor in enumerate(_FACTORS):
+    values = np.empty((len(sets), 2 * len(factors)), dtype=np.uint64)
+    for n, factor in enumerate(factors):
         permuted = flat * factor
         values[:, n] = np.minimum.reduceat(permuted, starts)
-        values[:, n + len(_FACTORS)] = np.maximum.reduceat(permuted, starts)
-    bands = np.zeros((len(sets), BANDS), dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)
+        values[:, n + len(factors)] = np.maximum.reduceat(permuted, starts)
+    bands = np.zeros((len(sets), count), dtype=np.uint64) + np.arange(count, dtype=np.uint64)
     for n in range(BAND_VALUES):
-        bands = mix(bands ^ values[:, n * BANDS : (n + 1) * BANDS])
+        bands = mix(bands ^ values[:, n * count : (n + 1) * count])
     return bands.view(np.int64)
 
 
-def _signature(text: Column) -> Column:
+def _signature(text: Column, count: int) -> Column:
     @F.arrow_udf("n_shingles long, content binary, bands array<long>")
     def sign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
@@ -73,7 +80,7 @@ def _signature(text: Column) -> Column:
                 sets = shingle_sets(texts[a:b])
                 sizes += map(len, sets)
                 full = [own for own in sets if len(own)]
-                found = iter(band_hashes(full) if full else ())
+                found = iter(band_hashes(full, count) if full else ())
                 for own in sets:
                     digest = blake2b(own.tobytes(), digest_size=16).digest()
                     contents.append(digest if len(own) else None)
@@ -172,7 +179,8 @@ def near_duplicates(
     keyed = docs.select(
         F.col(id_col).alias("id"), row_key(id_col, text_col).alias("row"), F.col(text_col).alias("text")
     )
-    signed = stored(keyed.select("id", "row", _signature(F.col("text")).alias("s")).select("id", "row", "s.*"), "signatures")
+    signature = _signature(F.col("text"), bands_for(similarity)).alias("s")
+    signed = stored(keyed.select("id", "row", signature).select("id", "row", "s.*"), "signatures")
     nodes = signed.where("n_shingles > 0").groupBy("content").agg(
         F.min("row").alias("node"), F.min("id").alias("id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands")
     )
