@@ -27,8 +27,9 @@ CONTEXT_CHARACTERS = 80
 DISCLOSURE = 0.95
 """Share of an entity's information from which a term counts as revealing it."""
 
-PASSAGES = 2
-"""Different passages in which a term must stand by an entity; copies of a passage are one."""
+PRIOR_TEXTS = 0.2
+"""Weight, in texts, of the assumption that a term says nothing about an entity. It keeps chance
+meetings in a few dozen texts from counting as evidence and fades as the corpus grows."""
 
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 
@@ -160,14 +161,13 @@ def _revealing_terms(beside: DataFrame, texts: DataFrame, disclosure: float) ->
     counts = texts.mapInArrow(_term_counts, "term long, texts long")
     counts = counts.groupBy("term").agg(F.sum("texts").alias("texts"))
     entities = beside.groupBy("entity").agg(F.count_distinct("row").alias("entity_texts"))
-    pairs = beside.groupBy("entity", "term").agg(
-        F.count_distinct("row").alias("both"), F.count_distinct("passage").alias("passages")
-    )
-    pairs = pairs.where(F.col("passages") >= PASSAGES).join(entities, "entity").join(counts, "term")
+    pairs = beside.groupBy("entity", "term").agg(F.count_distinct("row").alias("both"))
+    pairs = pairs.join(entities, "entity").join(counts, "term")
     # Information the term gives, log(P(entity | term) / P(entity)), over all that there is.
-    missing = F.log(F.col("texts") / F.col("both"))
-    whole = F.log(total / F.col("entity_texts"))
-    return pairs.where((whole > 0) & (whole - missing >= disclosure * whole)).select("entity", "term")
+    share = F.col("entity_texts") / total
+    given = (F.col("both") + PRIOR_TEXTS * share) / (F.col("texts") + PRIOR_TEXTS)
+    whole = -F.log(share)
+    return pairs.where((whole > 0) & (whole + F.log(given) >= disclosure * whole)).select("entity", "term")
 
 
 def private_spans(

@@ -129,6 +129,14 @@ def test_terms_that_give_an_entity_away_are_generalised(spark):
     assert all(clean[n]["text"] == text for n, text in rows[:60])
 
 
+def test_terms_beside_an_entity_seen_once_are_generalised(spark):
+    # Made-up people: a rare surname and an address that stand in one text only.
+    rows = [(n, f"Common words number {'abcdefgh'[n % 8]} are here today") for n in range(60)]
+    docs = spark.createDataFrame([*rows, (60, "Words here are Zyxgard zed@mail.example today")], "doc_id long, text string")
+    clean = {row["doc_id"]: row["text"] for row in private.sanitise(docs).collect()}
+    assert clean == dict(rows) | {60: "Words here are [term] [email] today"}
+
+
 def test_benchmark_words_equal_a_plain_search(spark):
     draw = random.Random(4)
     words = ["A", "b", "c,", "é"]
