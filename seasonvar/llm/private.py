@@ -1,14 +1,16 @@
 """Find personal data, and the terms that would give it away after it is removed.
 
 Patterns find e-mail addresses, network addresses, card and phone numbers: the protected entities.
-A word beside an entity may still reveal it (a rare surname next to an address). How strongly it
+A word in the same text may still reveal one (a rare surname next to an address). How strongly it
 does is estimated from the whole corpus: the information that the word gives about the entity, as
-a share of all the information needed to name the entity. Words above a threshold are marked too.
+a share of all the information needed to name the entity. Words above a threshold are marked
+wherever they stand, also in texts without the entity.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from hashlib import blake2b
 
@@ -18,12 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seasonvar.llm.work import row_key, stored
-from seasonvar.llm.words import byte_classes, find_words, slices
+from seasonvar.llm.words import byte_classes, find_words, slices, text_offsets
 
 KINDS = ("email", "ip", "card", "phone", "term")
-CONTEXT_CHARACTERS = 80
-"""How far around an entity words are taken as its context, in characters."""
-
 DISCLOSURE = 0.95
 """Share of an entity's information from which a term counts as revealing it."""
 
@@ -31,6 +30,10 @@ PRIOR_TEXTS = 0.2
 """Weight, in texts, of the assumption that a term says nothing about an entity. It keeps chance
 meetings in a few dozen texts from counting as evidence and fades as the corpus grows."""
 
+FILTER_BITS = 1 << 29
+"""Most bits of the filter that every task gets (64 MB). From some hundred million revealing terms on
+it lets more words through to the exact join; results stay the same."""
+
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 
 # A run is taken whole: no later start within it could match where the run does not.
@@ -38,7 +41,6 @@ _EMAIL = re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_WORD = re.compile("[A-Za-z\x80-\U0010ffff]+")
 _LETTERS = byte_classes(bytes([*range(0x00, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]))
 
 
@@ -70,26 +72,12 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def _context(text: str, start: int, end: int) -> list[tuple[int, int]]:
-    """Words wholly within reach of an entity, as positions."""
-    words = []
-    for first, last in ((max(0, start - CONTEXT_CHARACTERS), start), (end, end + CONTEXT_CHARACTERS)):
-        for m in _WORD.finditer(text[first:last]):
-            a, b = m.start() + first, m.end() + first
-            if b - a > 2 and not _WORD.match(text[b : b + 1]) and not _WORD.match(text[a - 1 : a]):
-                words.append((a, b))
-    return words
-
-
 def _hash(text: str) -> int:
     return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), "little", signed=True)
 
 
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
-_WORDS_BESIDE = pa.struct(
-    [("entity", pa.int64()), ("passage", pa.int64()), ("term", pa.int64())]
-    + [("start", pa.int32()), ("end", pa.int32())]
-)
+_PLACE = pa.struct([("term", pa.int64()), ("start", pa.int32()), ("end", pa.int32())])
 
 
 def _structs(rows: list[list[tuple]], kind: pa.DataType) -> pa.ListArray:
@@ -101,36 +89,37 @@ def _structs(rows: list[list[tuple]], kind: pa.DataType) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends), values)
 
 
-def _words_beside(text: str, spans: list[tuple[str, int, int]]) -> list[tuple]:
-    """The words around each entity, by hash, with a hash of all words around it."""
-    found = []
-    for kind, start, end in spans:
-        entity = text[start:end].lower() if kind == "email" else re.sub("[^0-9.]", "", text[start:end])
-        places = _context(text, start, end)
-        terms = pa.array([text[a:b] for a, b in places], pa.string())
-        hashes = find_words(terms, _LETTERS, lower=True).hashes().view(np.int64).tolist()
-        passage = _hash(str(hashes))
-        found += [
-            (_hash(f"{kind} {entity}"), passage, term, a, b)
-            for term, (a, b) in zip(hashes, places, strict=True)
-        ]
-    return found
+def _entity(text: str, kind: str, start: int, end: int) -> int:
+    """The same hash for all spellings of an entity."""
+    name = text[start:end].lower() if kind == "email" else re.sub("[^0-9.]", "", text[start:end])
+    return _hash(f"{kind} {name}")
+
+
+def _distinct_words(texts: pa.Array) -> Iterator[np.ndarray]:
+    """Hashes of each text's distinct words."""
+    for a, b in slices(texts):
+        words = find_words(texts[a:b], _LETTERS, lower=True)
+        hashes, bounds = words.hashes().view(np.int64), words.bounds.tolist()
+        yield from (np.unique(hashes[i:j]) for i, j in zip(bounds, bounds[1:], strict=False))
 
 
 def _entities(text: Column) -> Column:
-    @F.arrow_udf(
-        f"spans {SPANS}, beside array<struct<entity: long, passage: long, term: long, "
-        "start: int, end: int>>"
-    )
+    """Each text's spans by pattern and, if there are any, its distinct entities and words."""
+
+    @F.arrow_udf(f"spans {SPANS}, entities array<long>, terms array<long>")
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            spans, beside = [], []
+            spans, entities = [], []
             for text in texts:
                 whole = text.as_py() or ""
                 spans.append(pattern_spans(whole))
-                beside.append(_words_beside(whole, spans[-1]))
+                entities.append(list({_entity(whole, *span) for span in spans[-1]}))
+            held = _distinct_words(texts.filter(pa.array([bool(own) for own in spans], pa.bool_())))
+            terms = [next(held) if own else [] for own in spans]
+            longs = pa.list_(pa.int64())
             yield pa.StructArray.from_arrays(
-                [_structs(spans, _SPAN), _structs(beside, _WORDS_BESIDE)], ["spans", "beside"]
+                [_structs(spans, _SPAN), pa.array(entities, longs), pa.array(terms, longs)],
+                ["spans", "entities", "terms"],
             )
 
     return find(text)
@@ -155,19 +144,89 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _revealing_terms(beside: DataFrame, texts: DataFrame, disclosure: float) -> DataFrame:
-    """Pairs of entity and term in which the term gives the entity away."""
-    total = F.lit(float(max(texts.count(), 1)))
+def _one_for_all(entities: DataFrame) -> DataFrame:
+    """One entity for all that stand in the same texts: what reveals one of them reveals the others.
+
+    So a text that lists thousands of addresses does not pair each of them with each word.
+    """
+    number = [F.sum(F.xxhash64(F.lit(n), "row").cast("decimal(20,0)")).alias(f"texts_{n}") for n in (0, 1)]
+    found = entities.groupBy("entity").agg(F.count("*").alias("entity_texts"), *number)
+    found = found.groupBy("entity_texts", "texts_0", "texts_1").agg(F.min("entity").alias("entity"))
+    return found.select("entity", "entity_texts")
+
+
+def _revealing_terms(found: DataFrame, texts: DataFrame, disclosure: float) -> DataFrame:
+    """The words that give some entity away, by hash."""
+    total = max(texts.count(), 1)
     counts = texts.mapInArrow(_term_counts, "term long, texts long")
     counts = counts.groupBy("term").agg(F.sum("texts").alias("texts"))
-    entities = beside.groupBy("entity").agg(F.count_distinct("row").alias("entity_texts"))
-    pairs = beside.groupBy("entity", "term").agg(F.count_distinct("row").alias("both"))
-    pairs = pairs.join(entities, "entity").join(counts, "term")
+    words = found.select("row", F.explode("terms").alias("term"))
+    # A word reveals nothing if too few of its texts hold any entity at all.
+    most = 1.001 * total ** (1 - disclosure)
+    held = words.groupBy("term").agg(F.count("*").alias("held"))
+    possible = held.join(counts, "term").where(F.col("texts") <= most * F.col("held"))
+    possible = stored(possible.select("term", "texts"), "possible-terms")
+
+    entities = found.select("row", F.explode("entities").alias("entity"))
+    chosen = stored(_one_for_all(entities), "chosen-entities")
+    pairs = words.join(possible, "term").join(entities.join(chosen, "entity"), "row")
+    pairs = pairs.groupBy("entity", "term").agg(
+        F.count("*").alias("both"), F.first("texts").alias("texts"), F.first("entity_texts").alias("entity_texts")
+    )
     # Information the term gives, log(P(entity | term) / P(entity)), over all that there is.
-    share = F.col("entity_texts") / total
+    share = F.col("entity_texts") / F.lit(float(total))
     given = (F.col("both") + PRIOR_TEXTS * share) / (F.col("texts") + PRIOR_TEXTS)
     whole = -F.log(share)
-    return pairs.where((whole > 0) & (whole + F.log(given) >= disclosure * whole)).select("entity", "term")
+    return pairs.where((whole > 0) & (whole + F.log(given) >= disclosure * whole)).select("term").distinct()
+
+
+def _filter_of(terms: DataFrame) -> np.ndarray:
+    """A set bit for each term, at the place that its hash's last bits name."""
+    size = min(FILTER_BITS, max(1 << 10, 1 << (16 * terms.count()).bit_length()))
+    place = F.col("term").bitwiseAND(F.lit(size - 1))
+    byte = F.shiftright(place, 3).alias("byte")
+    bit = F.expr("shiftleft(1, cast(term & 7 as int))")
+    found = terms.groupBy(byte).agg(F.bit_or(bit).cast("short").alias("bits")).toArrow()
+    bits = np.zeros(size // 8, dtype=np.uint8)
+    bits[found["byte"].to_numpy()] = found["bits"].to_numpy().astype(np.uint8)
+    return bits
+
+
+def _places(text: Column, terms: DataFrame) -> Column:
+    """Where words stand that may be among the terms, but for those inside e-mail addresses."""
+    shared = terms.sparkSession.sparkContext.broadcast(_filter_of(terms))
+
+    def of_slice(texts: pa.Array, bits: np.ndarray) -> list[list[tuple]]:
+        words = find_words(texts, _LETTERS, lower=True)
+        hashes = words.hashes()
+        place = hashes & np.uint64(8 * len(bits) - 1)
+        hit = np.flatnonzero(bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1)
+        # Positions in characters: bytes that continue one do not count.
+        characters = np.append(0, np.cumsum((words.data & 0xC0) != 0x80))
+        offsets = text_offsets(texts.fill_null(""))
+        owner = np.searchsorted(words.bounds, hit, side="right") - 1
+        begin = characters[(offsets - offsets[0])[owner]]
+        starts, ends = characters[words.starts[hit]] - begin, characters[words.ends[hit]] - begin
+        found: list[list[tuple]] = [[] for _ in range(len(texts))]
+        rows = (owner, hashes[hit].view(np.int64), starts, ends)
+        for n, *at in zip(*(column.tolist() for column in rows), strict=True):
+            if at[2] - at[1] > 2:
+                found[n].append(tuple(at))
+        for n, own in enumerate(found):
+            if own and "@" in (whole := texts[n].as_py()):
+                emails = [m.span() for m in _EMAIL.finditer(whole) if m[1]]
+                first = [start for start, _ in emails]
+                last = [0, *(end for _, end in emails)]
+                found[n] = [at for at in own if last[bisect_left(first, at[2])] <= at[1]]
+        return found
+
+    @F.arrow_udf("array<struct<term: long, start: int, end: int>>")
+    def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            found = [own for a, b in slices(texts) for own in of_slice(texts[a:b], shared.value)]
+            yield _structs(found, _PLACE)
+
+    return find(text)
 
 
 def private_spans(
@@ -178,21 +237,24 @@ def private_spans(
 ) -> DataFrame:
     """Personal data in each whole text: the id, ``row`` (see :func:`row_key`) and ``spans``.
 
-    ``spans`` holds entities found by pattern, then the ``term`` spans: words beside an entity of
-    the same text that reveal it, judged by how both are spread over all texts. Texts without an
-    entity have no spans, nor have NULL and empty texts. Positions are code points, ends
+    ``spans`` holds entities found by pattern, then the ``term`` spans: words of three letters or more
+    that reveal an entity, judged by how both are spread over all texts. They are marked in every
+    text, with or without the entity. NULL and empty texts have no spans. Positions are code points, ends
     exclusive. There is one result row for each row of ``docs``.
     """
     key, text = row_key(id_col, text_col), F.col(text_col)
     found = docs.select(F.col(id_col), key.alias("row"), _entities(text).alias("found"))
     found = stored(found.select(id_col, "row", "found.*"), "entities")
-    beside = found.select("row", F.explode("beside").alias("at")).select("row", "at.*").distinct()
-    revealing = _revealing_terms(beside, docs.select(text.alias("text")), disclosure)
+    holding = found.where(F.size("spans") > 0)
+    revealing = stored(_revealing_terms(holding, docs.select(text.alias("text")), disclosure), "terms")
+    places = docs.select(key.alias("row"), _places(text, revealing).alias("places"))
+    places = places.select("row", F.inline("places")).join(revealing, "term")
     span = F.struct(F.lit("term").alias("kind"), "start", "end")
-    terms = beside.join(revealing, ["entity", "term"]).groupBy("row")
+    terms = places.groupBy("row")
     terms = terms.agg(F.sort_array(F.collect_set(span)).alias("terms"))
     spans = F.when(F.col("terms").isNull(), F.col("spans")).otherwise(F.concat("spans", "terms"))
-    return found.join(terms, "row", "left").select(id_col, "row", spans.alias("spans"))
+    found = found.drop("entities", "terms").join(terms, "row", "left")
+    return found.select(id_col, "row", spans.alias("spans"))
 
 
 def without_spans(text: Column | str, spans: Column | str) -> Column:

@@ -137,6 +137,19 @@ def test_terms_beside_an_entity_seen_once_are_generalised(spark):
     assert clean == dict(rows) | {60: "Words here are [term] [email] today"}
 
 
+def test_revealing_terms_are_generalised_wherever_they_stand(spark):
+    # Made-up people: a rare surname far from its address, and once more in a text without one.
+    common = "común words are here today " * 8
+    rows = [(n, common) for n in range(300)]
+    rows += [(n, f"{common}Zyxgárd {common}zed@mail.example") for n in (300, 301)] + [(302, f"é zyxgárd, {common}")]
+    rows += [(n, f"{common}Zyxgárd {common}ZED@mail.example") for n in range(303, 320)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    clean = {row["doc_id"]: row["text"] for row in private.sanitise(docs).collect()}
+    assert clean[300] == clean[319] == f"{common}[term] {common}[email]"
+    assert clean[302] == f"é [term], {common}"
+    assert all(clean[n] == common for n in range(300))
+
+
 def test_benchmark_words_equal_a_plain_search(spark):
     draw = random.Random(4)
     words = ["A", "b", "c,", "é"]
