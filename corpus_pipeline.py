@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seasonvar.llm import near
 from seasonvar.llm.contamination import benchmark_hits
 from seasonvar.llm.language import language_of, learn_languages
-from seasonvar.llm.near import near_duplicates
 from seasonvar.llm.pieces import pieces_and_text, read_model
 from seasonvar.llm.private import sanitise
 from seasonvar.llm.queries import tokenizer_path
@@ -31,8 +31,7 @@ def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    kept = near_duplicates(docs, similarity=SIMILARITY).where("kept").select("doc_id").distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+    return near.one_of_each_group(docs, similarity=SIMILARITY)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

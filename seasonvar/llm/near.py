@@ -166,15 +166,10 @@ def _compared(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     return found.select("a", "b", "common", similar.alias("similar"))
 
 
-def near_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: int = SIMILARITY
-) -> DataFrame:
-    """Group documents that are linked by similar sets of shingles, directly or through others.
+def grouped_rows(docs: DataFrame, id_col: str, text_col: str, similarity: int) -> DataFrame:
+    """Each row's id, ``row`` (see :func:`row_key`), ``n_shingles``, ``component_id`` and ``component``.
 
-    Words are runs of anything but ASCII white space, with A-Z lower-cased. Returns, for each row of
-    ``docs``: the id, ``n_shingles``, ``component_id`` (the smallest id of its group) and ``kept``
-    (whether that is its own id). NULL, empty and blank texts have no shingles and are alone. Rows
-    without an id are grouped but give no group its id; rows that share an id are kept together.
+    ``component`` is the key of one row of its group, so it also tells groups without ids apart.
     """
     keyed = docs.select(
         F.col(id_col).alias("id"), row_key(id_col, text_col).alias("row"), F.col(text_col).alias("text")
@@ -227,9 +222,43 @@ def near_duplicates(
     nodes = nodes.select("content", "node", "id").join(groups, "node", "left")
     nodes = nodes.select("content", "id", F.coalesce("component", "node").alias("component"))
     smallest = nodes.groupBy("component").agg(F.min("id").alias("component_id"))
-    named = nodes.join(smallest, "component").select("content", "component_id")
+    named = nodes.join(smallest, "component").select("content", "component", "component_id")
     result = signed.join(named, "content", "left")
     component = F.when(F.col("content").isNull(), F.col("id")).otherwise(F.col("component_id"))
     return result.select(
-        F.col("id").alias(id_col), "n_shingles", component.alias("component_id")
-    ).withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id")))
+        "id", "row", "n_shingles", component.alias("component_id"), F.coalesce("component", "row").alias("component")
+    )
+
+
+def near_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: int = SIMILARITY
+) -> DataFrame:
+    """Group documents that are linked by similar sets of shingles, directly or through others.
+
+    Words are runs of anything but ASCII white space, with A-Z lower-cased. Returns, for each row of
+    ``docs``: the id, ``n_shingles``, ``component_id`` (the smallest id of its group) and ``kept``
+    (whether that is its own id). NULL, empty and blank texts have no shingles and are alone. Rows
+    without an id are grouped but give no group its id; rows that share an id are kept together.
+    """
+    found = grouped_rows(docs, id_col, text_col, similarity)
+    found = found.select(F.col("id").alias(id_col), "n_shingles", "component_id")
+    return found.withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id")))
+
+
+def one_of_each_group(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: int = SIMILARITY
+) -> DataFrame:
+    """One row of each group of near duplicates, with all columns: one with the smallest id.
+
+    Of rows that repeat both id and text one stays, also where they have no id or no words.
+    """
+    found = grouped_rows(docs, id_col, text_col, similarity)
+    first = F.min(F.struct(F.col("id").isNull(), "id", "row"))["row"].alias("row")
+    kept = found.groupBy("component").agg(first).select("row")
+    repeated = found.groupBy("row").count().where("count > 1").select("row", F.lit(True).alias("repeated"))
+    kept = stored(kept.join(repeated, "row", "left"), "kept-rows")
+    keyed = docs.select(F.struct("*").alias("doc"), row_key(id_col, text_col).alias("row"))
+    once = keyed.join(kept.where("repeated is null"), "row", "left_semi")
+    # Only rows that have repeats are brought together.
+    again = keyed.join(kept.where("repeated"), "row", "left_semi").groupBy("row").agg(F.first("doc").alias("doc"))
+    return once.select("doc.*").union(again.select("doc.*"))
