@@ -93,7 +93,7 @@ class PieceTable(PieceTexts):
                 symbols.setdefault(char, size + len(symbols))
         self.count = size + len(symbols) + 1
         self.pieces = size
-        self.of_char = np.full(0x110000, -1, dtype=np.int64)
+        self.of_char = np.full(0x110000, -1, dtype=np.int32)
         self.char_of = np.zeros(self.count, dtype=np.int64)
         for text, symbol in symbols.items():
             if len(text) == 1:
@@ -113,30 +113,31 @@ class PieceTable(PieceTexts):
 
     def _index(self, keys: np.ndarray) -> None:
         """Place the pairs in hash tables; those whose slot is taken go to the next table."""
+        self.keys = np.append(keys, -2)
         self.tables, left = [], np.arange(len(keys))
         while len(left):
             factor = np.int64(0x9E3779B97F4A7C15 + 2 * len(self.tables) - (1 << 64))
             slots = (keys[left] * factor) >> 44 & 0xFFFFF
             _, first = np.unique(slots, return_index=True)
-            held, rows = np.full(1 << 20, -2, dtype=np.int64), np.zeros(1 << 20, dtype=np.int32)
-            held[slots[first]], rows[slots[first]] = keys[left[first]], left[first]
-            self.tables.append((factor, held, rows))
+            rows = np.full(1 << 20, len(keys), dtype=np.int32)
+            rows[slots[first]] = left[first]
+            self.tables.append((factor, rows))
             left = np.delete(left, first)
 
     def pair_rows(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rule for each pair of neighbours; the last row stands for none."""
         keys = np.where((left < 0) | (right < 0), -1, left * self.count + right)
         found = np.full(len(keys), len(self.ranks) - 1)
-        for factor, held, rows in self.tables:
-            slots = (keys * factor) >> 44 & 0xFFFFF
-            hit = held[slots] == keys
-            found[hit] = rows[slots[hit]]
+        for factor, table in self.tables:
+            rows = table[(keys * factor) >> 44 & 0xFFFFF]
+            hit = self.keys[rows] == keys
+            found[hit] = rows[hit]
         return found
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         """The ids of each word, as little-endian 32-bit integers. No word may be empty."""
         codes = np.frombuffer("".join(words).encode("utf-32-le"), dtype=np.uint32).astype(np.int64)
-        symbols = self.of_char[codes]
+        symbols = self.of_char[codes].astype(np.int64)
         # A character outside all pieces never merges; it is kept as a negative number.
         symbols = np.where(symbols < 0, -1 - codes, symbols)
         owner = np.repeat(np.arange(len(words)), [len(w) for w in words])

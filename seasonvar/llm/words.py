@@ -13,12 +13,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 """Text handled at a time: bounds the working arrays to about 50 times this many bytes."""
 
 _U64 = np.uint64
 _MULTIPLIERS = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
-_powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -63,18 +62,10 @@ def _letter_values(lower: bool, family: int) -> np.ndarray:
 _VALUES = {(lower, f): _letter_values(lower, f) for lower in (False, True) for f in (0, 1)}
 
 
-def _power_tables(size: int, family: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the family's multiplier and of its inverse modulo 2**64."""
-    if family not in _powers or len(_powers[family][0]) < size:
-        base = _MULTIPLIERS[family]
-        tables = []
-        for factor in (base, pow(base, -1, 1 << 64)):
-            steps = np.full(max(size, SLICE_BYTES + 1), factor, dtype=_U64)
-            steps[0] = 1
-            tables.append(np.multiply.accumulate(steps))
-        _powers[family] = (tables[0], tables[1])
-    up, down = _powers[family]
-    return up[:size], down[:size]
+def _power_table(size: int, family: int) -> np.ndarray:
+    steps = np.full(size, _MULTIPLIERS[family], dtype=_U64)
+    steps[0] = 1
+    return np.multiply.accumulate(steps)
 
 
 @dataclass(frozen=True)
@@ -95,11 +86,15 @@ class Words:
         """A 64-bit hash of each word; families are independent of each other."""
         if not len(self.starts):
             return np.zeros(0, dtype=_U64)
-        up, down = _power_tables(len(self.data) + 1, family)
-        sums = np.zeros(len(self.data) + 1, dtype=_U64)
-        np.cumsum(_VALUES[self.lower, family][self.data] * up[:-1], out=sums[1:])
-        return mix((sums[self.ends] - sums[self.starts]) * down[self.starts])
-
+        first = self.starts[0]
+        data = self.data[first : self.ends[-1]]
+        # Each byte's place in its word. Bytes between words count for none of them.
+        places = np.arange(len(data)) - np.repeat(self.starts - first, np.diff(self.starts, append=self.ends[-1]))
+        longest = int((self.ends - self.starts).max())
+        powers = _power_table(longest, family)[np.minimum(places, longest - 1)]
+        sums = np.zeros(len(data) + 1, dtype=_U64)
+        np.cumsum(_VALUES[self.lower, family][data] * powers, out=sums[1:])
+        return mix(sums[self.ends - first] - sums[self.starts - first])
 
     def texts(self, which: np.ndarray) -> list[str]:
         """The chosen words as they stand."""
@@ -111,6 +106,9 @@ class Words:
 KEPT_WORDS = 200_000
 """Results by word that a task remembers. More distinct words only cost time, never memory."""
 
+_NEW_WORDS = 8_192
+"""Words that are computed together."""
+
 
 def by_distinct_word[T](
     words: Words, compute: Callable[[list[str]], list[T]], kept: dict[int, T], most: int = KEPT_WORDS
@@ -125,8 +123,9 @@ def by_distinct_word[T](
         kept.clear()
     names = keys.tolist()
     new = np.array([n for n, key in enumerate(names) if key not in kept], dtype=np.int64)
-    if len(new):
-        kept.update(zip(keys[new].tolist(), compute(words.texts(first[new])), strict=True))
+    for start in range(0, len(new), _NEW_WORDS):
+        some = new[start : start + _NEW_WORDS]
+        kept.update(zip(keys[some].tolist(), compute(words.texts(first[some])), strict=True))
     return [kept[key] for key in names], places
 
 
