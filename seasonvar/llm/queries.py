@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 from seasonvar.llm.contamination import benchmark_hits
 from seasonvar.llm.language import language_of, learn_languages
 from seasonvar.llm.near import near_duplicates
+from seasonvar.llm.notices import NAMES, license_notices
 from seasonvar.llm.packed import read_token_files, write_token_files
 from seasonvar.llm.passages import without_repeated_passages
 from seasonvar.llm.pieces import pieces_and_text, read_model
 from seasonvar.llm.private import KINDS, private_spans
 from seasonvar.llm.urls import Rule, judge_url
 from seasonvar.llm.vectors import top_products, whole_components
+from seasonvar.llm.whitening import scaled_vector, whiten
 from seasonvar.llm.work import work_path
 from seasonvar.sources.tables import read_data_table
 
@@ -139,3 +141,44 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
         _hex(F.btrim(F.to_json("ids"), F.lit("[]"))).alias("ids_sha256"),
         _hex(F.col("decoded")).alias("decoded_sha256"),
     )
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which licenses each document names or quotes.
+
+    ``base_labels`` and the columns before it count names of licenses word by word; ``labels`` also has those whose
+    notices stand there with a few edits.
+    """
+    found = license_notices("text").alias("found")
+    docs = read_data_table(spark, data_dir, "documents").select("doc_id", found).select("doc_id", "found.*")
+    names = F.filter("hits", lambda hit: hit["phrase"].isin([name.phrase for name in NAMES]))
+
+    def labels(hits: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(hits["label"])), ",")
+
+    return docs.withColumn("names", names).select(
+        "doc_id",
+        "n_words",
+        F.size("names").cast("long").alias("n_base"),
+        F.array_min(F.col("names.word")).alias("first_word"),
+        F.array_max(F.col("names.word")).alias("last_word"),
+        labels(F.col("names")).alias("base_labels"),
+        labels(F.col("hits")).alias("labels"),
+        "score",
+    )
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding on the eight strongest decorrelated components, one row for each of them."""
+    vectors = read_data_table(spark, data_dir, "embeddings")
+    found = whiten(vectors, scaled_vector("embedding"))
+    each = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "c")
+    return found.select("vec_id", "n", "deviation", "identity_error", each).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        "n",
+        "deviation",
+        "c.whitened",
+        "c.explained",
+        "identity_error",
+    )

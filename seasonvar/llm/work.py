@@ -2,23 +2,20 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seasonvar.sources.tables import work_dir
+
 
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh path under the session's checkpoint folder (``spark.checkpoint.dir``).
 
-    A session that names none, as on a single machine, gets a temporary folder.
+    Fails if the session names none: executors can't read what others write to their own disks.
     """
-    context = spark.sparkContext
-    if not context.getCheckpointDir():
-        named = spark.conf.get("spark.checkpoint.dir", None)
-        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="checkpoints-"))
-    return f"{context.getCheckpointDir()}/{name}-{uuid.uuid4().hex}"
+    return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
 def stored(rows: DataFrame, name: str) -> DataFrame:
