@@ -103,8 +103,8 @@ class LanguageModels:
         rows = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
         return np.where(self.keys[rows] == hashes, rows, -1)
 
-    def word_bits(self, words: list[str]) -> list[np.ndarray]:
-        """For each word, its surprise in bits under each language, and its length last.
+    def word_bits(self, words: list[str]) -> list[bytes]:
+        """For each word, its surprise in bits under each language, and its length last, as doubles.
 
         A word without a letter has length 0.
         """
@@ -127,21 +127,23 @@ class LanguageModels:
         lengths = [
             len(word) + 1 if any(map(str.isalpha, word)) else 0 for word in words
         ]
-        return list(np.column_stack([totals, lengths]))
+        data = np.column_stack([totals, lengths]).tobytes()
+        size = len(data) // len(words)
+        return [data[start : start + size] for start in range(0, len(data), size)]
 
-    def judge(self, texts: pa.Array, kept: dict[int, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    def judge(self, texts: pa.Array, kept: dict[int, bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Bits a character of each text under each language, and the characters counted."""
         words = find_words(texts, _LETTERS)
         results, places = by_distinct_word(words, self.word_bits, kept)
         totals = np.zeros((len(words.starts) + 1, len(self.languages) + 1))
         if results:
-            table = np.array(results)
+            table = np.frombuffer(b"".join(results)).reshape(len(results), -1).copy()
             table[table[:, -1] == 0] = 0
             np.cumsum(table[places], axis=0, out=totals[1:])
         own = totals[words.bounds[1:]] - totals[words.bounds[:-1]]
         return own[:, :-1] / np.maximum(own[:, -1:], 1), np.rint(own[:, -1])
 
-    def results(self, texts: pa.Array, kept: dict[int, np.ndarray]) -> pa.StructArray:
+    def results(self, texts: pa.Array, kept: dict[int, bytes]) -> pa.StructArray:
         if self.languages:
             bits, lengths = self.judge(texts, kept)
         else:
@@ -254,9 +256,9 @@ def language_of(text: Column | str, models: LanguageModels) -> Column:
 
     @F.arrow_udf(_RESULT)
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        kept: dict[int, np.ndarray] = {}
+        kept: dict[int, bytes] = {}
         for texts in batches:
-            parts = [models.results(texts[a:b], kept) for a, b in slices(texts)]
-            yield pa.concat_arrays(parts) if parts else models.results(texts, kept)
+            for a, b in slices(texts):
+                yield models.results(texts[a:b], kept)
 
     return judge(text)

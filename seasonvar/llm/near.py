@@ -75,24 +75,20 @@ def _signature(text: Column, count: int) -> Column:
     @F.arrow_udf("n_shingles long, content binary, bands array<long>")
     def sign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            sizes, contents, bands = [], [], []
             for a, b in slices(texts):
                 sets = shingle_sets(texts[a:b])
-                sizes += map(len, sets)
                 full = [own for own in sets if len(own)]
                 found = iter(band_hashes(full, count) if full else ())
-                for own in sets:
-                    digest = blake2b(own.tobytes(), digest_size=16).digest()
-                    contents.append(digest if len(own) else None)
-                    bands.append(next(found) if len(own) else None)
-            yield pa.StructArray.from_arrays(
-                [
-                    pa.array(sizes, pa.int64()),
-                    pa.array(contents, pa.binary()),
-                    pa.array(bands, pa.list_(pa.int64())),
-                ],
-                ["n_shingles", "content", "bands"],
-            )
+                digests = [blake2b(own.tobytes(), digest_size=16).digest() if len(own) else None for own in sets]
+                bands = [next(found) if len(own) else None for own in sets]
+                yield pa.StructArray.from_arrays(
+                    [
+                        pa.array(map(len, sets), pa.int64()),
+                        pa.array(digests, pa.binary()),
+                        pa.array(bands, pa.list_(pa.int64())),
+                    ],
+                    ["n_shingles", "content", "bands"],
+                )
 
     return sign(text)
 
@@ -101,8 +97,9 @@ def _shingles(text: Column) -> Column:
     @F.arrow_udf("array<long>")
     def shingle(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            sets = [own.view(np.int64) for a, b in slices(texts) for own in shingle_sets(texts[a:b])]
-            yield pa.array(sets, pa.list_(pa.int64()))
+            for a, b in slices(texts):
+                sets = [own.view(np.int64) for own in shingle_sets(texts[a:b])]
+                yield pa.array(sets, pa.list_(pa.int64()))
 
     return shingle(text)
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 """Text handled at a time: bounds the working arrays to about 50 times this many bytes."""
 
 _U64 = np.uint64
@@ -106,7 +106,7 @@ class Words:
 KEPT_WORDS = 200_000
 """Results by word that a task remembers. More distinct words only cost time, never memory."""
 
-_NEW_WORDS = 8_192
+_NEW_WORDS = 4_096
 """Words that are computed together."""
 
 
@@ -144,7 +144,11 @@ def codes_by_word(
 
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Cut a text column into (first, last) row ranges of about ``limit`` bytes, no row split."""
+    """Cut a text column into (first, last) row ranges of about ``limit`` bytes, no row split.
+
+    Spark reuses Python workers, so what earlier columns took up is given back first.
+    """
+    pa.default_memory_pool().release_unused()
     sizes = np.diff(text_offsets(texts))
     first = held = 0
     for row, size in enumerate(sizes.tolist()):
