@@ -75,3 +75,22 @@ def calendar_year(c: Column | str) -> Column:
 def calendar_month(c: Column | str) -> Column:
     """Calendar month (1 to 12) of a date, NULL when the date is."""
     return F.month(_col(c))
+
+
+# A complete local time with its offset from UTC, as in '2015-03-31T23:00:00+02:00'.
+FULL_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d[+-]\d\d:\d\d\z"
+
+
+def to_instant(c: Column | str) -> Column:
+    """The instant a complete reading time stands for, in seconds since 1970 in UTC.
+
+    White space around it is ignored. Text without seconds or offset, impossible times and offsets
+    beyond 18 hours give NULL. The session's time zone doesn't matter.
+    """
+    text = F.regexp_replace(_col(c), r"^\s+|\s+\z", "")
+    return F.when(text.rlike(FULL_TIME), F.unix_seconds(text.try_cast("timestamp")))
+
+
+def instant_year(seconds: Column | str) -> Column:
+    """The calendar year of an instant, in UTC."""
+    return F.year(F.date_from_unix_date(F.floor(_col(seconds) / 86_400).cast("int")))
