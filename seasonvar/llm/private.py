@@ -5,6 +5,9 @@ A word in the same text may still reveal one (a rare surname next to an address)
 does is estimated from the whole corpus: the information that the word gives about the entity, as
 a share of all the information needed to name the entity. Words above a threshold are marked
 wherever they stand, also in texts without the entity.
+
+Every word of a text meets the entities in it at least once, so one meeting only counts if both stand
+close together. Words that stand far apart must meet again in other texts.
 """
 
 from __future__ import annotations
@@ -15,12 +18,13 @@ from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seasonvar.llm.work import row_key, stored
-from seasonvar.llm.words import byte_classes, find_words, slices, text_offsets
+from seasonvar.llm.words import Words, byte_classes, find_words, slices, text_offsets
 
 KINDS = ("email", "ip", "card", "phone", "term")
 DISCLOSURE = 0.95
@@ -30,6 +34,10 @@ PRIOR_TEXTS = 0.2
 """Weight, in texts, of the assumption that a term says nothing about an entity. It keeps chance
 meetings in a few dozen texts from counting as evidence and fades as the corpus grows."""
 
+BESIDE = 5
+"""Words that may stand between a word and an entity that belong together. At twice that distance a single meeting
+says nothing."""
+
 FILTER_BITS = 1 << 29
 """Most bits of the filter that every task gets (64 MB). From some hundred million revealing terms on
 it lets more words through to the exact join; results stay the same."""
@@ -41,6 +49,7 @@ _EMAIL = re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_SLICE_BITS = 19
 _LETTERS = byte_classes(bytes([*range(0x00, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]))
 
 
@@ -95,31 +104,56 @@ def _entity(text: str, kind: str, start: int, end: int) -> int:
     return _hash(f"{kind} {name}")
 
 
-def _distinct_words(texts: pa.Array) -> Iterator[np.ndarray]:
-    """Hashes of each text's distinct words."""
-    for a, b in slices(texts):
-        words = find_words(texts[a:b], _LETTERS, lower=True)
-        hashes, bounds = words.hashes().view(np.int64), words.bounds.tolist()
-        yield from (np.unique(hashes[i:j]) for i, j in zip(bounds, bounds[1:], strict=False))
+_NEAR = pa.struct([("entity", pa.int64()), ("term", pa.int64()), ("gap", pa.int32())])
+
+
+def _characters(words: Words) -> np.ndarray:
+    """How many characters begin before each byte: bytes that continue one do not count."""
+    return np.append(0, np.cumsum((words.data & 0xC0) != 0x80))
+
+
+def _words_of(text: str, spans: list[tuple[str, int, int]]) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
+    """Hashes of a text's distinct words, and for each entity the words that stand near it.
+
+    These come with the number of words between both, the smallest if they meet more than once.
+    """
+    words = find_words(pa.array([text]), _LETTERS, lower=True)
+    hashes, characters = words.hashes().view(np.int64), _characters(words)
+    starts, ends = characters[words.starts], characters[words.ends]
+    near: dict[tuple[int, int], int] = {}
+    for kind, start, end in spans:
+        entity = _entity(text, kind, start, end)
+        before, after = int(np.searchsorted(ends, start, side="right")), int(np.searchsorted(starts, end))
+        beside = [(before - 1 - gap, gap) for gap in range(min(2 * BESIDE, before))]
+        beside += [(after + gap, gap) for gap in range(min(2 * BESIDE, len(hashes) - after))]
+        for place, gap in beside:
+            key = entity, int(hashes[place])
+            near[key] = min(gap, near.get(key, gap))
+    return np.unique(hashes), [(*key, gap) for key, gap in near.items()]
 
 
 def _entities(text: Column) -> Column:
-    """Each text's spans by pattern and, if there are any, its distinct entities and words."""
+    """Each text's spans by pattern and, if there are any, its distinct entities and words, and
+    which words stand near which entity."""
 
-    @F.arrow_udf(f"spans {SPANS}, entities array<long>, terms array<long>")
+    @F.arrow_udf(
+        f"spans {SPANS}, entities array<long>, terms array<long>, "
+        "near array<struct<entity: long, term: long, gap: int>>"
+    )
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            spans, entities = [], []
+            spans, entities, terms, near = [], [], [], []
             for text in texts:
                 whole = text.as_py() or ""
-                spans.append(pattern_spans(whole))
-                entities.append(list({_entity(whole, *span) for span in spans[-1]}))
-            held = _distinct_words(texts.filter(pa.array([bool(own) for own in spans], pa.bool_())))
-            terms = [next(held) if own else [] for own in spans]
+                spans.append(own := pattern_spans(whole))
+                entities.append(list({_entity(whole, *span) for span in own}))
+                held, beside = _words_of(whole, own) if own else ([], [])
+                terms.append(held)
+                near.append(beside)
             longs = pa.list_(pa.int64())
             yield pa.StructArray.from_arrays(
-                [_structs(spans, _SPAN), pa.array(entities, longs), pa.array(terms, longs)],
-                ["spans", "entities", "terms"],
+                [_structs(spans, _SPAN), pa.array(entities, longs), pa.array(terms, longs), _structs(near, _NEAR)],
+                ["spans", "entities", "terms", "near"],
             )
 
     return find(text)
@@ -145,14 +179,16 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _one_for_all(entities: DataFrame) -> DataFrame:
-    """One entity for all that stand in the same texts: what reveals one of them reveals the others.
+    """For each ``entity`` the one that stands for all in the same texts (``chosen``), with their number.
 
-    So a text that lists thousands of addresses does not pair each of them with each word.
+    What reveals one of them reveals the others. So a text that lists thousands of addresses does not
+    pair each of them with each word.
     """
     number = [F.sum(F.xxhash64(F.lit(n), "row").cast("decimal(20,0)")).alias(f"texts_{n}") for n in (0, 1)]
-    found = entities.groupBy("entity").agg(F.count("*").alias("entity_texts"), *number)
-    found = found.groupBy("entity_texts", "texts_0", "texts_1").agg(F.min("entity").alias("entity"))
-    return found.select("entity", "entity_texts")
+    found = stored(entities.groupBy("entity").agg(F.count("*").alias("entity_texts"), *number), "entity-texts")
+    same = ["entity_texts", "texts_0", "texts_1"]
+    chosen = found.groupBy(*same).agg(F.min("entity").alias("chosen"))
+    return found.join(chosen, same).select("entity", "chosen", "entity_texts")
 
 
 def _revealing_terms(found: DataFrame, texts: DataFrame, disclosure: float) -> DataFrame:
@@ -169,26 +205,48 @@ def _revealing_terms(found: DataFrame, texts: DataFrame, disclosure: float) -> D
 
     entities = found.select("row", F.explode("entities").alias("entity"))
     chosen = stored(_one_for_all(entities), "chosen-entities")
-    pairs = words.join(possible, "term").join(entities.join(chosen, "entity"), "row")
-    pairs = pairs.groupBy("entity", "term").agg(
+    # Far apart, only words and entities of several texts can say anything about each other.
+    again = entities.join(chosen.where("entity_texts > 1"), "entity").select("row", "chosen", "entity_texts").distinct()
+    far = words.join(possible.where("texts > 1"), "term").join(again, "row").groupBy("chosen", "term").agg(
         F.count("*").alias("both"), F.first("texts").alias("texts"), F.first("entity_texts").alias("entity_texts")
     )
+    near = found.select("row", F.inline("near")).join(chosen, "entity").join(possible, "term")
+    near = near.groupBy("chosen", "term").agg(
+        F.count_distinct("row").alias("both"), F.first("texts").alias("texts"),
+        F.first("entity_texts").alias("entity_texts"), F.min("gap").alias("gap"),
+    )
+    # Both count meetings, but only the far pairs count all of them.
+    pairs = far.withColumn("gap", F.lit(2 * BESIDE)).unionByName(near).groupBy("chosen", "term").agg(
+        *(F.max(name).alias(name) for name in ("both", "texts", "entity_texts")), F.min("gap").alias("gap")
+    )
     # Information the term gives, log(P(entity | term) / P(entity)), over all that there is.
+    doubt = F.greatest(F.col("gap") / BESIDE - 1, F.lit(0.0))
     share = F.col("entity_texts") / F.lit(float(total))
-    given = (F.col("both") + PRIOR_TEXTS * share) / (F.col("texts") + PRIOR_TEXTS)
+    given = (F.col("both") - doubt + PRIOR_TEXTS * share) / (F.col("texts") + PRIOR_TEXTS)
     whole = -F.log(share)
     return pairs.where((whole > 0) & (whole + F.log(given) >= disclosure * whole)).select("term").distinct()
 
 
 def _filter_of(terms: DataFrame) -> np.ndarray:
-    """A set bit for each term, at the place that its hash's last bits name."""
+    """A set bit for each term, at the place that its hash's last bits name.
+
+    Tasks set the bits, slice by slice, so only whole slices of bytes reach the driver.
+    """
     size = min(FILTER_BITS, max(1 << 10, 1 << (16 * terms.count()).bit_length()))
-    place = F.col("term").bitwiseAND(F.lit(size - 1))
-    byte = F.shiftright(place, 3).alias("byte")
-    bit = F.expr("shiftleft(1, cast(term & 7 as int))")
-    found = terms.groupBy(byte).agg(F.bit_or(bit).cast("short").alias("bits")).toArrow()
+    width = min(size, 1 << _SLICE_BITS)
+
+    def set_bits(places: pd.DataFrame) -> pd.DataFrame:
+        bits = np.zeros(width, dtype=np.uint8)
+        bits[places["place"] % width] = 1
+        packed = np.packbits(bits, bitorder="little").tobytes()
+        return pd.DataFrame({"slice": [places["place"].iloc[0] // width], "bits": [packed]})
+
+    place = F.col("term").bitwiseAND(F.lit(size - 1)).alias("place")
+    slices_of = terms.select(place).distinct().groupBy(F.floor(F.col("place") / width))
     bits = np.zeros(size // 8, dtype=np.uint8)
-    bits[found["byte"].to_numpy()] = found["bits"].to_numpy().astype(np.uint8)
+    for row in slices_of.applyInPandas(set_bits, "slice long, bits binary").toLocalIterator():
+        first = row["slice"] * width // 8
+        bits[first : first + width // 8] = np.frombuffer(row["bits"], dtype=np.uint8)
     return bits
 
 
@@ -201,8 +259,7 @@ def _places(text: Column, terms: DataFrame) -> Column:
         hashes = words.hashes()
         place = hashes & np.uint64(8 * len(bits) - 1)
         hit = np.flatnonzero(bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1)
-        # Positions in characters: bytes that continue one do not count.
-        characters = np.append(0, np.cumsum((words.data & 0xC0) != 0x80))
+        characters = _characters(words)
         offsets = text_offsets(texts.fill_null(""))
         owner = np.searchsorted(words.bounds, hit, side="right") - 1
         begin = characters[(offsets - offsets[0])[owner]]
@@ -210,8 +267,7 @@ def _places(text: Column, terms: DataFrame) -> Column:
         found: list[list[tuple]] = [[] for _ in range(len(texts))]
         rows = (owner, hashes[hit].view(np.int64), starts, ends)
         for n, *at in zip(*(column.tolist() for column in rows), strict=True):
-            if at[2] - at[1] > 2:
-                found[n].append(tuple(at))
+            found[n].append(tuple(at))
         for n, own in enumerate(found):
             if own and "@" in (whole := texts[n].as_py()):
                 emails = [m.span() for m in _EMAIL.finditer(whole) if m[1]]
@@ -237,8 +293,8 @@ def private_spans(
 ) -> DataFrame:
     """Personal data in each whole text: the id, ``row`` (see :func:`row_key`) and ``spans``.
 
-    ``spans`` holds entities found by pattern, then the ``term`` spans: words of three letters or more
-    that reveal an entity, judged by how both are spread over all texts. They are marked in every
+    ``spans`` holds entities found by pattern, then the ``term`` spans: words that
+    reveal an entity, judged by how near both stand and how they are spread over all texts. They are marked in every
     text, with or without the entity. NULL and empty texts have no spans. Positions are code points, ends
     exclusive. There is one result row for each row of ``docs``.
     """
@@ -253,7 +309,7 @@ def private_spans(
     terms = places.groupBy("row")
     terms = terms.agg(F.sort_array(F.collect_set(span)).alias("terms"))
     spans = F.when(F.col("terms").isNull(), F.col("spans")).otherwise(F.concat("spans", "terms"))
-    found = found.drop("entities", "terms").join(terms, "row", "left")
+    found = found.drop("entities", "terms", "near").join(terms, "row", "left")
     return found.select(id_col, "row", spans.alias("spans"))
 
 

@@ -150,6 +150,21 @@ def test_revealing_terms_are_generalised_wherever_they_stand(spark):
     assert all(clean[n] == common for n in range(300))
 
 
+def test_only_rare_words_beside_an_entity_are_generalised(spark):
+    # Made-up people. One text holds an address and hundreds of words that stand nowhere else.
+    common = "common words are here today " * 12
+    rare = " ".join(f"rare{'abcdefghij'[n // 26 % 10]}{chr(97 + n % 26)}" for n in range(250))
+    rows = [(n, common) for n in range(300)]
+    rows += [(300, f"{rare} {common}Zyxgard zed@mail.example {common}{rare}"), (301, f"today Li li@mail.example {common}")]
+    rows += [(302, f"{common}李伟 4111 1111 1111 1111 here today"), (303, f"words {rare[:6]}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    clean = {row["doc_id"]: row["text"] for row in private.sanitise(docs).collect()}
+    assert clean[300] == f"{rare} {common}[term] [email] {common}{rare}"
+    assert clean[301] == f"today [term] [email] {common}"
+    assert clean[302] == f"{common}[term] [card] here today"
+    assert all(clean[n] == common for n in range(300)) and clean[303] == rows[303][1]
+
+
 def test_benchmark_words_equal_a_plain_search(spark):
     draw = random.Random(4)
     words = ["A", "b", "c,", "é"]
