@@ -10,16 +10,18 @@ word. Many documents are searched side by side, each in stretches that move on b
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seasonvar.llm.words import ALPHANUMERIC, find_words, mix, slices
+from seasonvar.llm.words import ALPHANUMERIC, find_words, gram_starts, mix, slices
+from seasonvar.llm.work import stored
 
-MOST_BENCHMARK_BYTES = 64 << 20
-"""Benchmark text that one search holds in each task. Search a larger set in parts."""
+PART_BYTES = 16 << 20
+"""Benchmark text that one search holds in each task. A larger benchmark is searched in parts."""
 
 _STRETCH = 256
 _SHIFT_BITS = 20
@@ -27,20 +29,20 @@ _RESULT = "n_words long, hits array<struct<start: int, end: int>>, items array<s
 
 
 class _PatternsOfLength:
-    """Shift table and suffix buckets of all patterns of one length."""
+    """Shift table and suffix buckets of all patterns of one length.
 
-    def __init__(self, patterns: np.ndarray, items: np.ndarray):
-        length = patterns.shape[1]
-        self.length, self.block = length, min(2, length)
+    A pattern is the place in ``words`` where it begins, so overlapping ones share their words.
+    """
+
+    def __init__(self, words: np.ndarray, starts: np.ndarray, items: np.ndarray, length: int):
+        self.length, self.block, self.words = length, min(2, length), words
         self.shifts = np.full(1 << _SHIFT_BITS, length - self.block + 1, dtype=np.int64)
         for end in range(self.block - 1, length):
-            keys = self.block_keys(patterns.reshape(-1), np.arange(len(patterns)) * length + end)
+            keys = self.block_keys(words, starts + end)
             np.minimum.at(self.shifts, keys & np.uint64((1 << _SHIFT_BITS) - 1), length - 1 - end)
-        suffixes = self.block_keys(
-            patterns.reshape(-1), np.arange(len(patterns)) * length + length - 1
-        )
+        suffixes = self.block_keys(words, starts + length - 1)
         order = np.argsort(suffixes)
-        self.suffixes, self.patterns, self.items = suffixes[order], patterns[order], items[order]
+        self.suffixes, self.starts, self.items = suffixes[order], starts[order], items[order]
 
     def block_keys(self, words: np.ndarray, ends: np.ndarray) -> np.ndarray:
         keys = words[ends]
@@ -69,7 +71,7 @@ class _PatternsOfLength:
         rows = np.repeat(low - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
         same = np.ones(len(rows), dtype=bool)
         for offset in range(self.length):
-            same[same] = self.patterns[rows[same], offset] == words[starts[same] + offset]
+            same[same] = self.words[self.starts[rows[same]] + offset] == words[starts[same] + offset]
         return starts[same], self.items[rows[same]]
 
 
@@ -78,17 +80,16 @@ class PatternSet:
 
     def __init__(self, items: list[str | None], texts: list[str | None], window: int):
         words = find_words(pa.array(texts, pa.string()), ALPHANUMERIC, lower=True)
-        hashes = words.hashes()
-        by_length: dict[int, list[tuple[np.ndarray, int]]] = {}
-        for n, (first, last) in enumerate(zip(words.bounds, words.bounds[1:], strict=False)):
-            length = min(window, last - first)
-            for start in range(first, last - length + 1) if length else ():
-                by_length.setdefault(int(length), []).append((hashes[start : start + length], n))
-        self.names = items
-        self.groups = [
-            _PatternsOfLength(np.array([p for p, _ in own]), np.array([n for _, n in own]))
-            for own in by_length.values()
-        ]
+        hashes, sizes = words.hashes(), np.diff(words.bounds)
+        self.names, self.groups = items, []
+        for length in np.unique(np.minimum(sizes, window)).tolist():
+            if not length:
+                continue
+            starts = gram_starts(words.bounds, length)
+            owners = np.searchsorted(words.bounds, starts, side="right") - 1
+            # Shorter items are patterns as a whole.
+            own = (sizes[owners] == length) | (length == window)
+            self.groups.append(_PatternsOfLength(hashes, starts[own], owners[own], length))
 
     def search(self, texts: pa.Array) -> pa.StructArray:
         words = find_words(texts, ALPHANUMERIC, lower=True)
@@ -141,15 +142,12 @@ def benchmark_hits(
     - ``items``: ids, as text and sorted as text, of the items that occur.
 
     NULL and empty texts have no words. Items without words match nothing; items without an id hit
-    words but are not listed; items that share an id count as one. The benchmark is held in memory
-    by each task: a set of more than ``MOST_BENCHMARK_BYTES`` is refused.
+    words but are not listed; items that share an id count as one. Each task holds the whole benchmark in
+    memory: :func:`with_benchmark_hits` searches one of any size.
     """
     patterns = benchmark.select(
         F.col(item_col).cast("string").alias("item"), F.col(text_col).alias("text")
     )
-    size = patterns.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > MOST_BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark holds {size} bytes; search it in smaller parts")
     rows = patterns.orderBy("item", "text").collect()
     names, texts = [row["item"] for row in rows], [row["text"] for row in rows]
 
@@ -161,3 +159,61 @@ def benchmark_hits(
             yield pa.concat_arrays(parts) if parts else found.search(batch)
 
     return search(text)
+
+
+def _merged(hits: Column) -> Column:
+    """Ranges that overlap or touch, put together."""
+
+    def add(found: Column, hit: Column) -> Column:
+        last = F.try_element_at(found, F.lit(-1))
+        longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], hit["end"]).alias("end"))
+        grown = F.concat(F.slice(found, 1, F.greatest(F.size(found) - 1, F.lit(0))), F.array(longer))
+        return F.when(last["end"] >= hit["start"], grown).otherwise(F.concat(found, F.array(hit)))
+
+    none = F.array().cast("array<struct<start: int, end: int>>")
+    return F.aggregate(F.array_sort(hits), none, add)
+
+
+def with_benchmark_hits(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    into: str = "benchmark",
+    window: int = 10,
+    text_col: str = "text",
+    part_bytes: int = PART_BYTES,
+) -> DataFrame:
+    """The documents with a column ``into`` that holds what :func:`benchmark_hits` finds.
+
+    A benchmark (``item_id`` and ``text``) of more than ``part_bytes`` is cut into parts by a hash of its items. Each
+    part is searched in a pass of its own, which keeps only the texts it hits.
+    """
+    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(1, -(-size // part_bytes))
+    part_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
+    first, *others = (benchmark.where(part_of == part) for part in range(parts))
+    found = docs.withColumn(into, benchmark_hits(text_col, first, window))
+    if not others:
+        return found
+    text = F.col(text_col)
+    # 128 bits stand for a text.
+    key = [F.xxhash64(text).alias("k1"), F.xxhash64(F.lit(1), text).alias("k2")]
+    texts = docs.select(text.alias("text"), *key).where("text is not null")
+    hit = [
+        stored(
+            texts.select("k1", "k2", benchmark_hits("text", part, window).alias("more")).where(F.size("more.hits") > 0),
+            "benchmark-part",
+        )
+        for part in others
+    ]
+    more = reduce(DataFrame.union, hit).distinct().groupBy("k1", "k2").agg(
+        F.flatten(F.collect_list("more.hits")).alias("hits"), F.flatten(F.collect_list("more.items")).alias("items")
+    )
+    keyed = found.select(F.struct("*").alias("doc"), *key).join(more, ["k1", "k2"], "left")
+    own = F.col("doc")[into]
+    both = F.struct(
+        own["n_words"].alias("n_words"),
+        _merged(F.concat(own["hits"], "hits")).alias("hits"),
+        F.array_sort(F.array_distinct(F.concat(own["items"], "items"))).alias("items"),
+    )
+    whole = F.when(F.col("hits").isNull(), own).otherwise(both).alias(into)
+    return keyed.select(*(F.col("doc")[name].alias(name) for name in found.columns if name != into), whole)

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seasonvar.llm.contamination import benchmark_hits
+from seasonvar.llm.contamination import with_benchmark_hits
 from seasonvar.llm.language import language_of, learn_languages
 from seasonvar.llm.near import near_duplicates
 from seasonvar.llm.notices import NAMES, license_notices
@@ -75,9 +75,9 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document stand in benchmark passages, and of which items."""
     docs = read_data_table(spark, data_dir, "documents")
-    found = benchmark_hits("text", read_data_table(spark, data_dir, "benchmark"))
+    found = with_benchmark_hits(docs.select("doc_id", "text"), read_data_table(spark, data_dir, "benchmark"))
     hit = F.aggregate("hits", F.lit(0).cast("long"), lambda n, hit: n + hit["end"] - hit["start"])
-    return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*").select(
+    return found.select("doc_id", "benchmark.*").select(
         "doc_id",
         "n_words",
         hit.alias("n_hit"),

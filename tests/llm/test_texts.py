@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seasonvar.llm import counts, packed, pieces, private, urls
-from seasonvar.llm.contamination import benchmark_hits
+from seasonvar.llm.contamination import benchmark_hits, with_benchmark_hits
 from seasonvar.llm.language import UNKNOWN, language_of, learn_languages
 
 # Made-up texts with odd white space, case, scripts, marks and repeats.
@@ -174,7 +174,14 @@ def test_benchmark_words_equal_a_plain_search(spark):
     texts = [None, "", "?!", "zz"] + [" ".join(draw.choices(words, k=draw.randint(1, 900))) for _ in range(30)]
     docs = spark.createDataFrame([(n, t) for n, t in enumerate(texts)], "doc_id long, text string")
     pattern = re.compile(r"[a-z0-9é]+")
-    for row in docs.select("text", benchmark_hits("text", benchmark, window=4).alias("r")).collect():
+    rows = docs.select("text", benchmark_hits("text", benchmark, window=4).alias("r")).collect()
+    # The same in parts of a few bytes, also for repeated documents and with clashing names.
+    clash = docs.union(docs).withColumns({"hits": F.lit(1), "k1": F.lit(2), "r": F.lit(3)})
+    in_parts = with_benchmark_hits(clash, benchmark, into="r", window=4, part_bytes=30).select("text", "r").collect()
+    assert sorted(in_parts, key=str) == sorted(rows * 2, key=str)
+    assert with_benchmark_hits(docs, benchmark.limit(0)).where("size(benchmark.hits) > 0").isEmpty()
+    assert with_benchmark_hits(docs.limit(0), benchmark, part_bytes=30).collect() == []
+    for row in rows:
         own, hit, names = pattern.findall((row["text"] or "").lower()), set(), set()
         for item, text in items:
             passage = pattern.findall((text or "").lower())
