@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasonvar.llm import near
-from seasonvar.llm.contamination import benchmark_hits
+from seasonvar.llm.contamination import with_benchmark_hits
 from seasonvar.llm.language import language_of, learn_languages
 from seasonvar.llm.pieces import pieces_and_text, read_model
 from seasonvar.llm.private import sanitise
@@ -37,7 +37,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
     benchmark = read_data_table(spark, data_dir, "benchmark")
-    return docs.where(F.size(benchmark_hits("text", benchmark)["hits"]) == 0)
+    found = with_benchmark_hits(docs, benchmark, into="benchmark_hits")
+    return found.where(F.size("benchmark_hits.hits") == 0).drop("benchmark_hits")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
