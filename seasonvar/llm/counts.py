@@ -1,9 +1,10 @@
 """Token counts that follow edits without encoding the whole text again.
 
 A text is cut before spaces that begin a word, and between a word and punctuation: byte-level
-pre-tokens never reach over such a cut, so the parts can be counted one by one. Some parts in a row are a leaf of the text's segment
-tree, which keeps the leaves' lengths and the token sums of all subtrees. An edit touches a few
-leaves; only their new text is encoded, and the sums on the way to the root are updated.
+pre-tokens never reach over such a cut, so the parts can be counted one by one. Some parts in a row
+are a leaf of the text's segment tree, which keeps the leaves' lengths and the token sums of all
+subtrees. An edit touches a few leaves; only their new text is encoded, and the sums on the way to
+the root are updated. A leaf that outgrows twice its size is split.
 """
 
 from __future__ import annotations
@@ -150,17 +151,29 @@ def _follow(
             groups[-1] = (groups[-1][0], max(b, groups[-1][1]), [*groups[-1][2], edits[n]])
         else:
             groups.append((a, b, [edits[n]]))
-    encoded = 0
+    encoded, changed = 0, []
     for a, b, own in groups:
         begin = int(starts[a])
         moved = [e | {"start": e["start"] - begin, "end": e["end"] - begin} for e in own]
         new = apply_edits(text[begin : int(starts[b + 1])], moved)
         encoded += len(new)
-        _set_leaf(tree, a, sum(sum(counts) for _, counts in counter.leaves(pa.array([new]))))
-        lengths[a] = len(new)
-        for leaf in range(a + 1, b + 1):
-            _set_leaf(tree, leaf, 0)
-            lengths[leaf] = 0
+        (sizes, counts), slots = counter.leaves(pa.array([new]))[0], b - a + 1
+        if slots < len(sizes) <= 2 * slots:
+            sizes, counts = ([sum(x[n : n + 2]) for n in range(0, len(x), 2)] for x in (sizes, counts))
+        spare = [0] * (slots - len(sizes))
+        changed.append((a, b, sizes + spare, counts + spare))
+    if all(len(sizes) == b - a + 1 for a, b, sizes, _ in changed):
+        for a, b, sizes, counts in changed:
+            lengths[a : b + 1] = sizes
+            for leaf, count in enumerate(counts, a):
+                _set_leaf(tree, leaf, count)
+        return encoded
+    # More leaves than before: the sums are added up anew, without encoding anything.
+    first = len(tree) // 2
+    leaves = tree[first : first + len(lengths)]
+    for a, b, sizes, counts in reversed(changed):
+        lengths[a : b + 1], leaves[a : b + 1] = sizes, counts
+    tree[:] = _grow(leaves)
     return encoded
 
 

@@ -2,59 +2,67 @@
 
 An Aho-Corasick automaton finds all vocabulary terms in one pass over an address. A term counts
 only where it stands by itself: no letter or digit on either side. One strict term blocks an
-address; soft terms, each harmless alone, block it together. A term may have several forms, as in
+address; soft terms, each harmless alone, block it together with others of their theme: a free
+loan calculator is no spam, free bets are. A term may have several forms, as in
 ``"bet bets betting"``; each of them is a hit of the first.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 STRICT_TERMS = (
-    "porn porno porns pornography pornographic pornstar pornstars pornhub", "xxx", "hentai",
+    "porn porno porns pornography pornographic pornstar pornstars pornhub", "hentai",
     "milf milfs", "camgirl camgirls", "camsex sexcam sexcams", "escorts", "fetish fetishes",
     "blowjob blowjobs", "handjob handjobs", "gangbang gangbangs", "creampie creampies", "bdsm",
     "bukkake", "cumshot cumshots", "upskirt upskirts", "striptease stripteases",
-    "sextape sextapes", "xvideos", "xnxx", "xhamster", "nsfw",
-    "spam spams spammer spammers spamming spammy spambot spambots", "viagra", "cialis", "levitra",
-    "kamagra", "warez", "keygen keygens", "sportsbook sportsbooks", "camwhore camwhores",
+    "sextape sextapes", "xvideos", "xnxx", "xhamster", "nsfw", "spambot spambots", "viagra", "cialis",
+    "levitra", "kamagra", "warez", "keygen keygens", "sportsbook sportsbooks", "camwhore camwhores",
 )
 """Words that block an address by themselves. The forms of one word stand together."""
 
-SOFT_TERMS = (
-    # Adult
-    "adult adults", "sex sexy", "nude nudes nudity", "naked", "erotic erotica", "escort",
-    "webcam webcams", "amateur amateurs", "swinger swingers", "hookup hookups", "dating",
-    "singles", "lingerie", "stripper strippers", "playboy", "boobs", "busty", "orgy orgies",
-    # Gambling
-    "casino casinos", "poker", "bet bets betting bettor bettors",
-    "gamble gambling gambler gamblers", "slot slots", "roulette", "blackjack", "baccarat", "bingo",
-    "jackpot jackpots", "lottery lotteries lotto", "wager wagers wagering",
-    "bookmaker bookmakers bookie bookies", "spins", "bonus bonuses",
-    "win wins winner winners winning",
-    # Pharmacy
-    "pill pills", "pharmacy pharmacies", "drugstore drugstores", "meds", "tramadol", "xanax",
-    "valium", "ambien", "phentermine", "oxycontin", "steroid steroids", "weightloss",
-    "enlargement", "potency", "cbd",
-    # Lures, loans and link selling
-    "free freebie freebies", "cheap cheaper cheapest", "discount discounts discounted",
-    "coupon coupons", "ad ads advert adverts", "adserver adservers", "tracker trackers tracking",
-    "popup popups", "clickbait", "backlink backlinks", "seo", "loan loans", "payday", "forex",
-    "mlm", "giveaway giveaways", "prize prizes", "guaranteed", "miracle", "replica replicas",
-    "rolex", "counterfeit counterfeits",
-    # Pirated software and media
-    "torrent torrents", "crack cracks cracked", "hack hacks hacked", "cheats", "nulled", "pirated",
-    "unlocked",
-)
-"""Words that are harmless alone. The forms of one word stand together and count once."""
+SOFT_TERMS = {
+    "adult": (
+        "adult adults", "sex sexy", "xxx", "nude nudes nudity", "naked", "erotic erotica", "escort",
+        "webcam webcams", "amateur amateurs", "swinger swingers", "hookup hookups", "dating",
+        "singles", "lingerie", "stripper strippers", "playboy", "boobs", "busty", "orgy orgies",
+    ),
+    "gambling": (
+        "casino casinos", "poker", "bet bets betting bettor bettors",
+        "gamble gambling gambler gamblers", "slot slots", "roulette", "blackjack", "baccarat", "bingo",
+        "jackpot jackpots", "lottery lotteries lotto", "wager wagers wagering", "free",
+        "bookmaker bookmakers bookie bookies", "spins", "bonus bonuses",
+        "win wins winner winners winning",
+    ),
+    "pharmacy": (
+        "pill pills", "pharmacy pharmacies", "drugstore drugstores", "meds", "tramadol", "xanax",
+        "valium", "ambien", "phentermine", "oxycontin", "steroid steroids", "weightloss",
+        "enlargement", "potency", "cbd", "cheap cheaper cheapest",
+    ),
+    "loans": ("loan loans", "payday", "forex", "mlm", "guaranteed", "instant"),
+    "lures": (
+        "freebie freebies", "clickbait", "giveaway giveaways", "prize prizes", "miracle", "popup popups",
+        "replica replicas", "rolex", "counterfeit counterfeits",
+    ),
+    "links": (
+        "spam spams spammer spammers spamming spammy", "farm farms", "backlink backlinks", "seo",
+    ),
+    "ads": ("ad ads advert adverts", "adserver adservers", "tracker trackers tracking"),
+    "piracy": (
+        "torrent torrents", "crack cracks cracked", "hack hacks hacked", "cheats", "nulled", "pirated",
+        "unlocked",
+    ),
+}
+"""Words that are harmless alone, by theme. The forms of one word stand together and count once."""
 
 SOFT_TERMS_TO_BLOCK = 2
-"""Distinct soft terms, whatever their forms, that together block an address."""
+"""Distinct soft terms of one theme, whatever their forms, that together block an address."""
 
 _RESULT = (
     "host string, path string, rule string, verdict string, "
@@ -85,15 +93,18 @@ def split_url(url: str | None) -> tuple[str, str]:
 
 
 class _Judge:
-    def __init__(self, rules: Iterable[Rule], strict: Iterable[str], soft: Iterable[str], most: int):
+    def __init__(
+        self, rules: Iterable[Rule], strict: Iterable[str], soft: Mapping[str, Iterable[str]], most: int
+    ):
         import ahocorasick
 
         self.by_host: dict[str, list[Rule]] = {}
         for rule in rules:
             self.by_host.setdefault(rule.host, []).append(rule)
         self.most = most
+        self.themes = [{term.split()[0] for term in terms} for terms in soft.values()]
         self.terms = ahocorasick.Automaton()
-        for is_strict, terms in ((False, soft), (True, strict)):
+        for is_strict, terms in ((False, chain(*soft.values())), (True, strict)):
             for forms in map(str.split, terms):
                 for form in forms:
                     self.terms.add_word(form, (is_strict, forms[0], len(form)))
@@ -127,7 +138,7 @@ class _Judge:
         strict, soft = self.found(url or "")
         if rule:
             return host, path, rule.host + rule.path, rule.verdict, strict, soft
-        blocked = bool(strict) or len(soft) >= self.most
+        blocked = bool(strict) or any(len(theme.intersection(soft)) >= self.most for theme in self.themes)
         return host, path, None, "block" if blocked else "allow", strict, soft
 
 
@@ -135,7 +146,7 @@ def judge_url(
     url: Column | str,
     rules: Iterable[Rule] = (),
     strict: Iterable[str] = STRICT_TERMS,
-    soft: Iterable[str] = SOFT_TERMS,
+    soft: Mapping[str, Iterable[str]] = SOFT_TERMS,
     soft_to_block: int = SOFT_TERMS_TO_BLOCK,
 ) -> Column:
     """Judge each address: a struct of its host and path, the rule applied (or NULL), the verdict
@@ -144,7 +155,7 @@ def judge_url(
     The longest fitting rule decides; without one, the vocabulary does. A NULL address, or one
     without ``://``, has an empty host and path and fits no rule; a NULL one is allowed.
     """
-    rules, strict, soft = list(rules), list(strict), list(soft)
+    rules, strict, soft = list(rules), list(strict), {theme: list(terms) for theme, terms in soft.items()}
 
     @F.arrow_udf(_RESULT)
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

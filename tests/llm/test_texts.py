@@ -98,6 +98,20 @@ def test_token_counts_follow_edits(spark, texts):
         assert row["after"]["tree"]["sums"][1] == len(library.encode(counts.apply_edits(old, edits)).ids)
 
 
+def test_leaves_stay_small_over_many_edits():
+    content = _tokenizer("byte_bpe_50k.json").read_text(encoding="utf-8")
+    counter, text, lengths, tree = counts.TokenCounter(content), "", [], [0]
+    draw = random.Random(3)
+    for number in range(400):
+        # All at the end first, then anywhere.
+        place = len(text) if number < 300 else draw.randrange(len(text))
+        edit = {"start": place, "end": place, "replacement": f" some more words {number}."}
+        encoded = counts._follow(counter, text, lengths, tree, [edit])
+        text = counts.apply_edits(text, [edit])
+        assert encoded < 800 and sum(lengths) == len(text)
+    assert tree[1] == len(counter.tokenizer.encode(text).ids)
+
+
 def test_personal_data_by_pattern():
     # Made-up addresses and numbers.
     parts = ["a", "@", ".", "c.d", "1", "22", "300", " ", "-", "+", "(", "x@y.z", "4111 1111 1111 1111", "10.0.0.1"]
@@ -247,6 +261,9 @@ def test_general_vocabulary():
         "http://essex.example/history", "http://a.example/bet-betting-bets", "http://a.example/winter-freedom",
         "http://a.example/en/7944?page=2&ref=x", "http://a.example/pharmacy-school", "http://a.example/torrents-of-rain",
         "http://a.example/free-cash-flow", "http://a.example/money/student-loans",
+        "http://a.example/anti-spam-policy", "http://a.example/tennis/singles-winners", "http://a.example/free-loan-calculator",
+        "http://a.example/cheap-flights/discount", "http://a.example/steroid-free-inhalers", "http://a.example/free/pharmacy-course",
+        "http://a.example/super-bowl-xxx",
     ]
     judge = urls._Judge((), urls.STRICT_TERMS, urls.SOFT_TERMS, urls.SOFT_TERMS_TO_BLOCK)
     assert [url for url in bad if judge(url)[3] != "block"] == []
