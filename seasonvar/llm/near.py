@@ -7,8 +7,8 @@ Documents that agree in a whole band of values are candidates, and links are con
 
 Large groups never meet pair by pair. Equal sets are one node. Shingles that only one node holds
 bound its similarity to every other node, which settles most pairs without comparing them. In each
-band the node with the fewest such shingles is compared with the others; only nodes that remain
-outside its component are compared with the rest.
+band the node with the fewest such shingles is compared with the others. Only nodes that remain
+outside its component look for partners of their own, through the rarest shingles they share.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seasonvar.llm.words import BLANK_SEPARATED, find_words, grams, mix, slices
@@ -138,16 +138,26 @@ def _possible(similarity: int) -> Column:
     return 100 * shared >= similarity * union
 
 
-def _possible_beside_centre(similarity: int) -> Column:
-    """The same, given how many shingles each node shares with their band's centre (``common``).
+def _rare_partners(seekers: DataFrame, members: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """Pairs ``a`` and ``b`` of a seeker and a member that may be similar.
 
-    What two nodes share is either in the centre too, or outside it and no single node's alone.
+    With each set in the order of how many nodes hold its shingles, two similar sets share one of their
+    first few, the rarest. So pages made from one template only meet where they share something else.
     """
-    inside = F.expr("least(x.common, y.common)")
-    outside = F.expr("least(x.n - x.common - x.alone, y.n - y.common - y.alone)")
-    shared = inside + outside
-    bound = 100 * shared >= similarity * (F.expr("x.n + y.n") - shared)
-    return _possible(similarity) & F.coalesce(bound, F.lit(True))
+    holders = sets.select("node", F.explode("shingles").alias("shingle"))
+    shared = holders.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    place = F.row_number().over(Window.partitionBy("node").orderBy("holders", "shingle"))
+    ranked = holders.join(shared, "shingle").join(members.select("node", "n", "alone").distinct(), "node")
+    # Shingles of one node alone are the rarest, so they come first.
+    ranked = ranked.withColumn("place", F.col("alone") + place)
+    rarest = ranked.where(100 * (F.col("n") - F.col("place") + 1) >= similarity * F.col("n"))
+    rarest = stored(rarest.select("shingle", F.struct("node", "n", "place").alias("x")), "rare-shingles")
+    own = rarest.join(seekers.select(F.col("node").alias("seeker")), F.expr("x.node = seeker"))
+    pairs = own.join(rarest.select("shingle", F.col("x").alias("y")), "shingle").where("x.node <> y.node")
+    # If this is the first one they share, only what follows in both can be shared too.
+    most = F.least(F.expr("x.n - x.place"), F.expr("y.n - y.place")) + 1
+    pairs = pairs.where((100 + similarity) * most >= similarity * F.expr("x.n + y.n"))
+    return pairs.select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct()
 
 
 def _compared(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
@@ -199,20 +209,16 @@ def grouped_rows(docs: DataFrame, id_col: str, text_col: str, similarity: int) -
     links = compared.where("similar").select("a", "b")
     groups = connected_components(links)
 
-    placed = members.join(centres, "band").join(groups, "node", "left")
-    beside = compared.select(F.col("a").alias("node"), F.col("b").alias("centre"), "common")
-    placed = placed.withColumn("centre", F.col("y.node")).join(beside, ["node", "centre"], "left")
-    component = F.coalesce("component", "node").alias("component")
-    common = F.when(F.expr("node = centre"), F.col("n")).otherwise(F.col("common")).alias("common")
-    placed = placed.select("band", "centre", F.struct("alone", "node", "n", component, common).alias("x"))
-    placed = stored(placed, "placed")
-    of_centre = placed.where("x.node = centre").select("band", F.col("x.component").alias("main"))
-    outside = placed.join(of_centre, "band").where("x.component <> main").select("band", "x")
-    others = placed.select("band", F.col("x").alias("y"))
-    pairs = outside.join(others, "band").where("x.component <> y.component")
-    pairs = pairs.where(_possible_beside_centre(similarity))
-    pairs = pairs.select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b"))
-    more = stored(_compared(pairs.distinct(), sets, similarity), "other-pairs").where("similar")
+    placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = stored(placed.select("band", "node", "n", "alone", "component"), "placed")
+    of_centre = centres.join(placed, "band").where("y.node = node").select("band", F.col("component").alias("main"))
+    outside = placed.join(of_centre, "band").where("component <> main").select("node").distinct()
+    outside = stored(outside, "outside")
+    pairs = _rare_partners(outside, placed, sets, similarity)
+    own = placed.select("node", "component").distinct()
+    first, second = own.toDF("a", "of_a"), own.toDF("b", "of_b")
+    pairs = pairs.join(first, "a").join(second, "b").where("of_a <> of_b").select("a", "b")
+    more = stored(_compared(pairs, sets, similarity), "other-pairs").where("similar")
     if not more.isEmpty():
         groups = connected_components(links.union(more.select("a", "b")))
 
