@@ -138,24 +138,30 @@ def _possible(similarity: int) -> Column:
     return 100 * shared >= similarity * union
 
 
-def _rare_partners(seekers: DataFrame, members: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """Pairs ``a`` and ``b`` of a seeker and a member that may be similar.
+def _rare_partners(members: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """Pairs ``a`` and ``b`` of members of different groups that may be similar, one of them ``outside``.
 
     With each set in the order of how many nodes hold its shingles, two similar sets share one of their
-    first few, the rarest. So pages made from one template only meet where they share something else.
+    first few, the rarest. So pages made from one template only meet where they share something else. Of
+    the groups that meet at a shingle, the largest is only looked up, so its nodes never meet each other.
     """
     holders = sets.select("node", F.explode("shingles").alias("shingle"))
     shared = holders.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
     place = F.row_number().over(Window.partitionBy("node").orderBy("holders", "shingle"))
-    ranked = holders.join(shared, "shingle").join(members.select("node", "n", "alone").distinct(), "node")
+    ranked = holders.join(shared, "shingle").join(members, "node")
     # Shingles of one node alone are the rarest, so they come first.
     ranked = ranked.withColumn("place", F.col("alone") + place)
     rarest = ranked.where(100 * (F.col("n") - F.col("place") + 1) >= similarity * F.col("n"))
-    rarest = stored(rarest.select("shingle", F.struct("node", "n", "place").alias("x")), "rare-shingles")
-    own = rarest.join(seekers.select(F.col("node").alias("seeker")), F.expr("x.node = seeker"))
-    pairs = own.join(rarest.select("shingle", F.col("x").alias("y")), "shingle").where("x.node <> y.node")
+    node = F.struct("node", "n", "place", "component", "outside")
+    rarest = stored(rarest.select("shingle", "component", node.alias("x")), "rare-shingles")
+    groups = rarest.groupBy("shingle", "component").agg(F.count("*").alias("nodes"))
+    groups = groups.groupBy("shingle").agg(F.max_by("component", "nodes").alias("main"), F.count("*").alias("groups"))
+    own = rarest.join(groups.where("groups > 1").select("shingle", "main"), "shingle")
+    own = own.where("component <> main").select("shingle", "x")
+    pairs = own.join(rarest.select("shingle", F.col("x").alias("y")), "shingle")
     # If this is the first one they share, only what follows in both can be shared too.
     most = F.least(F.expr("x.n - x.place"), F.expr("y.n - y.place")) + 1
+    pairs = pairs.where("x.component <> y.component and (x.outside or y.outside)")
     pairs = pairs.where((100 + similarity) * most >= similarity * F.expr("x.n + y.n"))
     return pairs.select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct()
 
@@ -212,12 +218,9 @@ def grouped_rows(docs: DataFrame, id_col: str, text_col: str, similarity: int) -
     placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     placed = stored(placed.select("band", "node", "n", "alone", "component"), "placed")
     of_centre = centres.join(placed, "band").where("y.node = node").select("band", F.col("component").alias("main"))
-    outside = placed.join(of_centre, "band").where("component <> main").select("node").distinct()
-    outside = stored(outside, "outside")
-    pairs = _rare_partners(outside, placed, sets, similarity)
-    own = placed.select("node", "component").distinct()
-    first, second = own.toDF("a", "of_a"), own.toDF("b", "of_b")
-    pairs = pairs.join(first, "a").join(second, "b").where("of_a <> of_b").select("a", "b")
+    outside = F.max(F.col("component") != F.col("main")).alias("outside")
+    nodes_of = placed.join(of_centre, "band").groupBy("node", "n", "alone", "component").agg(outside)
+    pairs = _rare_partners(nodes_of, sets, similarity)
     more = stored(_compared(pairs, sets, similarity), "other-pairs").where("similar")
     if not more.isEmpty():
         groups = connected_components(links.union(more.select("a", "b")))
