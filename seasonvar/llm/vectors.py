@@ -1,26 +1,33 @@
 """Exact top-k search by inner product over integer vectors, with MaxScore pruning.
 
-Every component is a query term, and its column of the candidates the term's postings. Within a
-block of candidates the largest product that each term can give is known. Terms are taken in the
-order of these bounds: once the rest together cannot lift a candidate over the k-th best score
-found so far, that candidate is dropped, and only the others are probed for their remaining terms.
+Every component is a query term, and its column of the candidates the term's postings. A group of
+terms adds at most the length of the query within the group times the length of the candidate. By
+this bound each query splits its terms: the small ones that together can't reach the k-th best score
+found so far are non-essential. Only the essential terms' postings are traversed in full. The others
+are probed for those candidates that can still compete. Candidates come in blocks, the longest
+first, so the search ends at the first block that is too short to compete at all.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SHARD_VECTORS = 20_000
-"""Candidates that one task holds at a time."""
+SHARD_COMPONENTS = 1 << 20
+"""Components of candidates that one task holds at a time: 16,384 vectors of 64 components."""
 
-SHARD_QUERIES = 2_000
-"""Queries that one task holds at a time."""
+GROUP_COMPONENTS = 1 << 21
+"""Components of queries that one task holds at a time."""
 
-_BLOCK = 2_048
-_STEP = 16
+_FIRST = 512
+_BLOCK = 4_096
+_STEP = 8
+_TOGETHER = 256
 _FOUND = "query_id long, vec_id long, score long"
 
 
@@ -42,32 +49,78 @@ def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
 
 
 def _top(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    if len(scores) > k:
+        high = scores >= np.partition(scores, -k)[-k]
+        ids, scores = ids[high], scores[high]
     best = np.lexsort((ids, -scores))[:k]
     return ids[best], scores[best]
 
 
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.square(vectors, dtype=np.float64).sum(axis=1))
+
+
+def _exact_kind(largest: float) -> type:
+    """The fastest number type that holds every whole number up to the largest score."""
+    return np.float32 if largest < 1 << 24 else np.float64 if largest < 1 << 53 else np.int64
+
+
 def max_score(
-    query: np.ndarray, own_id: int, ids: np.ndarray, vectors: np.ndarray, k: int
+    own_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each query the k candidates with the highest inner products, ties to smaller ids.
+
+    A candidate with the query's own id is left out. Yields ids and scores, the best first.
+    """
+    lengths = _lengths(vectors)
+    order = np.argsort(-lengths, kind="stable")
+    ids, lengths = ids[order], lengths[order]
+    kind = _exact_kind(_lengths(queries).max() * lengths[0])
+    cuts = range(_FIRST, len(ids), _BLOCK)
+    names, reach = np.split(ids, cuts), np.split(lengths, cuts)
+    blocks = [np.ascontiguousarray(vectors[own].T, dtype=kind) for own in np.split(order, cuts)]
+    queries = queries.astype(kind)
+    for start in range(0, len(queries), _TOGETHER):
+        some = queries[start : start + _TOGETHER]
+        for own, query, scores in zip(own_ids[start:], some, some @ blocks[0], strict=False):
+            others = names[0] != own
+            best = _top(names[0][others], scores[others], k)
+            yield _search_rest(own, query, best, zip(blocks[1:], names[1:], reach[1:], strict=True), k)
+
+
+def _search_rest(
+    own: int,
+    query: np.ndarray,
+    best: tuple[np.ndarray, np.ndarray],
+    blocks: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]],
+    k: int,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The k candidates with the highest inner products, ties to smaller ids, without itself."""
-    best_ids, best = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-    for start in range(0, len(ids), _BLOCK):
-        block, names = vectors[start : start + _BLOCK], ids[start : start + _BLOCK]
-        bounds = np.maximum(query * block.max(axis=0), query * block.min(axis=0))
-        order = np.argsort(-bounds)
-        rest = bounds.sum() - np.cumsum(bounds[order])
-        alive = np.flatnonzero(names != own_id)
-        scores = np.zeros(len(alive), dtype=np.int64)
-        for first in range(0, len(order), _STEP):
-            terms = order[first : first + _STEP]
-            scores += block[np.ix_(alive, terms)] @ query[terms]
-            if len(best) == k:
-                competitive = scores + rest[min(first + _STEP, len(order)) - 1] >= best[-1]
-                alive, scores = alive[competitive], scores[competitive]
-        best_ids, best = _top(
-            np.append(best_ids, names[alive]), np.append(best, scores), k
-        )
-    return best_ids, best
+    """Improve the best candidates with those of further blocks (postings, ids, falling lengths)."""
+    terms = np.argsort(-np.abs(query))
+    # The query's length without its first n terms; a little more, so that rounding drops nothing.
+    squares = np.square(query[terms], dtype=np.float64)
+    rest = np.sqrt(np.append(np.cumsum(squares[::-1])[::-1], 0)) * (1 + 1e-9)
+    for postings, names, lengths in blocks:
+        least = float(best[1][-1]) if len(best[1]) == k else -np.inf
+        seen = min(np.count_nonzero(rest * lengths[0] >= least), len(terms))
+        if not seen:
+            break
+        scores = query[terms[:seen]] @ postings[terms[:seen]]
+        alive = np.flatnonzero((scores + rest[seen] * lengths >= least) & (names != own))
+        scores = scores[alive]
+        while seen < len(terms) and len(alive):
+            probed = terms[seen : seen + _STEP]
+            scores += query[probed] @ postings[probed].take(alive, axis=1)
+            seen += len(probed)
+            competitive = scores + rest[seen] * lengths[alive] >= least
+            alive, scores = alive[competitive], scores[competitive]
+        if len(alive):
+            best = _top(np.append(best[0], names[alive]), np.append(best[1], scores), k)
+    return best
+
+
+def _components(rows: DataFrame) -> int:
+    return rows.agg(F.sum(F.size("v"))).first()[0] or 0
 
 
 def top_products(
@@ -82,24 +135,24 @@ def top_products(
     that bound each task's memory.
     """
     pick = [F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("v")]
-    queries = queries.select(*pick).dropna().groupBy("id").agg(F.min("v").alias("v"))
-    candidates = candidates.select(*pick).dropna().groupBy("id").agg(F.min("v").alias("v"))
-    shards = -(-candidates.count() // SHARD_VECTORS) or 1
-    groups = -(-queries.count() // SHARD_QUERIES) or 1
+    queries, candidates = queries.select(*pick).dropna(), candidates.select(*pick).dropna()
+    groups = _components(queries) // GROUP_COMPONENTS + 1
+    shards = _components(candidates) // SHARD_COMPONENTS + 1
 
     def placed(rows: DataFrame, own: str, parts: int, other: str, others: int) -> DataFrame:
         part = F.pmod(F.xxhash64("id"), F.lit(parts)).alias(own)
+        rows = rows.groupBy("id").agg(F.min("v").alias("v"))
         return rows.select("id", "v", part, F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other))
 
     def search(asked: pa.Table, held: pa.Table) -> pa.Table:
         found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         if len(asked) and len(held):
             lengths = [t["v"].combine_chunks().value_lengths() for t in (asked, held)]
-            width = max(max(x.to_pylist()) for x in lengths)
-            vectors, ids = _matrix(held["v"], width), held["id"].to_numpy()
-            for own, query in zip(asked["id"].to_pylist(), _matrix(asked["v"], width), strict=True):
-                names, scores = max_score(query, own, ids, vectors, k)
-                found.append((np.full(len(names), own), names, scores))
+            width = max(1, *(pc.max(x).as_py() for x in lengths))
+            own_ids, ids = asked["id"].to_numpy(), held["id"].to_numpy()
+            best = max_score(own_ids, _matrix(asked["v"], width), ids, _matrix(held["v"], width), k)
+            for own, (names, scores) in zip(own_ids, best, strict=True):
+                found.append((np.full(len(names), own), names, scores.astype(np.int64)))
         columns = [np.concatenate(x) for x in zip(*found, strict=True)] if found else [[]] * 3
         return pa.table({n: pa.array(x, pa.int64()) for n, x in zip(("query_id", "vec_id", "score"), columns, strict=True)})
 

@@ -9,7 +9,7 @@ import pytest
 
 from seasonvar.llm.near import near_duplicates
 from seasonvar.llm.passages import without_repeated_passages
-from seasonvar.llm.vectors import top_products, whole_components
+from seasonvar.llm.vectors import max_score, top_products, whole_components
 
 SCHEMA = "doc_id long, text string, row string, starts int, component_id string"
 
@@ -98,3 +98,20 @@ def test_top_products_equal_brute_force(spark):
         assert own == [(rank, n, -s) for rank, (s, n) in enumerate(best, 1)]
     assert {row["query_id"] for row in found} == set(range(0, 300, 20))
     assert top_products(table.limit(0), table).collect() == []
+
+
+@pytest.mark.parametrize("scale", [1, 1 << 8, 1 << 17])
+def test_vector_search_over_many_blocks_equals_all_products(scale):
+    """Long and short vectors, many equal ones, and scores of up to some 60 bits."""
+    draw = np.random.default_rng(8)
+    vectors = (draw.normal(size=(9000, 12)) * draw.exponential(300, size=(9000, 1))).astype(np.int64) * scale
+    vectors[2000:5000] = vectors[1]
+    vectors[5000:5020] = 0
+    ids = draw.permutation(9000)
+    asked = [0, 1, 2500, 5000, 7000, 8999]
+    found = list(max_score(ids[asked], vectors[asked], ids, vectors, 10))
+    for place, (names, scores) in zip(asked, found, strict=True):
+        products = vectors @ vectors[place]
+        best = [n for n in np.lexsort((ids, -products)) if n != place][:10]
+        assert names.tolist() == ids[best].tolist()
+        assert scores.astype(np.int64).tolist() == products[best].tolist()
