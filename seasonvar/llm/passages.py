@@ -26,6 +26,10 @@ billion words the fuller sketch lets more windows through to the exact pass; res
 
 _SLICE_CELLS = 1 << 22
 _SHARD_WINDOWS = 1 << 21
+_REMEMBERED = 1 << 18
+_PLACES = "part int, windows binary, rows binary, starts binary"
+_PLACE_NAMES = ["part", "windows", "rows", "starts"]
+_BUCKETS = pa.schema([("bucket", pa.int32()), ("rows", pa.binary()), ("starts", pa.binary())])
 
 
 def _anchors(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -91,16 +95,14 @@ def _repeated_cells(texts: DataFrame, cells: int, window: int) -> np.ndarray:
     return bits
 
 
-_PLACES = (
-    "shard int, windows binary, rows binary, starts binary, known_rows binary, known_starts binary"
-)
+def _dealt_windows(keyed: DataFrame, window: int, size: int, shards: int) -> DataFrame:
+    """Windows that the sketch estimates to repeat, in packed parts of bounded size.
 
-
-def _repeated_windows(keyed: DataFrame, window: int) -> DataFrame:
-    """Starts of the windows of each row that also stand elsewhere; rows without any are left out."""
-    size = keyed.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    A window whose repeat is still open goes to the part of its hash, with its place. Places known to
+    repeat go straight to the part of their row, so a passage that stands in very many texts is
+    spread over all parts.
+    """
     cells = min(MOST_CELLS, max(_SLICE_CELLS // 2, 1 << (size // 16).bit_length()))
-    shards = size // (8 * _SHARD_WINDOWS) + 1
     spark = keyed.sparkSession
     shared = spark.sparkContext.broadcast(_repeated_cells(keyed.select("text"), cells, window))
 
@@ -113,6 +115,7 @@ def _repeated_windows(keyed: DataFrame, window: int) -> DataFrame:
         return found
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        told = np.zeros((_REMEMBERED, 3), dtype=np.uint64)
         for batch in batches:
             for a, b in slices(batch.column(1)):
                 words = find_words(batch.column(1)[a:b], BLANK_SEPARATED)
@@ -124,47 +127,63 @@ def _repeated_windows(keyed: DataFrame, window: int) -> DataFrame:
                 owner = np.searchsorted(words.bounds, starts, side="right") - 1
                 rows = batch.column(0)[a:b].to_numpy()[owner]
                 starts = (starts - words.bounds[owner]).astype("<i4")
-                shard = (keys[:, 0] % np.uint64(shards)).astype(np.int64)
-                yield from _by_shard(shard, keys, rows, starts)
-
-    def _by_shard(
-        shard: np.ndarray, keys: np.ndarray, rows: np.ndarray, starts: np.ndarray
-    ) -> Iterator[pa.RecordBatch]:
-        """A row for each shard. Windows already known to repeat need no answer from there: one of
-        them goes along for the others, without a place, and their places only travel through."""
-        order = np.lexsort((keys[:, 1], keys[:, 0], shard))
-        shard, keys, rows, starts = (x[order] for x in (shard, keys, rows, starts))
-        again, first = _repeats(keys)
-        cuts = np.append(np.flatnonzero(np.diff(shard, prepend=-1)), len(shard))
-        for a, b in zip(cuts, cuts[1:], strict=False):
-            known, sent = again[a:b], ~again[a:b] | first[a:b]
-            places = np.where(known, -1, starts[a:b]).astype("<i4")
-            own = rows[a:b]
-            data = keys[a:b][sent], own[sent], places[sent], own[known], starts[a:b][known]
-            yield _packed(int(shard[a]), _PLACE_NAMES, *data)
+                yield from _known_apart(keys, rows, starts, told, shards)
+
+    return keyed.select("row", "text").mapInArrow(candidates, _PLACES)
+
+
+def _known_apart(
+    keys: np.ndarray, rows: np.ndarray, starts: np.ndarray, told: np.ndarray, shards: int
+) -> Iterator[pa.RecordBatch]:
+    """Deal out windows by hash, and places already known to repeat by row, in parts from ``shards`` on.
+
+    ``told`` remembers windows that the task has sent by hash, and whether a copy without a place was
+    among them. One such copy is enough to tell places elsewhere that the window repeats. A window
+    that another one has displaced from ``told`` is sent again, which changes no result.
+    """
+    order = np.lexsort((keys[:, 1], keys[:, 0]))
+    keys, rows, starts = keys[order], rows[order], starts[order]
+    again, first = _repeats(keys)
+    cells = (keys[:, 1] % np.uint64(len(told))).astype(np.int64)
+    before = (told[cells, :2] == keys).all(axis=1)
+    known = again | before
+    sent = first & ~(before & (told[cells, 2] > 0))
+    told[cells] = np.column_stack([keys, known.astype(np.uint64)])
+    places = np.where(known, -1, starts).astype("<i4")
+    part = (keys[:, 0] % np.uint64(shards)).astype(np.int64)
+    yield from _by_part(_PLACE_NAMES, part[sent], keys[sent], rows[sent], places[sent])
+    rows, starts = rows[known], starts[known]
+    yield from _by_part(_PLACE_NAMES, shards + rows % shards, keys[:0], rows, starts)
+
+
+def _by_part(names: list[str], part: np.ndarray, *columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """A packed row for each part; columns without entries stay empty."""
+    order = np.argsort(part, kind="stable")
+    part, columns = part[order], [x[order] if len(x) else x for x in columns]
+    cuts = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part))
+    for a, b in zip(cuts, cuts[1:], strict=False):
+        data = [pa.array([x[a:b].tobytes()]) for x in columns]
+        yield pa.RecordBatch.from_arrays([pa.array([part[a]], pa.int32()), *data], names)
+
+
+def _repeated_windows(keyed: DataFrame, window: int) -> DataFrame:
+    """Starts of the windows of each row that also stand elsewhere; rows without any are left out."""
+    size = keyed.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = size // (8 * _SHARD_WINDOWS) + 1
 
     def settle(parts: pa.Table) -> pa.Table:
-        keys, rows, starts, known_rows, known_starts = (
+        keys, rows, starts = (
             np.concatenate([np.frombuffer(x.as_py(), kind) for x in parts[name]])
-            for name, kind in zip(_PLACE_NAMES[1:], ("<u8", "<i8", "<i4", "<i8", "<i4"), strict=True)
-        )
-        keys = keys.reshape(-1, 2)
-        order = np.lexsort((keys[:, 1], keys[:, 0]))
-        again, _ = _repeats(keys[order])
-        chosen = order[again]
-        chosen = chosen[starts[chosen] >= 0]
-        rows, starts = np.append(known_rows, rows[chosen]), np.append(known_starts, starts[chosen])
-        bucket = rows % shards
-        order = np.argsort(bucket, kind="stable")
-        bucket, rows, starts = bucket[order], rows[order], starts[order]
-        cuts = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket))
-        return pa.Table.from_batches(
-            (
-                _packed(int(bucket[a]), ["bucket", "rows", "starts"], rows[a:b], starts[a:b])
-                for a, b in zip(cuts, cuts[1:], strict=False)
-            ),
-            schema=pa.schema([("bucket", pa.int32()), ("rows", pa.binary()), ("starts", pa.binary())]),
+            for name, kind in zip(_PLACE_NAMES[1:], ("<u8", "<i8", "<i4"), strict=True)
         )
+        if len(keys):
+            keys = keys.reshape(-1, 2)
+            order = np.lexsort((keys[:, 1], keys[:, 0]))
+            again, _ = _repeats(keys[order])
+            chosen = order[again]
+            chosen = chosen[starts[chosen] >= 0]
+            rows, starts = rows[chosen], starts[chosen]
+        return pa.Table.from_batches(_by_part(_BUCKETS.names, rows % shards, rows, starts), schema=_BUCKETS)
 
     def by_row(parts: pa.Table) -> pa.Table:
         rows, starts = (
@@ -177,14 +196,11 @@ def _repeated_windows(keyed: DataFrame, window: int) -> DataFrame:
         lists = pa.array(np.append(cuts, len(rows)).astype(np.int32))
         return pa.table([rows[cuts], pa.ListArray.from_arrays(lists, pa.array(starts))], ["row", "starts"])
 
-    packed = keyed.select("row", "text").mapInArrow(candidates, _PLACES)
-    settled = packed.groupBy("shard").applyInArrow(settle, "bucket int, rows binary, starts binary")
+    dealt = _dealt_windows(keyed, window, size, shards)
+    settled = dealt.groupBy("part").applyInArrow(settle, "bucket int, rows binary, starts binary")
     return settled.groupBy("bucket").applyInArrow(by_row, "row long, starts array<int>")
 
 
-_PLACE_NAMES = ["shard", "windows", "rows", "starts", "known_rows", "known_starts"]
-
-
 def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Of sorted keys: which occur more than once, and which are the first of their kind."""
     first = np.ones(len(keys), dtype=bool)
@@ -192,12 +208,6 @@ def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ~(first & np.append(first[1:], True)), first
 
 
-def _packed(number: int, names: list[str], *columns: np.ndarray) -> pa.RecordBatch:
-    """One row: a number and the bytes of some arrays."""
-    data = [pa.array([column.tobytes()]) for column in columns]
-    return pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), *data], names)
-
-
 def _kept_words(text: Column, starts: Column, window: int) -> Column:
     @F.arrow_udf("kept string, n_words long, n_removed long")
     def keep(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
