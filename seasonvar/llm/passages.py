@@ -29,7 +29,7 @@ _SHARD_WINDOWS = 1 << 21
 _REMEMBERED = 1 << 18
 _PLACES = "part int, windows binary, rows binary, starts binary"
 _PLACE_NAMES = ["part", "windows", "rows", "starts"]
-_BUCKETS = pa.schema([("bucket", pa.int32()), ("rows", pa.binary()), ("starts", pa.binary())])
+_BUCKETS = ["bucket", "rows", "starts"]
 
 
 def _anchors(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -151,19 +151,19 @@ def _known_apart(
     told[cells] = np.column_stack([keys, known.astype(np.uint64)])
     places = np.where(known, -1, starts).astype("<i4")
     part = (keys[:, 0] % np.uint64(shards)).astype(np.int64)
-    yield from _by_part(_PLACE_NAMES, part[sent], keys[sent], rows[sent], places[sent])
+    yield _by_part(_PLACE_NAMES, part[sent], keys[sent], rows[sent], places[sent])
     rows, starts = rows[known], starts[known]
-    yield from _by_part(_PLACE_NAMES, shards + rows % shards, keys[:0], rows, starts)
+    yield _by_part(_PLACE_NAMES, shards + rows % shards, keys[:0], rows, starts)
 
 
-def _by_part(names: list[str], part: np.ndarray, *columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _by_part(names: list[str], part: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
     """A packed row for each part; columns without entries stay empty."""
     order = np.argsort(part, kind="stable")
     part, columns = part[order], [x[order] if len(x) else x for x in columns]
     cuts = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part))
-    for a, b in zip(cuts, cuts[1:], strict=False):
-        data = [pa.array([x[a:b].tobytes()]) for x in columns]
-        yield pa.RecordBatch.from_arrays([pa.array([part[a]], pa.int32()), *data], names)
+    runs = list(zip(cuts, cuts[1:], strict=False))
+    data = [pa.array([x[a:b].tobytes() for a, b in runs], pa.binary()) for x in columns]
+    return pa.RecordBatch.from_arrays([pa.array(part[cuts[:-1]], pa.int32()), *data], names)
 
 
 def _repeated_windows(keyed: DataFrame, window: int) -> DataFrame:
@@ -183,7 +183,7 @@ def _repeated_windows(keyed: DataFrame, window: int) -> DataFrame:
             chosen = order[again]
             chosen = chosen[starts[chosen] >= 0]
             rows, starts = rows[chosen], starts[chosen]
-        return pa.Table.from_batches(_by_part(_BUCKETS.names, rows % shards, rows, starts), schema=_BUCKETS)
+        return pa.Table.from_batches([_by_part(_BUCKETS, rows % shards, rows, starts)])
 
     def by_row(parts: pa.Table) -> pa.Table:
         rows, starts = (

@@ -15,10 +15,10 @@ def dealt(slices, remembered):
     told, sent = np.zeros((remembered, 3), dtype=np.uint64), []
     for keys, rows, starts in slices:
         for batch in _known_apart(keys, rows, starts, told, PARTS):
-            part, windows, own, places = (batch.column(n)[0].as_py() for n in range(len(_PLACE_NAMES)))
-            windows = np.frombuffer(windows, "<u8").reshape(-1, 2)[:, 0].tolist()
-            own, places = np.frombuffer(own, "<i8").tolist(), np.frombuffer(places, "<i4").tolist()
-            sent += zip([part] * len(own), windows or [None] * len(own), own, places, strict=True)
+            for part, windows, own, places in zip(*(batch[n].to_pylist() for n in _PLACE_NAMES), strict=True):
+                windows = np.frombuffer(windows, "<u8").reshape(-1, 2)[:, 0].tolist()
+                own, places = np.frombuffer(own, "<i8").tolist(), np.frombuffer(places, "<i4").tolist()
+                sent += zip([part] * len(own), windows or [None] * len(own), own, places, strict=True)
     return sent
 
 
