@@ -140,7 +140,8 @@ def top_products(
     shards = _components(candidates) // SHARD_COMPONENTS + 1
 
     def placed(rows: DataFrame, own: str, parts: int, other: str, others: int) -> DataFrame:
-        part = F.pmod(F.xxhash64("id"), F.lit(parts)).alias(own)
+        # Both tables need numbers of one type: Spark deals equal numbers of two types to different tasks.
+        part = F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int").alias(own)
         rows = rows.groupBy("id").agg(F.min("v").alias("v"))
         return rows.select("id", "v", part, F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other))
 

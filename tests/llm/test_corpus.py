@@ -100,6 +100,26 @@ def test_top_products_equal_brute_force(spark):
     assert top_products(table.limit(0), table).collect() == []
 
 
+def test_every_query_meets_all_parts_of_a_large_table(spark, monkeypatch):
+    """Small parts, each left in a task of its own."""
+    monkeypatch.setattr("seasonvar.llm.vectors.SHARD_COMPONENTS", 300)
+    monkeypatch.setattr("seasonvar.llm.vectors.GROUP_COMPONENTS", 50)
+    whole = np.random.default_rng(9).integers(-50, 50, size=(300, 4))
+    table = spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(whole)], "vec_id long, v array<long>")
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        found = top_products(table.where("vec_id % 10 = 0"), table, k=3).collect()
+    finally:
+        spark.conf.set(merging, before)
+    expected = set()
+    for query in range(0, 300, 10):
+        best = sorted((-s, n) for n, s in enumerate((whole @ whole[query]).tolist()) if n != query)[:3]
+        expected |= {(query, rank, n, -s) for rank, (s, n) in enumerate(best, 1)}
+    assert set(map(tuple, found)) == expected and len(found) == len(expected)
+
+
 @pytest.mark.parametrize("scale", [1, 1 << 8, 1 << 17])
 def test_vector_search_over_many_blocks_equals_all_products(scale):
     """Long and short vectors, many equal ones, and scores of up to some 60 bits."""
