@@ -1,6 +1,6 @@
 """Heat waves kept up to date while readings arrive, in any order.
 
-The stream keeps the latest version of every reading of a station's month as state. When a late or
+The stream keeps the latest version of every reading of a station's year as state. When a late or
 corrected reading changes the highest temperature of a day, the day's new value is appended to a
 table. Heat waves follow from the newest value of each day, so each batch may lengthen, join, split or
 remove waves reported before.
@@ -23,10 +23,10 @@ from seasonvar.functions.casts import to_calendar_date, to_plain_double
 from seasonvar.operators.runs import heat_waves
 
 _VERSIONS = "times array<string>, arrivals array<long>, days array<int>, temperatures array<double>"
-_HIGHS = "station_id string, month date, day int, highest double"
+_HIGHS = "station_id string, year int, day int, highest double"
 
 Reading = tuple[int, int, float | None]
-"""Arrival number, day of the month and temperature of a reading's latest version."""
+"""Arrival number, day of the year and temperature of a reading's latest version."""
 
 
 def _highs(readings: dict[str, Reading]) -> dict[int, float]:
@@ -38,9 +38,9 @@ def _highs(readings: dict[str, Reading]) -> dict[int, float]:
 
 
 def changed_days(
-    key: tuple[str, object], batches: Iterator[pd.DataFrame], state: GroupState
+    key: tuple[str, int], batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Take in readings of a station's month and return its days with a new highest temperature.
+    """Take in readings of a station's year and return its days with a new highest temperature.
 
     A day left without temperatures has NULL.
     """
@@ -59,7 +59,7 @@ def changed_days(
     changed = [day for day in sorted(before.keys() | after.keys()) if before.get(day) != after.get(day)]
     rows = [(*key, day, after.get(day)) for day in changed]
     if rows:
-        yield pd.DataFrame(rows, columns=["station_id", "month", "day", "highest"])
+        yield pd.DataFrame(rows, columns=["station_id", "year", "day", "highest"])
 
 
 def start_daily_highs(
@@ -75,21 +75,21 @@ def start_daily_highs(
     date = to_calendar_date("obs_time")
     typed = readings.select(
         "station_id",
-        F.trunc(date, "month").alias("month"),
-        F.dayofmonth(date).alias("day"),
+        F.year(date).alias("year"),
+        F.dayofyear(date).alias("day"),
         "obs_time",
         "arrival_no",
         to_plain_double("temperature").alias("temperature"),
     )
     # A reading without a date never gets one in a later version: the time text is the same.
     changed = (
-        typed.where("month is not null")
-        .groupBy("station_id", "month")
+        typed.where("year is not null")
+        .groupBy("station_id", "year")
         .applyInPandasWithState(changed_days, _HIGHS, _VERSIONS, "update", GroupStateTimeout.NoTimeout)
     )
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        day = F.date_add("month", F.col("day") - 1).alias("day")
+        day = F.date_add(F.make_date("year", F.lit(1), F.lit(1)), F.col("day") - 1).alias("day")
         rows = batch.select("station_id", day, "highest", F.lit(batch_id).cast("long").alias("batch"))
         rows.write.mode("append").parquet(highs_dir)
 

@@ -6,7 +6,7 @@ import random
 import pytest
 
 from seasonvar.operators.runs import daily_highs, heat_waves, reporting_gaps
-from seasonvar.streaming.heat import current_heat_waves, start_daily_highs
+from seasonvar.streaming.heat import current_heat_waves, latest_highs, start_daily_highs
 
 START = dt.date(2012, 2, 20)
 SCHEMA = "station_id string, obs_time string, arrival_no long, temperature string"
@@ -95,3 +95,16 @@ def test_stream_equals_a_single_run_after_each_batch(spark, tmp_path, seed):
     written.write.parquet(f"{highs}-twice")
     written.write.mode("append").parquet(f"{highs}-twice")
     assert sorted(map(tuple, current_heat_waves(spark, f"{highs}-twice").collect())) == plain_waves(rows)
+
+
+def test_state_has_one_row_for_each_year_of_a_station(spark, tmp_path):
+    source, highs, checkpoint = (str(tmp_path / name) for name in ("source", "highs", "checkpoint"))
+    days = [START.replace(year=year) + dt.timedelta(n) for year in (2012, 2013) for n in range(0, 300, 10)]
+    rows = [(station, f"{day}T12:00:00+01:00", n, "299") for station in "ab" for n, day in enumerate(days)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(source)
+    stream = start_daily_highs(spark.readStream.schema(SCHEMA).parquet(source), highs, checkpoint)
+    stream.awaitTermination()
+    states = [state["numRowsTotal"] for progress in stream.recentProgress for state in progress["stateOperators"]]
+    assert max(states) == 4
+    found = {(row["station_id"], row["day"]) for row in latest_highs(spark, highs).collect()}
+    assert found == {(station, day) for station in "ab" for day in days}
