@@ -51,10 +51,14 @@ def match_names(spellings: DataFrame, official: DataFrame, max_edits: int = MAX_
     ``spellings`` has a column ``spelling``, ``official`` a column ``official_name``. The official names that are nearest
     in plain form match if they are at most ``max_edits`` edits away; of these, those nearest with
     accents. Returns each distinct spelling with every match and its plain ``distance``, or with NULL.
+
+    Both tables are read once, at once; their distinct names are kept in the session's checkpoint folder.
     """
     own = spellings.where("spelling is not null").distinct().select("spelling", name_forms("spelling").alias("own"))
     names = official.where("official_name is not null").distinct()
     names = names.select("official_name", name_forms("official_name").alias("its"))
+    # Otherwise Spark drops the first of two distinct steps, and puts every row's name into its forms.
+    own, names = own.checkpoint(eager=True), names.checkpoint(eager=True)
     plain = F.col("own.plain")
     pairs = close_names(own.select("own.plain"), names.select("its.plain"), max_edits)
     nearest = pairs.groupBy("plain").agg(F.min("distance").alias("distance"))

@@ -46,3 +46,18 @@ def test_the_nearest_name_with_accents_counts(spark):
         ("Sant Denis", "Saint-Denis", 1), ("Sant Denis", "Saint Denis", 1),
         ("Z", "Y", 1), ("???", None, None), ("Nowhere", None, None),
     ], key=str)
+
+
+def test_repeated_spellings_are_compared_once(spark):
+    """Each row is read once, and forms are made of distinct names only."""
+    rows = spark.sparkContext.accumulator(0)
+
+    def read(name):
+        rows.add(1)
+        return (name,)
+
+    spellings = spark.sparkContext.parallelize(["Belâert", "Belârt"] * 500, 2).map(read)
+    official = spark.createDataFrame([("Belâert",)], "official_name string")
+    found = match_names(spark.createDataFrame(spellings, "spelling string"), official)
+    assert sorted(map(tuple, found.collect())) == [("Belâert", "Belâert", 0), ("Belârt", "Belâert", 1)]
+    assert rows.value == 1000
