@@ -304,7 +304,8 @@ def private_spans(
     holding = found.where(F.size("spans") > 0)
     revealing = stored(_revealing_terms(holding, docs.select(text.alias("text")), disclosure), "terms")
     places = docs.select(key.alias("row"), _places(text, revealing).alias("places"))
-    places = places.select("row", F.inline("places")).join(revealing, "term")
+    # For a plain inline, Spark adds a filter that searches every text once more, in a second Python worker.
+    places = places.select("row", F.inline_outer("places")).join(revealing, "term")
     span = F.struct(F.lit("term").alias("kind"), "start", "end")
     terms = places.groupBy("row")
     terms = terms.agg(F.sort_array(F.collect_set(span)).alias("terms"))

@@ -7,6 +7,7 @@ falls on one side. Equal words get equal 64-bit hashes everywhere, in every task
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -143,12 +144,24 @@ def codes_by_word(
     return flat[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])], ends[words.bounds]
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system. Spark keeps Python workers, so it would stay with idle ones.
+
+    NumPy's arrays come from the C library, which only gives memory back on request (glibc's
+    ``malloc_trim``; other libraries have no such call).
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.pythonapi, "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Cut a text column into (first, last) row ranges of about ``limit`` bytes, no row split.
 
-    Spark reuses Python workers, so what earlier columns took up is given back first.
+    What the work on a column took up is given back before and after it.
     """
-    pa.default_memory_pool().release_unused()
+    give_back_memory()
     sizes = np.diff(text_offsets(texts))
     first = held = 0
     for row, size in enumerate(sizes.tolist()):
@@ -158,6 +171,7 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int
         held += size
     if first < len(sizes):
         yield first, len(sizes)
+    give_back_memory()
 
 
 def text_offsets(texts: pa.Array) -> np.ndarray:

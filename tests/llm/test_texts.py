@@ -5,12 +5,16 @@ import re
 from os import environ
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from plan_text import plan_text
 from pyspark.sql import functions as F
 
 from seasonvar.llm import counts, packed, pieces, private, urls
 from seasonvar.llm.contamination import benchmark_hits, with_benchmark_hits
 from seasonvar.llm.language import UNKNOWN, language_of, learn_languages
+from seasonvar.llm.words import slices
 
 # Made-up texts with odd white space, case, scripts, marks and repeats.
 ODD_TEXTS = [
@@ -179,6 +183,28 @@ def test_only_rare_words_beside_an_entity_are_generalised(spark):
     assert all(clean[n] == common for n in range(300)) and clean[303] == rows[303][1]
 
 
+def test_revealing_terms_are_searched_once(docs):
+    spans = private.private_spans(docs)
+    assert plan_text(spans, "simple").count("ArrowEvalPython") == 1
+
+
+def test_workers_give_memory_back():
+    status = Path("/proc/self/status")
+    if not status.exists():
+        pytest.skip("the system doesn't tell how much memory a process holds")
+
+    def held():
+        return int(re.search(r"RssAnon:\s+(\d+)", status.read_text())[1]) // 1024
+
+    arrays = [np.ones(100_000, dtype=np.uint8) for _ in range(1_500)]
+    last = np.ones(100_000, dtype=np.uint8)
+    full = held()
+    del arrays
+    assert list(slices(pa.array(["a"]))) == [(0, 1)]
+    assert held() < full - 100
+    assert last.all()
+
+
 def test_benchmark_words_equal_a_plain_search(spark):
     draw = random.Random(4)
     words = ["A", "b", "c,", "é"]
